@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans import categories
+from clickloom.plans import categories, overview, sessions
 from clickloom.sources.tables import read_table
 
 
@@ -76,3 +76,83 @@ def total_ordered_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_paid_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.explode_paid_products(_visits(spark, tables_dir))
+
+
+# Session and page-flow jobs ----------------------------------------------------
+
+def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.page_transition_counts(_visits(spark, tables_dir))
+
+
+def page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.page_conversion(_visits(spark, tables_dir))
+
+
+def page_conversion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.page_conversion_by_day(_visits(spark, tables_dir))
+
+
+def session_entry_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_entry_exit_pages(_visits(spark, tables_dir))
+
+
+def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_summary(_visits(spark, tables_dir))
+
+
+def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_length_histogram(_visits(spark, tables_dir))
+
+
+def top_sessions_by_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.top_sessions_by_actions(_visits(spark, tables_dir))
+
+
+def top_users_by_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.top_users_by_actions(_visits(spark, tables_dir))
+
+
+# Whole-table reports -------------------------------------------------------------
+
+def count_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.count_visits(_visits(spark, tables_dir))
+
+
+def dedupe_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.dedupe_visits(_visits(spark, tables_dir))
+
+
+def search_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.search_rows(_visits(spark, tables_dir))
+
+
+def page_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.page_action_counts(_visits(spark, tables_dir))
+
+
+def quietest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.quietest_pages(_visits(spark, tables_dir))
+
+
+def actions_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.actions_by_hour(_visits(spark, tables_dir))
+
+
+def earliest_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.earliest_action(_visits(spark, tables_dir))
+
+
+def city_click_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.city_click_totals(_visits(spark, tables_dir))
+
+
+def sorted_city_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.sorted_city_clicks(_visits(spark, tables_dir))
+
+
+def distinct_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.distinct_users_per_city(_visits(spark, tables_dir))
+
+
+def approx_distinct_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.approx_distinct_users_per_city(_visits(spark, tables_dir))

@@ -28,12 +28,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_entries(df: DataFrame, group: Sequence[str], time_col: str, value_col: str) -> DataFrame:
+    """Rows counted per ``(group, time, value)`` into ``m``: the compact form of
+    a group's ordered sequence that the pair computation works from."""
+    return df.groupBy(*group, time_col, value_col).agg(F.count(F.lit(1)).alias("m"))
+
+
 def consecutive_pairs(
     df: DataFrame,
     group: Sequence[str],
     time_col: str,
     value_col: str,
     bucket: Column | None = None,
+    entries: DataFrame | None = None,
 ) -> DataFrame:
     """Counts of consecutive pairs inside each group.
 
@@ -41,14 +48,16 @@ def consecutive_pairs(
     (ascending; equal rows are adjacent). Returns ``group..., from_value,
     to_value, pairs`` with one row per distinct pair per group. ``bucket`` is
     an expression over ``time_col`` that is monotone in it (by default the
-    first 13 characters of the time text, its hour).
+    first 13 characters of the time text, its hour). ``entries`` may pass an
+    already computed :func:`value_entries` of ``df`` so callers can share it.
     """
     group = list(group)
     if bucket is None:
         bucket = F.substring(F.col(time_col), 1, 13)
     t, v = time_col, value_col
 
-    entries = df.groupBy(*group, t, v).agg(F.count(F.lit(1)).alias("m"))
+    if entries is None:
+        entries = value_entries(df, group, t, v)
 
     repeats = entries.where(F.col("m") > 1).select(
         *group, F.col(v).alias("from_value"), F.col(v).alias("to_value"), (F.col("m") - 1).alias("pairs")
@@ -91,10 +100,10 @@ def consecutive_pairs(
 
 
 def pair_totals(df: DataFrame, group: Sequence[str], time_col: str, value_col: str, keep: Sequence[str] = (),
-                bucket: Column | None = None) -> DataFrame:
+                bucket: Column | None = None, entries: DataFrame | None = None) -> DataFrame:
     """Consecutive pairs counted over all groups, keyed by ``keep`` columns of the group.
 
     ``keep`` names group columns that stay in the result (for example a day
     when sessions are split per day); the others are summed away."""
-    pairs = consecutive_pairs(df, group, time_col, value_col, bucket)
+    pairs = consecutive_pairs(df, group, time_col, value_col, bucket, entries)
     return pairs.groupBy(*keep, "from_value", "to_value").agg(F.sum("pairs").alias("pairs"))
