@@ -12,10 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans import categories, overview, sessions
+from clickloom.plans import ads, categories, overview, sessions, text
 from clickloom.sources.tables import read_table
 
 
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "text_lines")
+
+
+def _ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "ad_click_log")
+
+
 def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "visit_actions")
 
@@ -156,3 +164,47 @@ def distinct_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overview.approx_distinct_users_per_city(_visits(spark, tables_dir))
+
+
+# Text jobs ----------------------------------------------------------------------
+
+def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.word_count(_lines(spark, tables_dir))
+
+
+def prefix_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.prefix_word_count(_lines(spark, tables_dir))
+
+
+def words_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.words_by_initial(_lines(spark, tables_dir))
+
+
+def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.top_words_per_file(_lines(spark, tables_dir))
+
+
+def search_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text.search_text_lines(_lines(spark, tables_dir))
+
+
+# Ad-click jobs ------------------------------------------------------------------
+
+def ingest_ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.ingest_ad_log(_ad_log(spark, tables_dir))
+
+
+def top_ads_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.top_ads_per_province(_ad_log(spark, tables_dir))
+
+
+def top_ads_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.top_ads_per_city(_ad_log(spark, tables_dir))
+
+
+def ad_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.ad_click_share(_ad_log(spark, tables_dir))
+
+
+def ad_clicks_by_province_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.ad_clicks_by_province_hour(_ad_log(spark, tables_dir))
