@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans import ads, categories, overview, sessions, text
+from clickloom.plans import ads, categories, landing, overview, sessions, text
 from clickloom.sources.tables import read_table
 
 
@@ -24,6 +24,10 @@ def _ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ad_click_log")
 
 
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "visit_log_lines")
+
+
 def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "visit_actions")
 
@@ -208,3 +212,33 @@ def ad_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_clicks_by_province_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.ad_clicks_by_province_hour(_ad_log(spark, tables_dir))
+
+
+# Landed visit-log jobs -------------------------------------------------------------
+
+def ingest_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.ingest_visit_log(_landed(spark, tables_dir))
+
+
+def ingest_line_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.ingest_line_metrics(_landed(spark, tables_dir))
+
+
+def late_visit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.late_visit_lines(_landed(spark, tables_dir))
+
+
+def all_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.all_visit_rows(_visits(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def redelivered_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.redelivered_visit_rows(_visits(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def new_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.new_visit_rows(_visits(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def merge_landed_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.merge_landed_visits(_visits(spark, tables_dir), _landed(spark, tables_dir))
