@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans import ads, categories, landing, overview, sessions, text
+from clickloom.plans import ads, buckets, categories, files, landing, overview, sessions, text
+from clickloom.session import fresh_work_path
 from clickloom.sources.tables import read_table
 
 
@@ -242,3 +243,67 @@ def new_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_landed_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.merge_landed_visits(_visits(spark, tables_dir), _landed(spark, tables_dir))
+
+
+# Bucket jobs ----------------------------------------------------------------------
+
+def visits_with_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buckets.visits_with_bucket(_visits(spark, tables_dir))
+
+
+def bucket_max_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buckets.bucket_max_page(_visits(spark, tables_dir))
+
+
+def bucketed_click_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buckets.bucketed_click_total(_visits(spark, tables_dir))
+
+
+def category_bucket_peak_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buckets.category_bucket_peak_sum(_visits(spark, tables_dir))
+
+
+def category_bucket_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buckets.category_bucket_fold(_visits(spark, tables_dir))
+
+
+def sample_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buckets.sample_visits(_visits(spark, tables_dir))
+
+
+def bucket_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buckets.bucket_arrays(spark, _visits(spark, tables_dir))
+
+
+# File-writing jobs: each writes to a fresh folder under the shared checkpoint folder
+
+def export_word_count_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.export_word_count_text(spark, _lines(spark, tables_dir), fresh_work_path(spark, "export_word_count_text"))
+
+
+def export_top_ads_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.export_top_ads_text(spark, _ad_log(spark, tables_dir), fresh_work_path(spark, "export_top_ads_text"))
+
+
+def save_category_counts_sequence_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.save_category_counts_sequence_file(spark, _visits(spark, tables_dir), fresh_work_path(spark, "save_category_counts_sequence_file"))
+
+
+def save_visits_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.save_visits_by_date(spark, _visits(spark, tables_dir), fresh_work_path(spark, "save_visits_by_date"))
+
+
+def compact_visit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.compact_visit_files(spark, _visits(spark, tables_dir), fresh_work_path(spark, "compact_visit_files"))
+
+
+def rebalance_visit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.rebalance_visit_files(spark, _visits(spark, tables_dir), fresh_work_path(spark, "rebalance_visit_files"))
+
+
+def partition_visits_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.partition_visits_by_session(spark, _visits(spark, tables_dir), fresh_work_path(spark, "partition_visits_by_session"))
+
+
+def route_users_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.route_users_by_parity(spark, _visits(spark, tables_dir), fresh_work_path(spark, "route_users_by_parity"))
