@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans import ads, buckets, categories, files, landing, overview, sessions, text
+from clickloom.plans import ads, buckets, categories, files, landing, loading, overview, reports, sessions, text
+from clickloom.streaming import common as stream_common
+from clickloom.streaming import jobs as streams
 from clickloom.session import fresh_work_path
 from clickloom.sources.tables import read_table
 
@@ -307,3 +309,81 @@ def partition_visits_by_session(spark: SparkSession, tables_dir: str) -> DataFra
 
 def route_users_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.route_users_by_parity(spark, _visits(spark, tables_dir), fresh_work_path(spark, "route_users_by_parity"))
+
+
+
+# Incremental loading and the all-reports run ------------------------------------------
+
+
+def load_new_visit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the landed files into a fresh table folder, then runs again (a
+    no-op, since every file is loaded) and returns the loaded table."""
+    root = fresh_work_path(spark, "load_new_visit_files")
+    lines = _landed(spark, tables_dir)
+    loading.load_new_files(spark, lines, root)
+    loading.load_new_files(spark, lines, root)
+    return loading.read_loaded(spark, root)
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.run_all_reports(
+        spark,
+        _visits(spark, tables_dir),
+        _landed(spark, tables_dir),
+        _ad_log(spark, tables_dir),
+        _lines(spark, tables_dir),
+        fresh_work_path(spark, "run_all_reports"),
+    )
+
+
+# Streaming jobs: each streams the table's files to the end (available-now
+# trigger) into a fresh folder, then reads the current result ---------------------------
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fresh_work_path(spark, name)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, "word_count_stream")
+    lines = stream_common.stream_table(spark, tables_dir, "text_lines", max_files_per_trigger=1)
+    stream_common.run_to_end(streams.start_word_count(lines, output, checkpoint))
+    return streams.current_word_count(spark, output)
+
+
+def category_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, "category_counters_stream")
+    visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=1)
+    stream_common.run_to_end(streams.start_category_counters(visits, output, checkpoint))
+    return streams.current_category_counters(spark, output)
+
+
+def top_ads_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, "top_ads_per_province_stream")
+    log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=1)
+    stream_common.run_to_end(streams.start_ad_counts(log, output, checkpoint))
+    return streams.current_top_ads_per_province(spark, output)
+
+
+def ad_clicks_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, "ad_clicks_per_minute_stream")
+    log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=1)
+    stream_common.run_to_end(streams.start_ad_clicks_per_minute(log, output, checkpoint))
+    return streams.current_ad_clicks_per_minute(spark, output)
+
+
+def page_conversion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    output, checkpoint = _stream_paths(spark, "page_conversion_stream")
+    visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=1)
+    stream_common.run_to_end(streams.start_session_entries(visits, output, checkpoint))
+    return streams.current_page_conversion(spark, output)
+
+
+def ingest_visit_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_work_path(spark, "ingest_visit_log_stream")
+    lines = stream_common.stream_table(spark, tables_dir, "visit_log_lines", max_files_per_trigger=1)
+    q_table, q_rejected = streams.start_visit_log_ingest(lines, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
+    stream_common.run_to_end(q_table)
+    stream_common.run_to_end(q_rejected)
+    return streams.current_ingested_visits(spark, f"{root}/table")

@@ -109,3 +109,10 @@ WITH {AD_CLICKS_CTE}
 SELECT province, date_trunc('hour', make_timestamp(CAST(click_ms_text AS BIGINT) * 1000)) AS hour, count(*) AS clicks
 FROM ad_clicks WHERE regexp_full_match(click_ms_text, '[0-9]+') GROUP BY 1, 2
 """
+
+
+AD_CLICKS_PER_MINUTE_SQL = f"""
+WITH {AD_CLICKS_CTE}
+SELECT province, date_trunc('minute', make_timestamp(CAST(click_ms_text AS BIGINT) * 1000)) AS minute, count(*) AS clicks
+FROM ad_clicks WHERE regexp_full_match(click_ms_text, '[0-9]+') GROUP BY 1, 2
+"""
