@@ -23,7 +23,7 @@ def partition_arrays(
     pass data whose buckets are small (for example already deduplicated)."""
     grouped = df.groupBy(_c(bucket).cast("int").alias("bucket")).agg(F.sort_array(F.collect_list(_c(value))).alias(out))
     buckets = spark.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
-    empty = F.array_remove(F.array(F.lit(None).cast(grouped.schema[out].dataType.elementType)), None)
+    empty = F.array().cast(grouped.schema[out].dataType)
     return buckets.join(grouped, "bucket", "left").select("bucket", F.coalesce(F.col(out), empty).alias(out))
 
 
