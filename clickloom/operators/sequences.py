@@ -27,6 +27,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.session import checkpoint_root
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def value_entries(df: DataFrame, group: Sequence[str], time_col: str, value_col: str) -> DataFrame:
     """Rows counted per ``(group, time, value)`` into ``m``: the compact form of
@@ -42,61 +50,70 @@ def consecutive_pairs(
     bucket: Column | None = None,
     entries: DataFrame | None = None,
 ) -> DataFrame:
-    """Counts of consecutive pairs inside each group.
+    """Consecutive pairs inside each group, as ``group..., from_value, to_value, pairs``.
 
     Rows of a group are ordered by ``time_col`` and then by ``value_col``
-    (ascending; equal rows are adjacent). Returns ``group..., from_value,
-    to_value, pairs`` with one row per distinct pair per group. ``bucket`` is
-    an expression over ``time_col`` that is monotone in it (by default the
-    first 13 characters of the time text, its hour). ``entries`` may pass an
-    already computed :func:`value_entries` of ``df`` so callers can share it.
+    (ascending; equal rows are adjacent). The result may hold several rows
+    for one pair of one group (from different levels); sum ``pairs`` to count
+    them. ``bucket`` is an expression over ``time_col`` that is monotone in
+    it (by default the first 13 characters of the time text, its hour).
+    ``entries`` may pass an already computed :func:`value_entries` of ``df``
+    so callers can share it.
+
+    The three levels form one chain of windows. A level's output feeds two
+    consumers (its own pairs and the next level), so it is checkpointed to
+    the session's shared checkpoint folder: the input is scanned and
+    shuffled once, lineage is cut, and a lost executor never forces the
+    scan to be redone. The checkpoints run when this function is called.
     """
     group = list(group)
     if bucket is None:
         bucket = F.substring(F.col(time_col), 1, 13)
     t, v = time_col, value_col
-
     if entries is None:
         entries = value_entries(df, group, t, v)
 
-    repeats = entries.where(F.col("m") > 1).select(
-        *group, F.col(v).alias("from_value"), F.col(v).alias("to_value"), (F.col("m") - 1).alias("pairs")
-    )
+    def pairs_of(frame: DataFrame, src: str, dst: str, count: Column) -> DataFrame:
+        return frame.select(*group, F.col(src).alias("from_value"), F.col(dst).alias("to_value"), count.alias("pairs"))
 
+    one = F.lit(1).cast("long")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+    # Level 1: distinct values of one (group, time), ascending.
     in_time = Window.partitionBy(*group, t).orderBy(v)
-    within_time = (
-        entries.select(*group, t, F.col(v).alias("from_value"), F.lead(v).over(in_time).alias("to_value"))
-        .where(F.col("to_value").isNotNull())
-        .select(*group, "from_value", "to_value", F.lit(1).cast("long").alias("pairs"))
+    level1 = _materialize(
+        entries.select(
+            *group, t, v, "m",
+            F.lead(v).over(in_time).alias("next_v"),
+            F.first(v).over(in_time.rowsBetween(*whole)).alias("first_v"),
+        )
     )
+    repeats = pairs_of(level1.where(F.col("m") > 1), v, v, F.col("m") - 1)
+    within_time = pairs_of(level1.where(F.col("next_v").isNotNull()), v, "next_v", one)
 
-    times = entries.groupBy(*group, t).agg(F.min(v).alias("first_v"), F.max(v).alias("last_v")).withColumn(
-        "bucket", bucket
+    # Level 2: one row per (group, time) - its first and last value - ordered
+    # inside a (group, bucket).
+    times = level1.where(F.col("next_v").isNull()).select(
+        *group, t, "first_v", F.col(v).alias("last_v"), bucket.alias("bucket")
     )
     in_bucket = Window.partitionBy(*group, "bucket").orderBy(t)
-    within_bucket = (
-        times.select(*group, F.col("last_v").alias("from_value"), F.lead("first_v").over(in_bucket).alias("to_value"))
-        .where(F.col("to_value").isNotNull())
-        .select(*group, "from_value", "to_value", F.lit(1).cast("long").alias("pairs"))
+    level2 = _materialize(
+        times.select(
+            *group, "bucket", "first_v", "last_v",
+            F.lead("first_v").over(in_bucket).alias("next_first"),
+            F.first("first_v").over(in_bucket.rowsBetween(*whole)).alias("bucket_first"),
+        )
     )
+    within_bucket = pairs_of(level2.where(F.col("next_first").isNotNull()), "last_v", "next_first", one)
 
-    buckets = times.groupBy(*group, "bucket").agg(
-        F.min_by("first_v", t).alias("first_v"), F.max_by("last_v", t).alias("last_v")
-    )
+    # Level 3: one row per (group, bucket) - its first and last value -
+    # ordered inside the group.
+    buckets = level2.where(F.col("next_first").isNull()).select(*group, "bucket", "bucket_first", "last_v")
     in_group = Window.partitionBy(*group).orderBy("bucket")
-    across_buckets = (
-        buckets.select(*group, F.col("last_v").alias("from_value"), F.lead("first_v").over(in_group).alias("to_value"))
-        .where(F.col("to_value").isNotNull())
-        .select(*group, "from_value", "to_value", F.lit(1).cast("long").alias("pairs"))
-    )
+    level3 = buckets.select(*group, "last_v", F.lead("bucket_first").over(in_group).alias("next_first"))
+    across_buckets = pairs_of(level3.where(F.col("next_first").isNotNull()), "last_v", "next_first", one)
 
-    return (
-        repeats.unionByName(within_time)
-        .unionByName(within_bucket)
-        .unionByName(across_buckets)
-        .groupBy(*group, "from_value", "to_value")
-        .agg(F.sum("pairs").alias("pairs"))
-    )
+    return repeats.unionByName(within_time).unionByName(within_bucket).unionByName(across_buckets)
 
 
 def pair_totals(df: DataFrame, group: Sequence[str], time_col: str, value_col: str, keep: Sequence[str] = (),
