@@ -93,6 +93,10 @@ def explode_paid_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.explode_paid_products(_visits(spark, tables_dir))
 
 
+def click_order_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return categories.click_order_match_counts(_visits(spark, tables_dir))
+
+
 # Session and page-flow jobs ----------------------------------------------------
 
 def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +177,10 @@ def approx_distinct_users_per_city(spark: SparkSession, tables_dir: str) -> Data
     return overview.approx_distinct_users_per_city(_visits(spark, tables_dir))
 
 
+def top_keywords_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overview.top_keywords_per_day(_visits(spark, tables_dir))
+
+
 # Text jobs ----------------------------------------------------------------------
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -288,3 +288,33 @@ EXPLODE_PAID_PRODUCTS_SQL = f"""
 SELECT session_id, action_time, city_id, unnest({entries_sql('pay_product_ids')}) AS product_id
 FROM visit_actions WHERE {has_list_sql('pay_product_ids')}
 """
+
+
+def click_order_match_counts(visits: DataFrame) -> DataFrame:
+    """Per (session, category): click rows, order entries and their matches.
+
+    A click and an order entry match when they share the session and the
+    category text (``' 7'`` and ``'07'`` never equal ``'7'``). ``matches`` is
+    ``clicks * order_entries``, the number of (click, order entry) pairs,
+    counted without producing the pairs themselves: the pair count of a
+    crawler session grows with the square of its rows, the counts do not.
+    Only pairs with at least one match appear.
+    """
+    touches = category_action_rows(visits).where(F.col("action").isin(CLICK, ORDER))
+    counts = touches.groupBy("session_id", "category_id").agg(
+        F.count_if(F.col("action") == F.lit(CLICK)).alias("clicks"),
+        F.count_if(F.col("action") == F.lit(ORDER)).alias("order_entries"),
+    )
+    return counts.where((F.col("clicks") > 0) & (F.col("order_entries") > 0)).withColumn(
+        "matches", F.col("clicks") * F.col("order_entries")
+    )
+
+
+CLICK_ORDER_MATCH_COUNTS_SQL = f"""
+WITH {TOUCHES_CTE},
+c AS (SELECT session_id, category_id, count(*) FILTER (WHERE action = 'click') AS clicks,
+             count(*) FILTER (WHERE action = 'order') AS order_entries
+      FROM touches WHERE action IN ('click', 'order') GROUP BY 1, 2)
+SELECT session_id, category_id, clicks, order_entries, clicks * order_entries AS matches
+FROM c WHERE clicks > 0 AND order_entries > 0
+"""

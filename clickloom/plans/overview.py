@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.visits import VISIT_COLUMNS, is_click
-from clickloom.operators.ranking import top_k
+from clickloom.operators.ranking import top_k, top_n_per_group
 from clickloom.plans.sql_parts import VISIT_COLUMNS_SQL
 
 # Relative standard deviation asked of the distinct-user sketch: the error
@@ -132,3 +132,23 @@ def approx_distinct_users_per_city(visits: DataFrame, rsd: float = DISTINCT_USER
     """Distinct users per city estimated with a HyperLogLog++ sketch (one small
     sketch per city and task, merged after the shuffle)."""
     return visits.groupBy("city_id").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+
+
+def top_keywords_per_day(visits: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most searched keywords of each day (first 10 characters of the
+    action time), keywords as exact text, ties by keyword."""
+    kw = F.col("search_keyword")
+    counts = (
+        visits.where(kw.isNotNull() & (kw != F.lit("null")))
+        .groupBy(F.substring("action_time", 1, 10).alias("day"), kw.alias("keyword"))
+        .agg(F.count(F.lit(1)).alias("searches"))
+    )
+    return top_n_per_group(counts, ["day"], [F.desc("searches"), F.asc("keyword")], n)
+
+
+TOP_KEYWORDS_PER_DAY_SQL = """
+WITH c AS (SELECT substr(action_time, 1, 10) AS day, search_keyword AS keyword, count(*) AS searches
+           FROM visit_actions WHERE search_keyword IS NOT NULL AND search_keyword <> 'null' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY searches DESC, keyword) AS rank FROM c)
+SELECT day, keyword, searches, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 5
+"""
