@@ -27,13 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.session import checkpoint_root
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from clickloom.operators.reuse import computed_once
 
 
 def value_entries(df: DataFrame, group: Sequence[str], time_col: str, value_col: str) -> DataFrame:
@@ -81,7 +75,7 @@ def consecutive_pairs(
 
     # Level 1: distinct values of one (group, time), ascending.
     in_time = Window.partitionBy(*group, t).orderBy(v)
-    level1 = _materialize(
+    level1 = computed_once(
         entries.select(
             *group, t, v, "m",
             F.lead(v).over(in_time).alias("next_v"),
@@ -97,7 +91,7 @@ def consecutive_pairs(
         *group, t, "first_v", F.col(v).alias("last_v"), bucket.alias("bucket")
     )
     in_bucket = Window.partitionBy(*group, "bucket").orderBy(t)
-    level2 = _materialize(
+    level2 = computed_once(
         times.select(
             *group, "bucket", "first_v", "last_v",
             F.lead("first_v").over(in_bucket).alias("next_first"),

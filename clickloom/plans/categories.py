@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.visits import CLICK, NONE, ORDER, PAY, action_of, has_list, is_click, list_entries, touched_categories
 from clickloom.operators.ranking import top_k, top_n_per_group
+from clickloom.operators.reuse import computed_once
 from clickloom.plans.sql_parts import ACTION_SQL, TOUCHES_CTE, VISIT_COLUMNS_SQL, entries_sql, has_list_sql
 
 TOP_CATEGORY_COUNT = 10
@@ -118,10 +119,12 @@ def category_city_counters(visits: DataFrame) -> DataFrame:
 def top_cities_per_category(visits: DataFrame, k: int = TOP_CATEGORY_COUNT, n: int = TOP_CITY_COUNT) -> DataFrame:
     """For each of the top ``k`` categories, the ``n`` cities with the most clicks on it.
 
-    The per-(category, city) aggregate is computed once; the ranking of
-    categories sums it per category, and the ``k`` winners (a bounded,
-    broadcast side) select the click counts of their cities."""
-    per_city = category_city_counters(visits)
+    The per-(category, city) aggregate is computed once (one scan of the
+    visit table) and checkpointed; it is small, one row per category and
+    city. The ranking of categories sums it per category, and the ``k``
+    winners (a bounded, broadcast side) select the click counts of their
+    cities."""
+    per_city = computed_once(category_city_counters(visits))
     counters = per_city.groupBy("category_id").agg(
         F.sum("click_count").alias("click_count"),
         F.sum("order_count").alias("order_count"),
