@@ -116,3 +116,31 @@ WITH {AD_CLICKS_CTE}
 SELECT province, date_trunc('minute', make_timestamp(CAST(click_ms_text AS BIGINT) * 1000)) AS minute, count(*) AS clicks
 FROM ad_clicks WHERE regexp_full_match(click_ms_text, '[0-9]+') GROUP BY 1, 2
 """
+
+
+def ingest_ad_files(log: DataFrame, root: str) -> dict:
+    """Parse ad-click lines and write them in one pass: ``root/status=valid/``
+    holds ``file_path, province, ad`` (plus the click time text and city) and
+    ``root/status=quarantine/`` the lines with fewer than five fields, with a
+    reason. Returns the totals ``lines``, ``clicks`` and ``short_lines``."""
+    from clickloom.operators.relational import observed
+    from clickloom.sources.logs import AD_MIN_FIELDS, ad_fields
+
+    fields = ad_fields("value")
+    ok = F.coalesce(F.size(fields) >= AD_MIN_FIELDS, F.lit(False))
+    out = log.select(
+        "file_path",
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(~ok, F.lit("too few fields")).alias("reason"),
+        F.when(ok, fields[0]).alias("click_ms_text"),
+        F.when(ok, fields[1]).alias("province"),
+        F.when(ok, fields[2]).alias("city"),
+        F.when(ok, fields[4]).alias("ad"),
+        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
+    )
+    valid = F.col("status") == F.lit("valid")
+    out, metrics = observed(
+        out, "ad_log_ingest", lines=F.count(F.lit(1)), clicks=F.count_if(valid), short_lines=F.count_if(~valid)
+    )
+    out.write.mode("errorifexists").partitionBy("status").parquet(root)
+    return dict(metrics.get)

@@ -9,13 +9,19 @@ typed visit rows; invalid ones are set aside with their file and a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickloom.functions.visits import VISIT_COLUMNS
+from clickloom.functions.visits import VISIT_COLUMNS, VISIT_NUMERIC_FIELDS, VISIT_SCHEMA
+from clickloom.operators.relational import observed
 from clickloom.operators.setops import intersect_distinct, subtract_rows, union_all
 from clickloom.plans.sql_parts import PARSED_LANDED_CTE, VISIT_COLUMNS_SQL
+from clickloom.sources import versioned
 from clickloom.sources.logs import parse_visit_lines, split_visit_lines
+from clickloom.sources.sinks import DATE_PARTITION
+
+VALID, QUARANTINE = "valid", "quarantine"
 
 
 def parse_landed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,3 +147,62 @@ SELECT {VISIT_COLUMNS_SQL} FROM visit_actions
 UNION ALL
 SELECT * FROM ({NEW_VISIT_ROWS_SQL.strip()})
 """
+
+
+def ingest_visit_files(lines: DataFrame, root: str) -> dict:
+    """Validate, parse and write landed visit-log lines in one pass over them.
+
+    Writes ``root/status=valid/dt=<date>/`` (typed visit records partitioned
+    by day, with their ``file_path``) and ``root/status=quarantine/`` (the
+    invalid lines with ``file_path``, ``value`` and ``reason``). Returns the
+    run totals ``lines``, ``valid_lines`` and ``invalid_lines``, gathered
+    while the rows are written (no second pass).
+    """
+    checked = split_visit_lines(lines)
+    ok = F.col("reason").isNull()
+    typed = []
+    for i, field in enumerate(VISIT_SCHEMA.fields):
+        piece = F.col("pieces")[i]
+        if i in VISIT_NUMERIC_FIELDS:
+            piece = piece.cast("bigint")
+        typed.append(F.when(ok, piece).alias(field.name))
+    out = checked.select(
+        "file_path",
+        F.when(~ok, F.col("value")).alias("value"),
+        "reason",
+        *typed,
+        F.when(ok, F.lit(VALID)).otherwise(F.lit(QUARANTINE)).alias("status"),
+        F.when(ok, F.col("pieces")[0]).alias(DATE_PARTITION),
+    )
+    valid = F.col("status") == F.lit(VALID)
+    out, metrics = observed(
+        out, "visit_log_ingest",
+        lines=F.count(F.lit(1)), valid_lines=F.count_if(valid), invalid_lines=F.count_if(~valid),
+    )
+    out.write.mode("errorifexists").partitionBy("status", DATE_PARTITION).parquet(root)
+    return dict(metrics.get)
+
+
+def read_ingested_visits(spark: SparkSession, root: str) -> DataFrame:
+    """The typed visit records written by :func:`ingest_visit_files`."""
+    schema = T.StructType(
+        [T.StructField("file_path", T.StringType())] + VISIT_SCHEMA.fields + [T.StructField(DATE_PARTITION, T.StringType())]
+    )
+    return spark.read.schema(schema).parquet(f"{root}/status={VALID}").select(*VISIT_COLUMNS)
+
+
+def read_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The invalid lines written by :func:`ingest_visit_files`: ``file_path, value, reason``."""
+    schema = "file_path string, value string, reason string"
+    return spark.read.schema(schema).parquet(f"{root}/status={QUARANTINE}")
+
+
+def merge_into_table(spark: SparkSession, root: str, lines: DataFrame) -> int:
+    """Merge the valid landed ``lines`` into the versioned visit table at ``root``.
+
+    The new version holds the current rows plus the landed rows equal to no
+    current row (see :func:`new_visit_rows`); it replaces the current version
+    only when its write commits, so a failed run leaves the table unchanged.
+    Returns the new version number."""
+    current = versioned.read_current(spark, root, VISIT_SCHEMA)
+    return versioned.write_next_version(merge_landed_visits(current, lines), root)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickloom.functions.visits import VISIT_COLUMNS
+from clickloom.operators.setops import subtract_rows, union_all
 from clickloom.plans import ads, categories, landing, sessions, text
 
 REPORTS = (
@@ -30,13 +31,19 @@ def run_all_reports(
     """Ingest the landed visit lines, merge them into the visit records, and
     write the six reports as Parquet under ``output/<report>``.
 
-    The merged visit records are written once to ``output/visits`` and every
-    visit report reads them from there, so the parsing and the anti join run
-    once and the reports' lineage starts at that table. Returns one row per
-    report: its name, folder and row count.
+    The landed lines are parsed once into ``output/landed`` (typed rows by
+    day, invalid lines in quarantine, run totals observed on the way). The
+    landed rows the visit records do not hold yet are added, and the merged
+    records are written once to ``output/visits``; every visit report reads
+    them from there, so its lineage starts at that table. Returns one row
+    per output: its name, folder and row count (for ``landed``, the valid
+    lines).
     """
-    merged_path = f"{output}/visits"
-    landing.merge_landed_visits(visits, landed_lines).write.mode("errorifexists").parquet(merged_path)
+    landed_path, merged_path = f"{output}/landed", f"{output}/visits"
+    totals = landing.ingest_visit_files(landed_lines, landed_path)
+    landed = landing.read_ingested_visits(spark, landed_path)
+    current = visits.select(*VISIT_COLUMNS)
+    union_all(current, subtract_rows(landed, current)).write.mode("errorifexists").parquet(merged_path)
     merged = spark.read.parquet(merged_path).select(*VISIT_COLUMNS)
     results = {
         "word_count": text.word_count(text_lines),
@@ -60,4 +67,5 @@ def run_all_reports(
     all_counts = counts[0]
     for c in counts[1:]:
         all_counts = all_counts.unionByName(c)
-    return listing.join(all_counts, "report")
+    ingest = spark.createDataFrame([("landed", landed_path, totals["valid_lines"])], "report string, path string, rows long")
+    return listing.join(all_counts, "report").unionByName(ingest)

@@ -1,5 +1,9 @@
 """Incremental loading: every landed file exactly once, across runs and failed runs."""
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clickloom.plans import landing, loading
@@ -27,3 +31,44 @@ def test_uncommitted_run_is_invisible_and_reloaded(spark, odd_tables, tmp_path):
     assert loading.read_loaded(spark, root).count() == 0
     loading.load_new_files(spark, lines, root)
     assert rows_of(loading.read_loaded(spark, root)) == rows_of(landing.ingest_visit_log(lines))
+
+
+def test_single_pass_ingest_writes_table_quarantine_and_totals(spark, odd_tables, tmp_path):
+    lines = read_table(spark, odd_tables, "visit_log_lines")
+    root = str(tmp_path / "ingest")
+    totals = landing.ingest_visit_files(lines, root)
+    per_file = landing.ingest_line_metrics(lines).agg(
+        F.sum("lines").alias("lines"), F.sum("valid_lines").alias("valid"), F.sum("invalid_lines").alias("invalid")
+    ).collect()[0]
+    assert totals == {"lines": per_file["lines"], "valid_lines": per_file["valid"], "invalid_lines": per_file["invalid"]}
+    assert rows_of(landing.read_ingested_visits(spark, root)) == rows_of(landing.ingest_visit_log(lines))
+    quarantined = landing.read_quarantined_lines(spark, root)
+    assert quarantined.count() == per_file["invalid"]
+    assert quarantined.where(F.col("reason").isNull() | F.col("file_path").isNull()).count() == 0
+
+
+def test_merge_replaces_the_table_version_and_is_idempotent(spark, odd_tables, tmp_path):
+    from clickloom.sources import versioned
+
+    visits = read_table(spark, odd_tables, "visit_actions")
+    lines = read_table(spark, odd_tables, "visit_log_lines")
+    root = str(tmp_path / "visits")
+    assert versioned.write_next_version(visits, root) == 0
+    # A version folder left without its commit marker (a stopped run) stays invisible.
+    os.makedirs(f"{root}/v=1")
+    pq.write_table(pa.table({"x": [1, 2, 3]}), f"{root}/v=1/part-00000.parquet")
+    assert versioned.current_version(spark, root) == 0
+    assert landing.merge_into_table(spark, root, lines) == 2
+    merged = versioned.read_current(spark, root)
+    assert rows_of(merged) == rows_of(landing.merge_landed_visits(visits, lines))
+    landing.merge_into_table(spark, root, lines)
+    assert versioned.read_current(spark, root).count() == merged.count()
+
+
+def test_ad_ingest_totals(spark, odd_tables, tmp_path):
+    from clickloom.plans import ads
+
+    log = read_table(spark, odd_tables, "ad_click_log")
+    totals = ads.ingest_ad_files(log, str(tmp_path / "ads"))
+    assert totals["clicks"] == ads.ingest_ad_log(log).count()
+    assert totals["lines"] == log.count() == totals["clicks"] + totals["short_lines"]
