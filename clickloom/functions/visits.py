@@ -90,6 +90,11 @@ def non_negative_mod(col: Column | str, n: int) -> Column:
 
 
 def is_long_text(col: Column | str) -> Column:
-    """True when the text is an optional sign and ASCII digits within 64-bit range."""
+    """True when the text is an optional sign and ASCII digits within 64-bit range.
+
+    Only digits and signs may occur (so no spaces, which a cast would trim),
+    and the cast must succeed (one leading sign, at least one digit, in
+    range). No regular expression is involved."""
     value = _c(col)
-    return value.rlike("\\A[+-]?[0-9]+\\z") & value.try_cast("bigint").isNotNull()
+    only_digits_and_signs = F.translate(value, "0123456789+-", "") == F.lit("")
+    return F.coalesce(only_digits_and_signs & value.try_cast("bigint").isNotNull(), F.lit(False))

@@ -31,7 +31,7 @@ def _visit_reason(pieces: Column) -> Column:
     """Why a split visit line is invalid, or null when it is valid."""
     reason = F.when(pieces.isNull(), F.lit("null line")).when(F.size(pieces) < VISIT_FIELD_COUNT, F.lit("too few fields"))
     for i in VISIT_NUMERIC_FIELDS:
-        reason = reason.when(~is_long_text(pieces[i]), F.lit(f"bad number in {VISIT_COLUMNS[i]}"))
+        reason = reason.when(~is_long_text(F.get(pieces, i)), F.lit(f"bad number in {VISIT_COLUMNS[i]}"))
     return reason
 
 
@@ -51,6 +51,17 @@ def _typed_visit(pieces: Column) -> list[Column]:
     return cols
 
 
+def rows_where(df: DataFrame, keep: list[str], condition: Column, fields: list[Column]) -> DataFrame:
+    """The ``keep`` columns and ``fields`` of the rows meeting ``condition``.
+
+    Emitted through ``explode`` of a one-element array rather than a filter:
+    Catalyst pushes a filter below the projection that splits a line and
+    inlines the split into every reference, so a line would be split once per
+    field checked; a generator evaluates the split once per line."""
+    one = F.explode(F.when(condition, F.array(F.struct(*fields)))).alias("_row")
+    return df.select(*keep, one).select(*keep, "_row.*")
+
+
 def parse_visit_lines(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse visit-log lines into typed visit records.
 
@@ -60,9 +71,10 @@ def parse_visit_lines(lines: DataFrame, value_col: str = "value", keep: list[str
     13th are ignored; text fields are kept exactly, the text ``null`` included.
     """
     keep = keep or []
-    checked = split_visit_lines(lines, value_col)
-    visits = checked.where(F.col("reason").isNull()).select(*keep, *_typed_visit(F.col("pieces")))
-    rejected = checked.where(F.col("reason").isNotNull()).select(*keep, value_col, "reason")
+    checked = split_visit_lines(lines.select(*keep, value_col), value_col)
+    ok = F.col("reason").isNull()
+    visits = rows_where(checked, keep, ok, _typed_visit(F.col("pieces")))
+    rejected = rows_where(checked, keep, ~ok, [F.col(value_col), F.col("reason")])
     return visits, rejected
 
 
@@ -79,14 +91,12 @@ def parse_ad_lines(lines: DataFrame, value_col: str = "value", keep: list[str] |
     Fields are kept as exact text: a doubled space shifts later fields.
     """
     keep = keep or []
-    split = lines.withColumn("fields", ad_fields(value_col))
-    ok = F.coalesce(F.size("fields") >= AD_MIN_FIELDS, F.lit(False))
-    clicks = split.where(ok).select(
-        *keep,
-        F.col("fields")[0].alias("click_ms_text"),
-        F.col("fields")[1].alias("province"),
-        F.col("fields")[2].alias("city"),
-        F.col("fields")[4].alias("ad"),
+    split = lines.select(*keep, value_col, ad_fields(value_col).alias("fields"))
+    fields = F.col("fields")
+    ok = F.coalesce(F.size(fields) >= AD_MIN_FIELDS, F.lit(False))
+    clicks = rows_where(
+        split, keep, ok,
+        [fields[0].alias("click_ms_text"), fields[1].alias("province"), fields[2].alias("city"), fields[4].alias("ad")],
     )
-    rejected = split.where(~ok).select(*keep, value_col, F.lit("too few fields").alias("reason"))
+    rejected = rows_where(split, keep, ~ok, [F.col(value_col), F.lit("too few fields").alias("reason")])
     return clicks, rejected
