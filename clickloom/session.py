@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this library is written for: adaptive execution
-# (partition coalescing and skew-join splitting), UTC wall-clock time and
-# ANSI arithmetic (overflow raises instead of wrapping).
+# (partition coalescing and skew-join splitting), UTC wall-clock time, ANSI
+# arithmetic (overflow raises instead of wrapping), and removal of the
+# checkpoint files Spark wrote once nothing refers to them any more.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
