@@ -103,6 +103,10 @@ def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.page_transition_counts(_visits(spark, tables_dir))
 
 
+def session_page_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_page_sequence(_visits(spark, tables_dir))
+
+
 def page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.page_conversion(_visits(spark, tables_dir))
 

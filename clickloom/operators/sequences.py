@@ -118,3 +118,63 @@ def pair_totals(df: DataFrame, group: Sequence[str], time_col: str, value_col: s
     when sessions are split per day); the others are summed away."""
     pairs = consecutive_pairs(df, group, time_col, value_col, bucket, entries)
     return pairs.groupBy(*keep, "from_value", "to_value").agg(F.sum("pairs").alias("pairs"))
+
+
+def ordered_positions(
+    df: DataFrame,
+    group: Sequence[str],
+    time_col: str,
+    value_col: str,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Position of every distinct ``(group, time, value)`` in its group's order.
+
+    Returns ``group..., time, value, copies, position``: ``copies`` equal
+    rows occupy positions ``position .. position + copies - 1`` (from 1) of
+    the group ordered by time, then value. This is the group's whole
+    sequence in run-length form, one bounded row per distinct entry, so it
+    never builds a group-sized value. Positions are prefix sums at three
+    levels (within a time, within a bucket of times, across buckets), each
+    window partition bounded as in :func:`consecutive_pairs`.
+    """
+    group = list(group)
+    if bucket is None:
+        bucket = F.substring(F.col(time_col), 1, 13)
+    t, v = time_col, value_col
+    before = (Window.unboundedPreceding, -1)
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+    entries = value_entries(df, group, t, v)
+    in_time = Window.partitionBy(*group, t).orderBy(v)
+    level1 = computed_once(
+        entries.select(
+            *group, t, v, F.col("m").alias("copies"), bucket.alias("bucket"),
+            F.coalesce(F.sum("m").over(in_time.rowsBetween(*before)), F.lit(0)).alias("in_time"),
+            F.sum("m").over(in_time.rowsBetween(*whole)).alias("time_rows"),
+            F.lead(v).over(in_time).alias("_next"),
+        )
+    )
+    times = level1.where(F.col("_next").isNull()).select(*group, t, "bucket", "time_rows")
+    in_bucket = Window.partitionBy(*group, "bucket").orderBy(t)
+    level2 = computed_once(
+        times.select(
+            *group, t, "bucket",
+            F.coalesce(F.sum("time_rows").over(in_bucket.rowsBetween(*before)), F.lit(0)).alias("in_bucket"),
+            F.sum("time_rows").over(in_bucket.rowsBetween(*whole)).alias("bucket_rows"),
+            F.lead(t).over(in_bucket).alias("_next"),
+        )
+    )
+    buckets = level2.where(F.col("_next").isNull()).select(*group, "bucket", "bucket_rows")
+    in_group = Window.partitionBy(*group).orderBy("bucket")
+    level3 = buckets.select(
+        *group, "bucket",
+        F.coalesce(F.sum("bucket_rows").over(in_group.rowsBetween(*before)), F.lit(0)).alias("in_group"),
+    )
+    return (
+        level1.join(level2.select(*group, t, "in_bucket"), [*group, t])
+        .join(level3, [*group, "bucket"])
+        .select(
+            *group, t, v, "copies",
+            (F.col("in_group") + F.col("in_bucket") + F.col("in_time") + F.lit(1)).alias("position"),
+        )
+    )

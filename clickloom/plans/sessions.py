@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.ranking import top_k
-from clickloom.operators.sequences import pair_totals, value_entries
+from clickloom.operators.sequences import ordered_positions, pair_totals, value_entries
 
 FUNNEL_PAGES = (1, 2, 3, 4, 5, 6, 7)
 SESSION = ["session_id"]
@@ -177,3 +177,25 @@ SELECT user_id, count(*) AS actions, count(DISTINCT session_id) AS sessions,
        CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) AS INTEGER) AS rank
 FROM visit_actions GROUP BY user_id ORDER BY actions DESC, user_id LIMIT 10
 """
+
+
+def session_page_sequence(visits: DataFrame) -> DataFrame:
+    """Every session's time-ordered page path in run-length form.
+
+    One row per distinct (session, action time, page): ``copies`` equal rows
+    sit at positions ``position`` to ``position + copies - 1`` of the session
+    (ordered by action time, then page). Ordering the rows of a session by
+    ``position`` and repeating each page ``copies`` times gives its full
+    path; no row grows with the session's length."""
+    positions = ordered_positions(visits, SESSION, "action_time", "page_id")
+    return positions.select("session_id", "position", "action_time", "page_id", "copies")
+
+
+SESSION_PAGE_SEQUENCE_SQL = """
+WITH e AS (SELECT session_id, action_time, page_id, count(*) AS copies FROM visit_actions GROUP BY ALL)
+SELECT session_id,
+       sum(copies) OVER (PARTITION BY session_id ORDER BY action_time, page_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - copies + 1 AS position,
+       action_time, page_id, copies
+FROM e
+"""

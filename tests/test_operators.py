@@ -170,3 +170,22 @@ def test_window_free_first_rows(spark):
     df = spark.range(1, 5).select(F.col("id").alias("v"))
     assert [r[0] for r in relational.first_rows(df, [F.col("v")], 2).collect()] == [1, 2]
     assert [r[0] for r in relational.first_rows(df, [F.desc("v")], 1).collect()] == [4]
+
+
+def test_ordered_positions_match_a_brute_force_walk(spark):
+    rnd = random.Random(11)
+    rows = []
+    for g in range(5):
+        n = 300 if g == 0 else rnd.randint(1, 10)
+        for _ in range(n):
+            rows.append((f"s{g}", f"2024-01-01 {rnd.randint(0, 3):02d}:00:{rnd.randint(0, 4):02d}", rnd.randint(1, 4)))
+    rows += rows[:25]
+    df = _df(spark, rows, "g string, t string, v long")
+    got = {(r["g"], r["t"], r["v"]): (r["position"], r["copies"]) for r in sequences.ordered_positions(df, ["g"], "t", "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        seq = sorted((t, v) for gg, t, v in rows if gg == g)
+        for pos, (t, v) in enumerate(seq, start=1):
+            first, copies = want.get((g, t, v), (pos, 0))
+            want[(g, t, v)] = (first, copies + 1)
+    assert got == want
