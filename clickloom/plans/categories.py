@@ -293,6 +293,29 @@ FROM visit_actions WHERE {has_list_sql('pay_product_ids')}
 """
 
 
+def session_click_order_counts(visits: DataFrame) -> DataFrame:
+    """Per (session, category): its click rows and its order entries.
+
+    The run-length form of the categories a session clicked and ordered,
+    side by side: repeating each category ``clicks`` (or ``order_entries``)
+    times and sorting gives the session's clicked (or ordered) list. One row
+    per session and category touched by a click or an order, whatever the
+    session's length."""
+    touches = category_action_rows(visits).where(F.col("action").isin(CLICK, ORDER))
+    return touches.groupBy("session_id", "category_id").agg(
+        F.count_if(F.col("action") == F.lit(CLICK)).alias("clicks"),
+        F.count_if(F.col("action") == F.lit(ORDER)).alias("order_entries"),
+    )
+
+
+SESSION_CLICK_ORDER_COUNTS_SQL = f"""
+WITH {TOUCHES_CTE}
+SELECT session_id, category_id, count(*) FILTER (WHERE action = 'click') AS clicks,
+       count(*) FILTER (WHERE action = 'order') AS order_entries
+FROM touches WHERE action IN ('click', 'order') GROUP BY 1, 2
+"""
+
+
 def click_order_match_counts(visits: DataFrame) -> DataFrame:
     """Per (session, category): click rows, order entries and their matches.
 
@@ -303,11 +326,7 @@ def click_order_match_counts(visits: DataFrame) -> DataFrame:
     crawler session grows with the square of its rows, the counts do not.
     Only pairs with at least one match appear.
     """
-    touches = category_action_rows(visits).where(F.col("action").isin(CLICK, ORDER))
-    counts = touches.groupBy("session_id", "category_id").agg(
-        F.count_if(F.col("action") == F.lit(CLICK)).alias("clicks"),
-        F.count_if(F.col("action") == F.lit(ORDER)).alias("order_entries"),
-    )
+    counts = session_click_order_counts(visits)
     return counts.where((F.col("clicks") > 0) & (F.col("order_entries") > 0)).withColumn(
         "matches", F.col("clicks") * F.col("order_entries")
     )
