@@ -93,6 +93,10 @@ def explode_paid_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.explode_paid_products(_visits(spark, tables_dir))
 
 
+def category_funnel_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return categories.category_funnel_by_city(_visits(spark, tables_dir))
+
+
 def session_click_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.session_click_order_counts(_visits(spark, tables_dir))
 

@@ -156,6 +156,30 @@ FROM ranked WHERE rank <= 10
 """
 
 
+def category_funnel_by_city(visits: DataFrame) -> DataFrame:
+    """Per (category, city): click, order and payment touches and how clicks
+    turn into orders and orders into payments (null when the divisor is 0)."""
+    c = category_city_counters(visits)
+    return c.select(
+        "category_id", "city_id", "click_count", "order_count", "pay_count",
+        F.when(F.col("click_count") > 0, F.col("order_count") / F.col("click_count")).alias("order_per_click"),
+        F.when(F.col("order_count") > 0, F.col("pay_count") / F.col("order_count")).alias("pay_per_order"),
+    )
+
+
+CATEGORY_FUNNEL_BY_CITY_SQL = f"""
+WITH {TOUCHES_CTE},
+c AS (SELECT category_id, city_id,
+             count(*) FILTER (WHERE action = 'click') AS click_count,
+             count(*) FILTER (WHERE action = 'order') AS order_count,
+             count(*) FILTER (WHERE action = 'pay') AS pay_count
+      FROM touches GROUP BY 1, 2)
+SELECT *, CASE WHEN click_count > 0 THEN order_count / click_count END AS order_per_click,
+          CASE WHEN order_count > 0 THEN pay_count / order_count END AS pay_per_order
+FROM c
+"""
+
+
 def top_category_click_rows(visits: DataFrame, k: int = TOP_CATEGORY_COUNT) -> DataFrame:
     """Click rows (all 13 columns) whose category is one of the top ``k``.
 

@@ -44,6 +44,7 @@ CASES = {
     "click_order_match_counts": categories.CLICK_ORDER_MATCH_COUNTS_SQL,
     "session_page_sequence": sessions.SESSION_PAGE_SEQUENCE_SQL,
     "session_click_order_counts": categories.SESSION_CLICK_ORDER_COUNTS_SQL,
+    "category_funnel_by_city": categories.CATEGORY_FUNNEL_BY_CITY_SQL,
     "word_count": text.WORD_COUNT_SQL,
     "prefix_word_count": text.PREFIX_WORD_COUNT_SQL,
     "words_by_initial": text.WORDS_BY_INITIAL_SQL,
