@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.plans import categories, landing, sessions
 
+# Made-up visit-log lines for this test.
 LINES = [
     "2024-01-01_1_s1_1_2024-01-01 10:00:00_phone_-1_-1_null_null_null_null_1",
     "2024-01-01_1_s1_2_2024-01-01 10:00:05_null_5_50_null_null_null_null_1",
