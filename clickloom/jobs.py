@@ -403,7 +403,5 @@ def page_conversion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_visit_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_work_path(spark, "ingest_visit_log_stream")
     lines = stream_common.stream_table(spark, tables_dir, "visit_log_lines", max_files_per_trigger=1)
-    q_table, q_rejected = streams.start_visit_log_ingest(lines, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
-    stream_common.run_to_end(q_table)
-    stream_common.run_to_end(q_rejected)
+    stream_common.run_to_end(streams.start_visit_log_ingest(lines, f"{root}/table", f"{root}/checkpoint"))
     return streams.current_ingested_visits(spark, f"{root}/table")

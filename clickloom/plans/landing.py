@@ -149,14 +149,12 @@ SELECT * FROM ({NEW_VISIT_ROWS_SQL.strip()})
 """
 
 
-def ingest_visit_files(lines: DataFrame, root: str) -> dict:
-    """Validate, parse and write landed visit-log lines in one pass over them.
+def checked_visit_rows(lines: DataFrame) -> DataFrame:
+    """Landed lines as one frame holding both outcomes, for a single-pass write.
 
-    Writes ``root/status=valid/dt=<date>/`` (typed visit records partitioned
-    by day, with their ``file_path``) and ``root/status=quarantine/`` (the
-    invalid lines with ``file_path``, ``value`` and ``reason``). Returns the
-    run totals ``lines``, ``valid_lines`` and ``invalid_lines``, gathered
-    while the rows are written (no second pass).
+    Valid lines carry the 13 typed columns and ``status = 'valid'`` (with
+    ``dt``, their date, for partitioning); invalid lines carry ``value`` and
+    ``reason`` with ``status = 'quarantine'``. ``file_path`` is kept for both.
     """
     checked = split_visit_lines(lines)
     ok = F.col("reason").isNull()
@@ -166,7 +164,7 @@ def ingest_visit_files(lines: DataFrame, root: str) -> dict:
         if i in VISIT_NUMERIC_FIELDS:
             piece = piece.cast("bigint")
         typed.append(F.when(ok, piece).alias(field.name))
-    out = checked.select(
+    return checked.select(
         "file_path",
         F.when(~ok, F.col("value")).alias("value"),
         "reason",
@@ -174,21 +172,37 @@ def ingest_visit_files(lines: DataFrame, root: str) -> dict:
         F.when(ok, F.lit(VALID)).otherwise(F.lit(QUARANTINE)).alias("status"),
         F.when(ok, F.col("pieces")[0]).alias(DATE_PARTITION),
     )
+
+
+def ingest_visit_files(lines: DataFrame, root: str) -> dict:
+    """Validate, parse and write landed visit-log lines in one pass over them.
+
+    Writes ``root/status=valid/dt=<date>/`` (typed visit records partitioned
+    by day, with their ``file_path``) and ``root/status=quarantine/`` (the
+    invalid lines with ``file_path``, ``value`` and ``reason``). Returns the
+    run totals ``lines``, ``valid_lines`` and ``invalid_lines``, gathered
+    while the rows are written (no second pass).
+    """
     valid = F.col("status") == F.lit(VALID)
     out, metrics = observed(
-        out, "visit_log_ingest",
+        checked_visit_rows(lines), "visit_log_ingest",
         lines=F.count(F.lit(1)), valid_lines=F.count_if(valid), invalid_lines=F.count_if(~valid),
     )
     out.write.mode("errorifexists").partitionBy("status", DATE_PARTITION).parquet(root)
     return dict(metrics.get)
 
 
-def read_ingested_visits(spark: SparkSession, root: str) -> DataFrame:
-    """The typed visit records written by :func:`ingest_visit_files`."""
+def read_ingested_visits(spark: SparkSession, *roots: str, base_path: str | None = None) -> DataFrame:
+    """The typed visit records written by :func:`ingest_visit_files` under ``roots``.
+
+    Several roots read together need ``base_path``, their common parent."""
     schema = T.StructType(
         [T.StructField("file_path", T.StringType())] + VISIT_SCHEMA.fields + [T.StructField(DATE_PARTITION, T.StringType())]
     )
-    return spark.read.schema(schema).parquet(f"{root}/status={VALID}").select(*VISIT_COLUMNS)
+    reader = spark.read.schema(schema)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    return reader.parquet(*[f"{r}/status={VALID}" for r in roots]).select(*VISIT_COLUMNS)
 
 
 def read_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:

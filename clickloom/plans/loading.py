@@ -2,8 +2,9 @@
 
 Layout of a loaded table folder ``root``:
 
-* ``root/runs/run=<id>/dt=<day>/`` - typed visit rows loaded by one run;
-* ``root/quarantine/run=<id>/`` - that run's invalid lines, with file and reason;
+* ``root/runs/run=<id>/status=valid/dt=<day>/`` - typed visit rows loaded by
+  one run, and ``root/runs/run=<id>/status=quarantine/`` - that run's invalid
+  lines with file and reason (both written in one pass over the lines);
 * ``root/ledger/run=<id>/`` - the files that run loaded. Spark writes the
   ``_SUCCESS`` marker of a folder only when its job commits, so a run counts
   as loaded exactly when its ledger folder has that marker.
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickloom.functions.visits import VISIT_COLUMNS, VISIT_SCHEMA
-from clickloom.plans.landing import parse_landed
+from clickloom.operators.reuse import computed_once
+from clickloom.plans.landing import ingest_visit_files, read_ingested_visits
 from clickloom.sources import filesystem
-from clickloom.sources.sinks import DATE_PARTITION
 
 LEDGER_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("run", T.StringType())])
 
@@ -47,32 +48,23 @@ def loaded_files(spark: SparkSession, root: str) -> DataFrame:
 def read_loaded(spark: SparkSession, root: str) -> DataFrame:
     """The loaded table: the rows of every committed run."""
     runs = _committed_runs(spark, root)
-    schema = T.StructType(VISIT_SCHEMA.fields + [T.StructField(DATE_PARTITION, T.StringType())])
     if not runs:
         return spark.createDataFrame([], VISIT_SCHEMA)
-    paths = [f"{root}/runs/run={r}" for r in runs]
-    return spark.read.schema(schema).option("basePath", f"{root}/runs").parquet(*paths).select(*VISIT_COLUMNS)
+    return read_ingested_visits(spark, *[f"{root}/runs/run={r}" for r in runs], base_path=f"{root}/runs")
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, root: str) -> dict:
     """Load the files of ``lines`` (``file_path, value``) not loaded yet into ``root``.
 
-    Returns the run's id and its files; ``None`` as id when nothing was new."""
+    The new files are found from the file names alone (one small, checkpointed
+    list), their lines are parsed and written in one pass, and the ledger
+    entry is written last. Returns the run's id and totals; ``None`` as id
+    when nothing was new."""
     done = loaded_files(spark, root).select("file_path")
-    new_lines = lines.join(done, "file_path", "left_anti")
-    if new_lines.isEmpty():
+    new_files = computed_once(lines.select("file_path").distinct().join(done, "file_path", "left_anti"))
+    if new_files.isEmpty():
         return {"run": None}
     run = uuid.uuid4().hex
-    visits, rejected = parse_landed(new_lines)
-    (
-        visits.select(*VISIT_COLUMNS)
-        .withColumn(DATE_PARTITION, F.col("date"))
-        .write.mode("errorifexists")
-        .partitionBy(DATE_PARTITION)
-        .parquet(f"{root}/runs/run={run}")
-    )
-    rejected.write.mode("errorifexists").parquet(f"{root}/quarantine/run={run}")
-    new_lines.select("file_path").distinct().withColumn("run", F.lit(run)).write.mode("errorifexists").parquet(
-        f"{root}/ledger/run={run}"
-    )
-    return {"run": run}
+    totals = ingest_visit_files(lines.join(new_files, "file_path", "left_semi"), f"{root}/runs/run={run}")
+    new_files.withColumn("run", F.lit(run)).write.mode("errorifexists").parquet(f"{root}/ledger/run={run}")
+    return {"run": run, **totals}

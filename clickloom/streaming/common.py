@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,10 +43,14 @@ def keyed_updates_writer(path: str):
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest written row of every key across all batches under ``path``."""
+    """The latest written row of every key across all batches under ``path``.
+
+    A ``max_by`` aggregate on the batch id: it combines partially before the
+    shuffle, so a key updated in every batch costs one row per task."""
     updates = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
-    return updates.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", BATCH_COLUMN)
+    values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
+    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
+    return updates.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
 def run_keyed_aggregate(aggregated: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.visits import NONE, action_of, touched_categories
+from clickloom.functions.visits import VISIT_COLUMNS
 from clickloom.operators.ranking import top_n_per_group
 from clickloom.operators.sequences import consecutive_pairs
 from clickloom.plans import ads as ad_plans
@@ -111,32 +111,41 @@ def current_page_conversion(spark: SparkSession, output: str, pages=session_plan
 # Visit-log ingestion ------------------------------------------------------------------
 
 
-def start_visit_log_ingest(
-    lines: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = True
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Parse arriving landed visit-log lines into a Parquet table partitioned by day,
-    and their invalid lines into a quarantine table with file and reason.
-
-    Both use Spark's file sink, whose commit log makes every micro-batch
-    appear exactly once, also after a restart from the checkpoint."""
-    visits, rejected = landing_plans.parse_landed(lines)
-    typed = visits.drop("file_path").withColumn(sinks.DATE_PARTITION, F.col("date"))
-    q_table = (
-        typed.writeStream.format("parquet")
-        .partitionBy(sinks.DATE_PARTITION)
-        .option("checkpointLocation", f"{checkpoint}/table")
+def start_visit_log_ingest(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Parse arriving landed visit-log lines into ``table``, one query, one pass.
+
+    Valid lines land in ``status=valid/dt=<day>/`` as typed visit records and
+    invalid lines in ``status=quarantine/`` with file and reason. Spark's file
+    sink commits every micro-batch in its log, so each batch appears exactly
+    once, also after a restart from the checkpoint; readers go through the
+    table root, where that log is kept."""
+    writer = (
+        landing_plans.checked_visit_rows(lines)
+        .writeStream.format("parquet")
+        .partitionBy("status", sinks.DATE_PARTITION)
+        .option("checkpointLocation", checkpoint)
         .option("path", table)
     )
-    q_rejected = (
-        rejected.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .option("path", quarantine)
-    )
     if available_now:
-        q_table = q_table.trigger(availableNow=True)
-        q_rejected = q_rejected.trigger(availableNow=True)
-    return q_table.start(), q_rejected.start()
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+_INGESTED_SCHEMA = (
+    "file_path string, value string, reason string, date string, user_id bigint, session_id string, "
+    "page_id bigint, action_time string, search_keyword string, click_category_id bigint, "
+    "click_product_id bigint, order_category_ids string, order_product_ids string, pay_category_ids string, "
+    "pay_product_ids string, city_id bigint, status string, dt string"
+)
 
 
 def current_ingested_visits(spark: SparkSession, table: str) -> DataFrame:
-    return sinks.read_visits_by_date(spark, table)
+    """The committed typed visit records of the ingest stream."""
+    rows = spark.read.schema(_INGESTED_SCHEMA).parquet(table)
+    return rows.where(F.col("status") == F.lit(landing_plans.VALID)).select(*VISIT_COLUMNS)
+
+
+def current_quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The committed invalid lines of the ingest stream: ``file_path, value, reason``."""
+    rows = spark.read.schema(_INGESTED_SCHEMA).parquet(table)
+    return rows.where(F.col("status") == F.lit(landing_plans.QUARANTINE)).select("file_path", "value", "reason")

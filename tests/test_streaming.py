@@ -66,17 +66,14 @@ def test_page_conversion_stream_with_rows_arriving_out_of_order(spark, odd_table
 
 def test_visit_log_ingest_stream_writes_each_line_once(spark, odd_tables, tmp_path):
     lines = read_table(spark, odd_tables, "visit_log_lines")
-    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    table = str(tmp_path / "table")
 
     def start(stream, output, checkpoint):
-        q_table, q_rejected = streams.start_visit_log_ingest(stream, table, quarantine, checkpoint)
-        common.run_to_end(q_rejected)
-        return q_table
+        return streams.start_visit_log_ingest(stream, table, checkpoint)
 
     _run_in_two_sessions(spark, tmp_path, lines, start, "visit_log_lines")
-    got = streams.current_ingested_visits(spark, table)
-    assert rows_of(got) == rows_of(landing.ingest_visit_log(lines))
-    rejected = spark.read.parquet(quarantine)
+    assert rows_of(streams.current_ingested_visits(spark, table)) == rows_of(landing.ingest_visit_log(lines))
+    rejected = streams.current_quarantined_lines(spark, table)
     invalid = landing.ingest_line_metrics(lines).agg(F.sum("invalid_lines")).collect()[0][0]
     assert rejected.count() == invalid
-    assert set(rejected.columns) >= {"file_path", "value", "reason"}
+    assert rejected.where(F.col("reason").isNull() | F.col("file_path").isNull()).count() == 0
