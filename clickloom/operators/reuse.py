@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from clickloom.session import checkpoint_root
@@ -14,6 +15,12 @@ def computed_once(df: DataFrame) -> DataFrame:
     can make two branches over one intermediate differ, so each would scan
     and shuffle its input again. A reliable checkpoint runs the intermediate
     once (when this is called), cuts its lineage, and survives the loss of
-    any executor."""
+    any executor. The rows are persisted while the checkpoint is written, so
+    writing them does not compute them a second time; the persisted copy is
+    released once the checkpoint holds them."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
