@@ -30,6 +30,31 @@ from pyspark.sql import functions as F
 from clickloom.operators.reuse import computed_once
 
 
+# Largest group (rows) that one window task may hold. Groups up to this size
+# are paired in a single window; above it the three-level plan is used.
+DEFAULT_MAX_GROUP_ROWS = 2_000_000
+
+
+def largest_group_rows(df: DataFrame, group: Sequence[str]) -> int:
+    """Rows of the largest group: one aggregate whose partial counts combine
+    before the shuffle, returned to the driver as one number."""
+    row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
+def fits_one_window(df: DataFrame, group: Sequence[str], max_group_rows: int | None) -> bool:
+    """True when every group is small enough for a single window partition."""
+    return max_group_rows is not None and largest_group_rows(df, group) <= max_group_rows
+
+
+def next_in_group(df: DataFrame, group: Sequence[str], time_col: str, value_col: str) -> DataFrame:
+    """Every row with the value of the next row of its group (null for the last):
+    ``group..., from_value, to_value``. One window partition per group, so use
+    it where :func:`fits_one_window` holds."""
+    w = Window.partitionBy(*group).orderBy(time_col, value_col)
+    return df.select(*group, F.col(value_col).alias("from_value"), F.lead(value_col).over(w).alias("to_value"))
+
+
 def value_entries(df: DataFrame, group: Sequence[str], time_col: str, value_col: str) -> DataFrame:
     """Rows counted per ``(group, time, value)`` into ``m``: the compact form of
     a group's ordered sequence that the pair computation works from."""
@@ -43,6 +68,7 @@ def consecutive_pairs(
     value_col: str,
     bucket: Column | None = None,
     entries: DataFrame | None = None,
+    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Consecutive pairs inside each group, as ``group..., from_value, to_value, pairs``.
 
@@ -54,7 +80,9 @@ def consecutive_pairs(
     ``entries`` may pass an already computed :func:`value_entries` of ``df``
     so callers can share it.
 
-    The three levels form one chain of windows. A level's output feeds two
+    When no group exceeds ``max_group_rows`` (checked with one aggregate),
+    one window pairs every row with the next; ``None`` always uses the
+    three-level plan. The three levels form one chain of windows. A level's output feeds two
     consumers (its own pairs and the next level), so it is checkpointed to
     the session's shared checkpoint folder: the input is scanned and
     shuffled once, lineage is cut, and a lost executor never forces the
@@ -65,6 +93,9 @@ def consecutive_pairs(
         bucket = F.substring(F.col(time_col), 1, 13)
     t, v = time_col, value_col
     if entries is None:
+        if fits_one_window(df, group, max_group_rows):
+            nexts = next_in_group(df, group, t, v).where(F.col("to_value").isNotNull())
+            return nexts.withColumn("pairs", F.lit(1).cast("long"))
         entries = value_entries(df, group, t, v)
 
     def pairs_of(frame: DataFrame, src: str, dst: str, count: Column) -> DataFrame:
@@ -111,12 +142,13 @@ def consecutive_pairs(
 
 
 def pair_totals(df: DataFrame, group: Sequence[str], time_col: str, value_col: str, keep: Sequence[str] = (),
-                bucket: Column | None = None, entries: DataFrame | None = None) -> DataFrame:
+                bucket: Column | None = None, entries: DataFrame | None = None,
+                max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Consecutive pairs counted over all groups, keyed by ``keep`` columns of the group.
 
     ``keep`` names group columns that stay in the result (for example a day
     when sessions are split per day); the others are summed away."""
-    pairs = consecutive_pairs(df, group, time_col, value_col, bucket, entries)
+    pairs = consecutive_pairs(df, group, time_col, value_col, bucket, entries, max_group_rows)
     return pairs.groupBy(*keep, "from_value", "to_value").agg(F.sum("pairs").alias("pairs"))
 
 

@@ -142,7 +142,8 @@ def _brute_pairs(rows):
     return out
 
 
-def test_consecutive_pairs_match_a_brute_force_walk(spark):
+@pytest.mark.parametrize("max_group_rows", [None, 10**9])
+def test_consecutive_pairs_match_a_brute_force_walk(spark, max_group_rows):
     rnd = random.Random(7)
     rows = []
     for g in range(6):
@@ -155,14 +156,16 @@ def test_consecutive_pairs_match_a_brute_force_walk(spark):
     df = _df(spark, rows, "g string, t string, v long")
     got = {
         (r["from_value"], r["to_value"]): r["pairs"]
-        for r in sequences.pair_totals(df, ["g"], "t", "v").collect()
+        for r in sequences.pair_totals(df, ["g"], "t", "v", max_group_rows=max_group_rows).collect()
     }
     assert got == _brute_pairs(rows)
 
 
-def test_consecutive_pairs_on_one_row_groups_and_ties(spark):
+@pytest.mark.parametrize("max_group_rows", [None, 10**9])
+def test_consecutive_pairs_on_one_row_groups_and_ties(spark, max_group_rows):
     df = _df(spark, [("a", "t1", 3), ("b", "t1", 2), ("b", "t1", 1), ("b", "t1", 2)], "g string, t string, v long")
-    got = {(r["from_value"], r["to_value"]): r["pairs"] for r in sequences.pair_totals(df, ["g"], "t", "v").collect()}
+    pairs = sequences.pair_totals(df, ["g"], "t", "v", max_group_rows=max_group_rows)
+    got = {(r["from_value"], r["to_value"]): r["pairs"] for r in pairs.collect()}
     assert got == {(1, 2): 1, (2, 2): 1}
 
 
