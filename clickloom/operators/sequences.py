@@ -158,6 +158,7 @@ def ordered_positions(
     time_col: str,
     value_col: str,
     bucket: Column | None = None,
+    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Position of every distinct ``(group, time, value)`` in its group's order.
 
@@ -165,9 +166,11 @@ def ordered_positions(
     rows occupy positions ``position .. position + copies - 1`` (from 1) of
     the group ordered by time, then value. This is the group's whole
     sequence in run-length form, one bounded row per distinct entry, so it
-    never builds a group-sized value. Positions are prefix sums at three
-    levels (within a time, within a bucket of times, across buckets), each
-    window partition bounded as in :func:`consecutive_pairs`.
+    never builds a group-sized value. When the largest group fits one task
+    (``max_group_rows``), the positions are one running sum per group;
+    otherwise they are prefix sums at three levels (within a time, within a
+    bucket of times, across buckets), each window partition bounded as in
+    :func:`consecutive_pairs`.
     """
     group = list(group)
     if bucket is None:
@@ -177,6 +180,12 @@ def ordered_positions(
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
 
     entries = value_entries(df, group, t, v)
+    if fits_one_window(df, group, max_group_rows):
+        running = Window.partitionBy(*group).orderBy(t, v).rowsBetween(*before)
+        return entries.select(
+            *group, t, v, F.col("m").alias("copies"),
+            (F.coalesce(F.sum("m").over(running), F.lit(0)) + F.lit(1)).alias("position"),
+        )
     in_time = Window.partitionBy(*group, t).orderBy(v)
     level1 = computed_once(
         entries.select(

@@ -175,7 +175,8 @@ def test_window_free_first_rows(spark):
     assert [r[0] for r in relational.first_rows(df, [F.desc("v")], 1).collect()] == [4]
 
 
-def test_ordered_positions_match_a_brute_force_walk(spark):
+@pytest.mark.parametrize("max_group_rows", [None, 10**9])
+def test_ordered_positions_match_a_brute_force_walk(spark, max_group_rows):
     rnd = random.Random(11)
     rows = []
     for g in range(5):
@@ -184,7 +185,7 @@ def test_ordered_positions_match_a_brute_force_walk(spark):
             rows.append((f"s{g}", f"2024-01-01 {rnd.randint(0, 3):02d}:00:{rnd.randint(0, 4):02d}", rnd.randint(1, 4)))
     rows += rows[:25]
     df = _df(spark, rows, "g string, t string, v long")
-    got = {(r["g"], r["t"], r["v"]): (r["position"], r["copies"]) for r in sequences.ordered_positions(df, ["g"], "t", "v").collect()}
+    got = {(r["g"], r["t"], r["v"]): (r["position"], r["copies"]) for r in sequences.ordered_positions(df, ["g"], "t", "v", max_group_rows=max_group_rows).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         seq = sorted((t, v) for gg, t, v in rows if gg == g)
