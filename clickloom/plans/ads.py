@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.ranking import top_n_per_group
+from clickloom.operators.relational import observed
 from clickloom.plans.sql_parts import AD_CLICKS_CTE
-from clickloom.sources.logs import parse_ad_lines
+from clickloom.sources.logs import AD_MIN_FIELDS, ad_fields, parse_ad_lines
 
 TOP_ADS = 3
 
@@ -123,9 +124,6 @@ def ingest_ad_files(log: DataFrame, root: str) -> dict:
     holds ``file_path, province, ad`` (plus the click time text and city) and
     ``root/status=quarantine/`` the lines with fewer than five fields, with a
     reason. Returns the totals ``lines``, ``clicks`` and ``short_lines``."""
-    from clickloom.operators.relational import observed
-    from clickloom.sources.logs import AD_MIN_FIELDS, ad_fields
-
     fields = ad_fields("value")
     ok = F.coalesce(F.size(fields) >= AD_MIN_FIELDS, F.lit(False))
     out = log.select(

@@ -1,7 +1,6 @@
 """A hand-written visit log exercising the action rule, ties, detours and repeats."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickloom.plans import categories, landing, sessions
 

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickloom.operators import folds, layout, ranking, relational, sequences, setops

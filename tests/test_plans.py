@@ -1,7 +1,6 @@
 """The physical plans the headline jobs are written for."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickloom import jobs
 from clickloom.plans import categories

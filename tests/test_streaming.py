@@ -1,9 +1,7 @@
 """Streams fed file by file, stopped and restarted, must end at the batch result."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from clickloom.functions.visits import VISIT_COLUMNS
 from clickloom.plans import ads, categories, landing, sessions, text
 from clickloom.sources.tables import read_table
 from clickloom.streaming import common, jobs as streams
