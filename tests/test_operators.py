@@ -192,3 +192,19 @@ def test_ordered_positions_match_a_brute_force_walk(spark, max_group_rows):
             first, copies = want.get((g, t, v), (pos, 0))
             want[(g, t, v)] = (first, copies + 1)
     assert got == want
+
+
+def _broadcast_hinted(df):
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_bounded_broadcast_hints_only_small_sides(spark):
+    small = spark.range(5)
+    assert _broadcast_hinted(relational.bounded_broadcast(small, max_rows=5))
+    assert not _broadcast_hinted(relational.bounded_broadcast(small, max_rows=4))
+
+
+def test_semi_join_keeps_rows_with_known_keys(spark):
+    df = _df(spark, [(1, "a"), (2, "b"), (2, "c"), (3, "d")], "k int, v string")
+    keys = _df(spark, [(2,), (2,), (3,)], "k int")
+    assert sorted(tuple(r) for r in relational.semi_join(df, keys, "k").collect()) == [(2, "b"), (2, "c"), (3, "d")]
