@@ -8,13 +8,13 @@ milliseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.ranking import top_n_per_group
 from clickloom.operators.relational import observed
 from clickloom.plans.sql_parts import AD_CLICKS_CTE
-from clickloom.sources.logs import AD_MIN_FIELDS, ad_fields, parse_ad_lines
+from clickloom.sources.logs import AD_MIN_FIELDS, ad_fields, parse_ad_lines, read_text_lines
 
 TOP_ADS = 3
 
@@ -142,3 +142,8 @@ def ingest_ad_files(log: DataFrame, root: str) -> dict:
     )
     out.write.mode("errorifexists").partitionBy("status").parquet(root)
     return dict(metrics.get)
+
+
+def top_ads_per_province_of_files(spark: SparkSession, paths: str | list[str], n: int = TOP_ADS) -> DataFrame:
+    """Each province's top ``n`` ads from landed ad-click log files, one row per line."""
+    return top_ads_per_province(read_text_lines(spark, paths), n)

@@ -18,7 +18,7 @@ from clickloom.operators.relational import observed
 from clickloom.operators.setops import intersect_distinct, subtract_rows, union_all
 from clickloom.plans.sql_parts import PARSED_LANDED_CTE, VISIT_COLUMNS_SQL
 from clickloom.sources import versioned
-from clickloom.sources.logs import parse_visit_lines, split_visit_lines
+from clickloom.sources.logs import parse_visit_lines, read_text_lines, split_visit_lines
 from clickloom.sources.sinks import DATE_PARTITION
 
 VALID, QUARANTINE = "valid", "quarantine"
@@ -220,3 +220,9 @@ def merge_into_table(spark: SparkSession, root: str, lines: DataFrame) -> int:
     Returns the new version number."""
     current = versioned.read_current(spark, root, VISIT_SCHEMA)
     return versioned.write_next_version(merge_landed_visits(current, lines), root)
+
+
+def ingest_visit_log_files(spark: SparkSession, paths: str | list[str], root: str) -> dict:
+    """Read landed visit-log files one row per line and ingest them into ``root``
+    (see :func:`ingest_visit_files`); returns the run totals."""
+    return ingest_visit_files(read_text_lines(spark, paths), root)

@@ -8,12 +8,13 @@ form all matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import first_code_point, tokens
 from clickloom.operators.ranking import top_n_per_group
 from clickloom.plans.sql_parts import TOKENS_CTE
+from clickloom.sources.logs import read_text_lines
 
 DEFAULT_PREFIX = "H"
 DEFAULT_QUERY = "ren"
@@ -93,3 +94,8 @@ def search_text_lines(lines: DataFrame, query: str = DEFAULT_QUERY) -> DataFrame
 
 
 SEARCH_TEXT_LINES_SQL = "SELECT file_path, value FROM text_lines WHERE contains(value, 'ren')"
+
+
+def word_count_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Word counts of plain-text files, one row per line (``spark.read.text``)."""
+    return word_count(read_text_lines(spark, paths))

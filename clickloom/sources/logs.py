@@ -22,8 +22,11 @@ AD_MIN_FIELDS = 5
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per line of the text files at ``paths``: ``file_path, value``."""
-    lines = spark.read.text(paths)
+    """One row per line of the text files at ``paths``: ``file_path, value``.
+
+    Folders are read recursively, whatever their layout (``dt=...`` or plain
+    subfolders); folder names are not turned into columns."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths)
     return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
 
 
