@@ -38,296 +38,366 @@ def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Category jobs ---------------------------------------------------------------
 
 def visit_action_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit row tagged with its single action."""
     return categories.visit_action_types(_visits(spark, tables_dir))
 
 
 def category_action_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per category touched by each visit row, tagged with the row's action."""
     return categories.category_action_rows(_visits(spark, tables_dir))
 
 
 def category_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click, order and payment touches per category (one row per touched category)."""
     return categories.category_counters(_visits(spark, tables_dir))
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten categories ranked by clicks, then orders, then payments (ties by id)."""
     return categories.top_categories(_visits(spark, tables_dir))
 
 
 def top_categories_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten categories with the most clicks, ranked by clicks alone (ties by id)."""
     return categories.top_categories_by_clicks(_visits(spark, tables_dir))
 
 
 def top_cities_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each of the ten top categories, the ten cities with the most clicks on it."""
     return categories.top_cities_per_category(_visits(spark, tables_dir))
 
 
 def top_category_click_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rows (all 13 columns) whose category is one of the ten top categories."""
     return categories.top_category_click_rows(_visits(spark, tables_dir))
 
 
 def category_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: orders per click and payments per order (null when the divisor is 0)."""
     return categories.category_conversion_rates(_visits(spark, tables_dir))
 
 
 def daily_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click, order and payment touches per logged day (the date column) and category."""
     return categories.daily_category_counts(_visits(spark, tables_dir))
 
 
 def city_category_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rows per (click category, city)."""
     return categories.city_category_clicks(_visits(spark, tables_dir))
 
 
 def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every clicked category, the three most clicked products (ties by product id)."""
     return categories.top_products_per_category(_visits(spark, tables_dir))
 
 
 def mean_order_size_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: order rows, ordered category entries and entries per order row."""
     return categories.mean_order_size_by_city(_visits(spark, tables_dir))
 
 
 def total_ordered_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered category entries summed over all order rows, and the number of order rows."""
     return categories.total_ordered_entries(_visits(spark, tables_dir))
 
 
 def explode_paid_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per paid product entry of every row carrying a pay list, whatever its action."""
     return categories.explode_paid_products(_visits(spark, tables_dir))
 
 
 def category_funnel_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (category, city): click, order and payment touches and how clicks."""
     return categories.category_funnel_by_city(_visits(spark, tables_dir))
 
 
 def session_click_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (session, category): its click rows and its order entries."""
     return categories.session_click_order_counts(_visits(spark, tables_dir))
 
 
 def click_order_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (session, category): click rows, order entries and their matches."""
     return categories.click_order_match_counts(_visits(spark, tables_dir))
 
 
 # Session and page-flow jobs ----------------------------------------------------
 
 def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every page-to-page jump inside sessions."""
     return sessions.page_transition_counts(_visits(spark, tables_dir))
 
 
 def session_page_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every session's time-ordered page path in run-length form."""
     return sessions.session_page_sequence(_visits(spark, tables_dir))
 
 
 def page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jump rates along a page funnel."""
     return sessions.page_conversion(_visits(spark, tables_dir))
 
 
 def page_conversion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel jump rates per day (first 10 characters of the action time)."""
     return sessions.page_conversion_by_day(_visits(spark, tables_dir))
 
 
 def session_entry_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last page of every session (ties on time broken by page id)."""
     return sessions.session_entry_exit_pages(_visits(spark, tables_dir))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: rows, distinct pages, distinct users, first and last action time."""
     return sessions.session_summary(_visits(spark, tables_dir))
 
 
 def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions have each number of rows."""
     return sessions.session_length_histogram(_visits(spark, tables_dir))
 
 
 def top_sessions_by_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten sessions with the most rows (ties by session id)."""
     return sessions.top_sessions_by_actions(_visits(spark, tables_dir))
 
 
 def top_users_by_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten users with the most rows, with their distinct sessions (ties by user id)."""
     return sessions.top_users_by_actions(_visits(spark, tables_dir))
 
 
 # Whole-table reports -------------------------------------------------------------
 
 def count_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct rows (all 13 columns, null equal to null), in one aggregate."""
     return overview.count_visits(_visits(spark, tables_dir))
 
 
 def dedupe_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct visit row once."""
     return overview.dedupe_visits(_visits(spark, tables_dir))
 
 
 def search_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows carrying a search keyword (neither SQL null nor the text ``null``)."""
     return overview.search_rows(_visits(spark, tables_dir))
 
 
 def page_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per page."""
     return overview.page_action_counts(_visits(spark, tables_dir))
 
 
 def quietest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five pages with the fewest rows (ties by page id), numbered in ``pos``."""
     return overview.quietest_pages(_visits(spark, tables_dir))
 
 
 def actions_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and click rows per hour of day (characters 12-13 of the action time)."""
     return overview.actions_by_hour(_visits(spark, tables_dir))
 
 
 def earliest_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first row under (action time, session, page, user, city), as one row."""
     return overview.earliest_action(_visits(spark, tables_dir))
 
 
 def city_click_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rows per city."""
     return overview.city_click_totals(_visits(spark, tables_dir))
 
 
 def sorted_city_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities ordered by click rows (descending, ties by city id), numbered in ``pos``."""
     return overview.sorted_city_clicks(_visits(spark, tables_dir))
 
 
 def distinct_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct users per city (the (city, user) pairs are deduplicated first."""
     return overview.distinct_users_per_city(_visits(spark, tables_dir))
 
 
 def approx_distinct_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per city estimated with a HyperLogLog++ sketch (one small."""
     return overview.approx_distinct_users_per_city(_visits(spark, tables_dir))
 
 
 def top_keywords_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most searched keywords of each day (ties by keyword)."""
     return overview.top_keywords_per_day(_visits(spark, tables_dir))
 
 
 # Text jobs ----------------------------------------------------------------------
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every distinct token, the empty token included."""
     return text.word_count(_lines(spark, tables_dir))
 
 
 def prefix_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of the tokens that start with ``H`` (case-sensitive)."""
     return text.prefix_word_count(_lines(spark, tables_dir))
 
 
 def words_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first character of the non-empty tokens: occurrences and distinct words."""
     return text.words_by_initial(_lines(spark, tables_dir))
 
 
 def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent non-empty tokens of each file (ties by word)."""
     return text.top_words_per_file(_lines(spark, tables_dir))
 
 
 def search_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines containing ``ren`` as a substring, compared exactly."""
     return text.search_text_lines(_lines(spark, tables_dir))
 
 
 # Ad-click jobs ------------------------------------------------------------------
 
 def ingest_ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province and ad of every line with at least five fields, with its file."""
     return ads.ingest_ad_log(_ad_log(spark, tables_dir))
 
 
 def top_ads_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most clicked ads of each province (ties by ad text)."""
     return ads.top_ads_per_province(_ad_log(spark, tables_dir))
 
 
 def top_ads_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most clicked ads of each city (field 2; ties by ad text)."""
     return ads.top_ads_per_city(_ad_log(spark, tables_dir))
 
 
 def ad_click_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per (province, ad) and the ad's share of its province's clicks."""
     return ads.ad_click_share(_ad_log(spark, tables_dir))
 
 
 def ad_clicks_by_province_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per province and UTC hour of the click time (not of landing)."""
     return ads.ad_clicks_by_province_hour(_ad_log(spark, tables_dir))
 
 
 # Landed visit-log jobs -------------------------------------------------------------
 
 def ingest_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed visit records of every valid landed line, repeats kept."""
     return landing.ingest_visit_log(_landed(spark, tables_dir))
 
 
 def ingest_line_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines read, valid and invalid."""
     return landing.ingest_line_metrics(_landed(spark, tables_dir))
 
 
 def late_visit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid landed lines whose own date is before the day their file landed."""
     return landing.late_visit_lines(_landed(spark, tables_dir))
 
 
 def all_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visit table stacked with the parsed landed rows, every copy kept."""
     return landing.all_visit_rows(_visits(spark, tables_dir), _landed(spark, tables_dir))
 
 
 def redelivered_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct landed row that the visit table already holds, once."""
     return landing.redelivered_visit_rows(_visits(spark, tables_dir), _landed(spark, tables_dir))
 
 
 def new_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed landed rows equal to no visit row, each copy kept."""
     return landing.new_visit_rows(_visits(spark, tables_dir), _landed(spark, tables_dir))
 
 
 def merge_landed_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visit table after merging the landed rows it does not hold yet."""
     return landing.merge_landed_visits(_visits(spark, tables_dir), _landed(spark, tables_dir))
 
 
 # Bucket jobs ----------------------------------------------------------------------
 
 def visits_with_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit row with its user bucket."""
     return buckets.visits_with_bucket(_visits(spark, tables_dir))
 
 
 def bucket_max_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest page id per user bucket holding rows."""
     return buckets.bucket_max_page(_visits(spark, tables_dir))
 
 
 def bucketed_click_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks counted with 10 added once per user bucket (empty ones too) and once more."""
     return buckets.bucketed_click_total(_visits(spark, tables_dir))
 
 
 def category_bucket_peak_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clicked category: the highest page in each user bucket holding it."""
     return buckets.category_bucket_peak_sum(_visits(spark, tables_dir))
 
 
 def category_bucket_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clicked category: its clicks plus 3 for every user bucket holding it."""
     return buckets.category_bucket_fold(_visits(spark, tables_dir))
 
 
 def sample_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visit row kept independently with probability one half."""
     return buckets.sample_visits(_visits(spark, tables_dir))
 
 
 def bucket_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each of eight city buckets, its distinct city ids in ascending order."""
     return buckets.bucket_arrays(spark, _visits(spark, tables_dir))
 
 
 # File-writing jobs: each writes to a fresh folder under the shared checkpoint folder
 
 def export_word_count_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the word counts as ``(word,n)`` text lines; returns the lines read back."""
     return files.export_word_count_text(spark, _lines(spark, tables_dir), fresh_work_path(spark, "export_word_count_text"))
 
 
 def export_top_ads_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each province's top three ads as one printed line; returns the lines read back."""
     return files.export_top_ads_text(spark, _ad_log(spark, tables_dir), fresh_work_path(spark, "export_top_ads_text"))
 
 
 def save_category_counts_sequence_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save clicks per category (every touched category, 0 for order/pay-only."""
     return files.save_category_counts_sequence_file(spark, _visits(spark, tables_dir), fresh_work_path(spark, "save_category_counts_sequence_file"))
 
 
 def save_visits_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save visit records as Parquet partitioned by day; returns the rows read back."""
     return files.save_visits_by_date(spark, _visits(spark, tables_dir), fresh_work_path(spark, "save_visits_by_date"))
 
 
 def compact_visit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite visit records into at most eight files by merging partitions."""
     return files.compact_visit_files(spark, _visits(spark, tables_dir), fresh_work_path(spark, "compact_visit_files"))
 
 
 def rebalance_visit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite visit records into exactly 64 files of near-equal row counts."""
     return files.rebalance_visit_files(spark, _visits(spark, tables_dir), fresh_work_path(spark, "rebalance_visit_files"))
 
 
 def partition_visits_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite visit records into at most 64 files with every session whole in one file."""
     return files.partition_visits_by_session(spark, _visits(spark, tables_dir), fresh_work_path(spark, "partition_visits_by_session"))
 
 
 def route_users_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write visit rows of even and odd users to separate folders (``part=0`` and ``part=1``)."""
     return files.route_users_by_parity(spark, _visits(spark, tables_dir), fresh_work_path(spark, "route_users_by_parity"))
 
 
@@ -346,6 +416,7 @@ def load_new_visit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the landed visit lines, merge them into the visit records, and."""
     return reports.run_all_reports(
         spark,
         _visits(spark, tables_dir),
@@ -366,6 +437,7 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts kept by a stream over the text lines."""
     output, checkpoint = _stream_paths(spark, "word_count_stream")
     lines = stream_common.stream_table(spark, tables_dir, "text_lines", max_files_per_trigger=1)
     stream_common.run_to_end(streams.start_word_count(lines, output, checkpoint))
@@ -373,6 +445,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category counters kept by a stream over the visit rows."""
     output, checkpoint = _stream_paths(spark, "category_counters_stream")
     visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=1)
     stream_common.run_to_end(streams.start_category_counters(visits, output, checkpoint))
@@ -380,6 +453,7 @@ def category_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_ads_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each province's top three ads over click counts kept by a stream."""
     output, checkpoint = _stream_paths(spark, "top_ads_per_province_stream")
     log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=1)
     stream_common.run_to_end(streams.start_ad_counts(log, output, checkpoint))
@@ -387,6 +461,7 @@ def top_ads_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def ad_clicks_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per province and minute kept by a stream, late lines included."""
     output, checkpoint = _stream_paths(spark, "ad_clicks_per_minute_stream")
     log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=1)
     stream_common.run_to_end(streams.start_ad_clicks_per_minute(log, output, checkpoint))
@@ -394,6 +469,7 @@ def ad_clicks_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def page_conversion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel jump rates over session entries kept by a stream."""
     output, checkpoint = _stream_paths(spark, "page_conversion_stream")
     visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=1)
     stream_common.run_to_end(streams.start_session_entries(visits, output, checkpoint))
@@ -401,6 +477,7 @@ def page_conversion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_visit_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed visit records written by a stream over landed visit-log lines."""
     root = fresh_work_path(spark, "ingest_visit_log_stream")
     lines = stream_common.stream_table(spark, tables_dir, "visit_log_lines", max_files_per_trigger=1)
     stream_common.run_to_end(streams.start_visit_log_ingest(lines, f"{root}/table", f"{root}/checkpoint"))
