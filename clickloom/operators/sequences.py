@@ -55,6 +55,24 @@ def next_in_group(df: DataFrame, group: Sequence[str], time_col: str, value_col:
     return df.select(*group, F.col(value_col).alias("from_value"), F.lead(value_col).over(w).alias("to_value"))
 
 
+def _largest_entries_group(entries: DataFrame, group: Sequence[str]) -> int:
+    row = entries.groupBy(*group).agg(F.sum("m").alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
+def _entries_in_one_window(entries: DataFrame, group: Sequence[str], t: str, v: str) -> DataFrame:
+    """Pairs of counted entries in one window per group: ``m`` equal rows give
+    ``m - 1`` pairs ``v -> v`` and the last of them pairs with the next entry."""
+    w = Window.partitionBy(*group).orderBy(t, v)
+    with_next = entries.select(*group, v, "m", F.lead(v).over(w).alias("_next"))
+    pair = lambda a, b, n: F.struct(a.alias("from_value"), b.alias("to_value"), n.cast("long").alias("pairs"))
+    emitted = F.filter(
+        F.array(pair(F.col(v), F.col(v), F.col("m") - 1), pair(F.col(v), F.col("_next"), F.lit(1))),
+        lambda x: x["to_value"].isNotNull() & (x["pairs"] > 0),
+    )
+    return with_next.select(*group, F.explode(emitted).alias("_p")).select(*group, "_p.*")
+
+
 def value_entries(df: DataFrame, group: Sequence[str], time_col: str, value_col: str) -> DataFrame:
     """Rows counted per ``(group, time, value)`` into ``m``: the compact form of
     a group's ordered sequence that the pair computation works from."""
@@ -97,6 +115,8 @@ def consecutive_pairs(
             nexts = next_in_group(df, group, t, v).where(F.col("to_value").isNotNull())
             return nexts.withColumn("pairs", F.lit(1).cast("long"))
         entries = value_entries(df, group, t, v)
+    elif max_group_rows is not None and _largest_entries_group(entries, group) <= max_group_rows:
+        return _entries_in_one_window(entries, group, t, v)
 
     def pairs_of(frame: DataFrame, src: str, dst: str, count: Column) -> DataFrame:
         return frame.select(*group, F.col(src).alias("from_value"), F.col(dst).alias("to_value"), count.alias("pairs"))

@@ -208,3 +208,13 @@ def test_semi_join_keeps_rows_with_known_keys(spark):
     df = _df(spark, [(1, "a"), (2, "b"), (2, "c"), (3, "d")], "k int, v string")
     keys = _df(spark, [(2,), (2,), (3,)], "k int")
     assert sorted(tuple(r) for r in relational.semi_join(df, keys, "k").collect()) == [(2, "b"), (2, "c"), (3, "d")]
+
+
+@pytest.mark.parametrize("max_group_rows", [None, 10**9])
+def test_pairs_from_counted_entries(spark, max_group_rows):
+    rows = [("a", "t1", 1), ("a", "t1", 1), ("a", "t2", 2), ("a", "t2", 3), ("a", "t2", 3), ("a", "t2", 3), ("b", "t9", 5)]
+    df = _df(spark, rows, "g string, t string, v long")
+    entries = sequences.value_entries(df, ["g"], "t", "v")
+    pairs = sequences.pair_totals(df, ["g"], "t", "v", entries=entries, max_group_rows=max_group_rows)
+    got = {(r["from_value"], r["to_value"]): r["pairs"] for r in pairs.collect()}
+    assert got == _brute_pairs(rows) == {(1, 1): 1, (1, 2): 1, (2, 3): 1, (3, 3): 2}
