@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.sources import filesystem
 from clickloom.sources.tables import TABLE_SCHEMAS
 
 BATCH_COLUMN = "batch_id"
@@ -42,17 +43,57 @@ def keyed_updates_writer(path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest written row of every key across all batches under ``path``.
+def _snapshot_root(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id covered by the newest committed snapshot of ``path``, if any."""
+    markers = filesystem.glob(spark, f"{_snapshot_root(path)}/upto=*/_SUCCESS")
+    ids = [int(m.rsplit("/", 2)[-2][len("upto="):]) for m in markers]
+    return max(ids) if ids else None
+
 
-    A ``max_by`` aggregate on the batch id: it combines partially before the
-    shuffle, so a key updated in every batch costs one row per task."""
+def _latest_with_batch(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Latest row of every key with the batch id it came from, optionally only
+    from batches up to ``upto``."""
     updates = spark.read.parquet(path)
-    values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
+    if upto is not None:
+        updates = updates.where(F.col(BATCH_COLUMN) <= upto)
+    snap = _latest_snapshot(spark, path)
+    if snap is not None and (upto is None or snap <= upto):
+        snapshot = spark.read.parquet(f"{_snapshot_root(path)}/upto={snap}")
+        updates = snapshot.unionByName(updates.where(F.col(BATCH_COLUMN) > snap))
+    values = [c for c in updates.columns if c not in keys]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
     return updates.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest written row of every key across all batches under ``path``.
+
+    Starts from the newest committed snapshot (see :func:`compact_updates`)
+    and only reads the batches after it. A ``max_by`` aggregate on the batch
+    id combines partially before the shuffle, so a key updated in every
+    batch costs one row per task."""
+    return _latest_with_batch(spark, path, keys).drop(BATCH_COLUMN)
+
+
+def compact_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
+    """Write the latest row of every key, as of the last batch written, as a
+    snapshot beside ``path``; later reads skip the batches it covers.
+
+    The snapshot becomes visible when its write commits, so a stopped
+    compaction changes nothing. Returns the batch id it covers (``None``
+    when there are no batches). Batch folders are left in place."""
+    upto = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, path):
+        return upto
+    snapshot = _latest_with_batch(spark, path, keys, upto)
+    snapshot.write.mode("errorifexists").parquet(f"{_snapshot_root(path)}/upto={upto}")
+    return int(upto)
+
+
 def run_keyed_aggregate(aggregated: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a stateful aggregate writing its changed rows per batch to ``output``.
 

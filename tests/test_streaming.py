@@ -75,3 +75,20 @@ def test_visit_log_ingest_stream_writes_each_line_once(spark, odd_tables, tmp_pa
     invalid = landing.ingest_line_metrics(lines).agg(F.sum("invalid_lines")).collect()[0][0]
     assert rejected.count() == invalid
     assert rejected.where(F.col("reason").isNull() | F.col("file_path").isNull()).count() == 0
+
+
+def test_compacted_updates_read_the_same(spark, odd_tables, tmp_path):
+    lines = read_table(spark, odd_tables, "text_lines")
+    landing_dir = tmp_path / "landing"
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for part in range(PARTS):
+        _land(lines, str(landing_dir), part)
+        if part == 2:
+            stream = common.stream_folder(spark, str(landing_dir), "text_lines", max_files_per_trigger=1)
+            common.run_to_end(streams.start_word_count(stream, output, checkpoint))
+            assert common.compact_updates(spark, output, ["word"]) is not None
+    stream = common.stream_folder(spark, str(landing_dir), "text_lines", max_files_per_trigger=1)
+    common.run_to_end(streams.start_word_count(stream, output, checkpoint))
+    assert rows_of(streams.current_word_count(spark, output)) == rows_of(text.word_count(lines))
+    common.compact_updates(spark, output, ["word"])
+    assert rows_of(streams.current_word_count(spark, output)) == rows_of(text.word_count(lines))
