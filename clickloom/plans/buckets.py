@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.visits import VISIT_COLUMNS, is_click, non_negative_mod
 from clickloom.operators.folds import fold_all, fold_by_key, max_then_sum_by_key
 from clickloom.operators.layout import partition_arrays, partition_max
+from clickloom.operators.sampling import bernoulli_sample
 from clickloom.plans.sql_parts import VISIT_COLUMNS_SQL
 
 BUCKETS = 8
@@ -123,4 +124,4 @@ SELECT {VISIT_COLUMNS_SQL}, CASE WHEN user_id % 2 <> 0 THEN 1 ELSE 0 END AS part
 def sample_visits(visits: DataFrame, fraction: float = 0.5, seed: int | None = None) -> DataFrame:
     """Each visit row kept independently with probability ``fraction`` (Bernoulli
     sampling inside each task; no shuffle)."""
-    return visits.select(*VISIT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return bernoulli_sample(visits.select(*VISIT_COLUMNS), fraction, seed)

@@ -59,3 +59,16 @@ def test_match_counts_equal_brute_force_pairs(spark, small_tables):
     ).fetchone()[0]
     got = jobs.click_order_match_counts(spark, small_tables).agg(F.sum("matches")).collect()[0][0] or 0
     assert got == pairs
+
+
+def test_keyed_sample_ignores_partitioning(spark, small_tables):
+    from clickloom.operators.sampling import keyed_sample
+
+    visits = read_table(spark, small_tables, "visit_actions")
+    a = keyed_sample(visits.repartition(1), 0.5, seed=7)
+    b = keyed_sample(visits.repartition(7), 0.5, seed=7)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(a) == rows(b)
+    n, kept = visits.count(), a.count()
+    assert abs(kept - n / 2) <= 5 * math.sqrt(n / 4)
+    assert rows(keyed_sample(visits, 0.5, seed=8)) != rows(a)
