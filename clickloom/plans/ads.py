@@ -147,3 +147,21 @@ def ingest_ad_files(log: DataFrame, root: str) -> dict:
 def top_ads_per_province_of_files(spark: SparkSession, paths: str | list[str], n: int = TOP_ADS) -> DataFrame:
     """Each province's top ``n`` ads from landed ad-click log files, one row per line."""
     return top_ads_per_province(read_text_lines(spark, paths), n)
+
+
+def top_ads_per_province_counted(log: DataFrame, n: int = TOP_ADS):
+    """:func:`top_ads_per_province` plus the count of skipped lines.
+
+    Returns ``(result, totals)``: after an action on ``result``, ``totals()``
+    gives ``lines``, ``clicks`` and ``short_lines`` (lines with fewer than
+    five fields), observed while the lines are read and parsed; nothing is
+    scanned twice."""
+    read, lines_seen = observed(log, "ad_lines_read", lines=F.count(F.lit(1)))
+    clicks, clicks_seen = observed(ad_clicks(read), "ad_clicks_parsed", clicks=F.count(F.lit(1)))
+    result = top_n_per_group(ad_counts(clicks), ["province"], [F.desc("click_count"), F.asc("ad")], n)
+
+    def totals() -> dict:
+        lines, parsed = lines_seen.get["lines"], clicks_seen.get["clicks"]
+        return {"lines": lines, "clicks": parsed, "short_lines": lines - parsed}
+
+    return result, totals

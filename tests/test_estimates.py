@@ -72,3 +72,13 @@ def test_keyed_sample_ignores_partitioning(spark, small_tables):
     n, kept = visits.count(), a.count()
     assert abs(kept - n / 2) <= 5 * math.sqrt(n / 4)
     assert rows(keyed_sample(visits, 0.5, seed=8)) != rows(a)
+
+
+def test_top_ads_count_the_skipped_lines(spark, odd_tables):
+    from clickloom.plans import ads
+
+    log = read_table(spark, odd_tables, "ad_click_log")
+    result, totals = ads.top_ads_per_province_counted(log)
+    assert sorted(result.collect()) == sorted(ads.top_ads_per_province(log).collect())
+    clicks = ads.ingest_ad_log(log).count()
+    assert totals() == {"lines": log.count(), "clicks": clicks, "short_lines": log.count() - clicks}
