@@ -92,3 +92,16 @@ def test_compacted_updates_read_the_same(spark, odd_tables, tmp_path):
     assert rows_of(streams.current_word_count(spark, output)) == rows_of(text.word_count(lines))
     common.compact_updates(spark, output, ["word"])
     assert rows_of(streams.current_word_count(spark, output)) == rows_of(text.word_count(lines))
+
+
+def test_a_replayed_batch_is_read_once(spark, tmp_path):
+    out = str(tmp_path / "updates")
+    write = common.keyed_updates_writer(out)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, n long")
+    write(first, 0)
+    write(first, 0)
+    write(spark.createDataFrame([("a", 5)], "word string, n long"), 1)
+    got = sorted(tuple(r) for r in common.latest_rows(spark, out, ["word"]).collect())
+    assert got == [("a", 5), ("b", 2)]
+    assert common.compact_updates(spark, out, ["word"]) == 1
+    assert sorted(tuple(r) for r in common.latest_rows(spark, out, ["word"]).collect()) == got
