@@ -439,7 +439,7 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept by a stream over the text lines."""
     output, checkpoint = _stream_paths(spark, "word_count_stream")
-    lines = stream_common.stream_table(spark, tables_dir, "text_lines", max_files_per_trigger=1)
+    lines = stream_common.stream_table(spark, tables_dir, "text_lines", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
     stream_common.run_to_end(streams.start_word_count(lines, output, checkpoint))
     return streams.current_word_count(spark, output)
 
@@ -447,7 +447,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category counters kept by a stream over the visit rows."""
     output, checkpoint = _stream_paths(spark, "category_counters_stream")
-    visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=1)
+    visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
     stream_common.run_to_end(streams.start_category_counters(visits, output, checkpoint))
     return streams.current_category_counters(spark, output)
 
@@ -455,7 +455,7 @@ def category_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_ads_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each province's top three ads over click counts kept by a stream."""
     output, checkpoint = _stream_paths(spark, "top_ads_per_province_stream")
-    log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=1)
+    log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
     stream_common.run_to_end(streams.start_ad_counts(log, output, checkpoint))
     return streams.current_top_ads_per_province(spark, output)
 
@@ -463,7 +463,7 @@ def top_ads_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def ad_clicks_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per province and minute kept by a stream, late lines included."""
     output, checkpoint = _stream_paths(spark, "ad_clicks_per_minute_stream")
-    log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=1)
+    log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
     stream_common.run_to_end(streams.start_ad_clicks_per_minute(log, output, checkpoint))
     return streams.current_ad_clicks_per_minute(spark, output)
 
@@ -471,7 +471,7 @@ def ad_clicks_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def page_conversion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel jump rates over session entries kept by a stream."""
     output, checkpoint = _stream_paths(spark, "page_conversion_stream")
-    visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=1)
+    visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
     stream_common.run_to_end(streams.start_session_entries(visits, output, checkpoint))
     return streams.current_page_conversion(spark, output)
 
@@ -479,6 +479,6 @@ def page_conversion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_visit_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed visit records written by a stream over landed visit-log lines."""
     root = fresh_work_path(spark, "ingest_visit_log_stream")
-    lines = stream_common.stream_table(spark, tables_dir, "visit_log_lines", max_files_per_trigger=1)
+    lines = stream_common.stream_table(spark, tables_dir, "visit_log_lines", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
     stream_common.run_to_end(streams.start_visit_log_ingest(lines, f"{root}/table", f"{root}/checkpoint"))
     return streams.current_ingested_visits(spark, f"{root}/table")

@@ -14,6 +14,11 @@ from clickloom.sources.tables import TABLE_SCHEMAS
 
 BATCH_COLUMN = "batch_id"
 
+# Files taken per micro-batch by the library's stream jobs: large enough that
+# a backlog of landed files is worked off in few batches, small enough that
+# one batch stays a bounded amount of work.
+FILES_PER_TRIGGER = 1000
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` as they arrive.
