@@ -8,9 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this library is written for: adaptive execution
 # (partition coalescing and skew-join splitting), UTC wall-clock time, ANSI
-# arithmetic (overflow raises instead of wrapping), and removal of the
-# checkpoint files Spark wrote once nothing refers to them any more.
+# arithmetic (overflow raises instead of wrapping), removal of the
+# checkpoint files Spark wrote once nothing refers to them any more, and
+# streaming state kept in RocksDB (on local disk, checkpointed to the shared
+# folder) rather than on the executors' heap, so large state does not
+# exhaust memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
