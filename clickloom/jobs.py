@@ -12,7 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans import ads, buckets, categories, files, landing, loading, overview, reports, sessions, text
+from clickloom.plans import (
+    ads,
+    buckets,
+    categories,
+    files,
+    landing,
+    loading,
+    overview,
+    reports,
+    sessions,
+    text,
+)
 from clickloom.streaming import common as stream_common
 from clickloom.streaming import jobs as streams
 from clickloom.session import fresh_work_path
@@ -217,12 +228,12 @@ def sorted_city_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact distinct users per city (the (city, user) pairs are deduplicated first."""
+    """Exact distinct users per city."""
     return overview.distinct_users_per_city(_visits(spark, tables_dir))
 
 
 def approx_distinct_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct users per city estimated with a HyperLogLog++ sketch (one small."""
+    """Distinct users per city estimated with a HyperLogLog++ sketch (within 5%)."""
     return overview.approx_distinct_users_per_city(_visits(spark, tables_dir))
 
 
@@ -363,42 +374,74 @@ def bucket_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_word_count_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the word counts as ``(word,n)`` text lines; returns the lines read back."""
-    return files.export_word_count_text(spark, _lines(spark, tables_dir), fresh_work_path(spark, "export_word_count_text"))
+    return files.export_word_count_text(
+        spark,
+        _lines(spark, tables_dir),
+        fresh_work_path(spark, "export_word_count_text"),
+    )
 
 
 def export_top_ads_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each province's top three ads as one printed line; returns the lines read back."""
-    return files.export_top_ads_text(spark, _ad_log(spark, tables_dir), fresh_work_path(spark, "export_top_ads_text"))
+    return files.export_top_ads_text(
+        spark,
+        _ad_log(spark, tables_dir),
+        fresh_work_path(spark, "export_top_ads_text"),
+    )
 
 
 def save_category_counts_sequence_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save clicks per category (every touched category, 0 for order/pay-only."""
-    return files.save_category_counts_sequence_file(spark, _visits(spark, tables_dir), fresh_work_path(spark, "save_category_counts_sequence_file"))
+    """Save clicks per category (0 for order- or pay-only ones) as a SequenceFile; returns the pairs read back."""
+    return files.save_category_counts_sequence_file(
+        spark,
+        _visits(spark, tables_dir),
+        fresh_work_path(spark, "save_category_counts_sequence_file"),
+    )
 
 
 def save_visits_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save visit records as Parquet partitioned by day; returns the rows read back."""
-    return files.save_visits_by_date(spark, _visits(spark, tables_dir), fresh_work_path(spark, "save_visits_by_date"))
+    return files.save_visits_by_date(
+        spark,
+        _visits(spark, tables_dir),
+        fresh_work_path(spark, "save_visits_by_date"),
+    )
 
 
 def compact_visit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite visit records into at most eight files by merging partitions."""
-    return files.compact_visit_files(spark, _visits(spark, tables_dir), fresh_work_path(spark, "compact_visit_files"))
+    return files.compact_visit_files(
+        spark,
+        _visits(spark, tables_dir),
+        fresh_work_path(spark, "compact_visit_files"),
+    )
 
 
 def rebalance_visit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite visit records into exactly 64 files of near-equal row counts."""
-    return files.rebalance_visit_files(spark, _visits(spark, tables_dir), fresh_work_path(spark, "rebalance_visit_files"))
+    return files.rebalance_visit_files(
+        spark,
+        _visits(spark, tables_dir),
+        fresh_work_path(spark, "rebalance_visit_files"),
+    )
 
 
 def partition_visits_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite visit records into at most 64 files with every session whole in one file."""
-    return files.partition_visits_by_session(spark, _visits(spark, tables_dir), fresh_work_path(spark, "partition_visits_by_session"))
+    return files.partition_visits_by_session(
+        spark,
+        _visits(spark, tables_dir),
+        fresh_work_path(spark, "partition_visits_by_session"),
+    )
 
 
 def route_users_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write visit rows of even and odd users to separate folders (``part=0`` and ``part=1``)."""
-    return files.route_users_by_parity(spark, _visits(spark, tables_dir), fresh_work_path(spark, "route_users_by_parity"))
+    return files.route_users_by_parity(
+        spark,
+        _visits(spark, tables_dir),
+        fresh_work_path(spark, "route_users_by_parity"),
+    )
 
 
 
@@ -439,7 +482,12 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept by a stream over the text lines."""
     output, checkpoint = _stream_paths(spark, "word_count_stream")
-    lines = stream_common.stream_table(spark, tables_dir, "text_lines", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
+    lines = stream_common.stream_table(
+        spark,
+        tables_dir,
+        "text_lines",
+        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
+    )
     stream_common.run_to_end(streams.start_word_count(lines, output, checkpoint))
     return streams.current_word_count(spark, output)
 
@@ -447,7 +495,12 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category counters kept by a stream over the visit rows."""
     output, checkpoint = _stream_paths(spark, "category_counters_stream")
-    visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
+    visits = stream_common.stream_table(
+        spark,
+        tables_dir,
+        "visit_actions",
+        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
+    )
     stream_common.run_to_end(streams.start_category_counters(visits, output, checkpoint))
     return streams.current_category_counters(spark, output)
 
@@ -455,7 +508,12 @@ def category_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_ads_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each province's top three ads over click counts kept by a stream."""
     output, checkpoint = _stream_paths(spark, "top_ads_per_province_stream")
-    log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
+    log = stream_common.stream_table(
+        spark,
+        tables_dir,
+        "ad_click_log",
+        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
+    )
     stream_common.run_to_end(streams.start_ad_counts(log, output, checkpoint))
     return streams.current_top_ads_per_province(spark, output)
 
@@ -463,7 +521,12 @@ def top_ads_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def ad_clicks_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per province and minute kept by a stream, late lines included."""
     output, checkpoint = _stream_paths(spark, "ad_clicks_per_minute_stream")
-    log = stream_common.stream_table(spark, tables_dir, "ad_click_log", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
+    log = stream_common.stream_table(
+        spark,
+        tables_dir,
+        "ad_click_log",
+        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
+    )
     stream_common.run_to_end(streams.start_ad_clicks_per_minute(log, output, checkpoint))
     return streams.current_ad_clicks_per_minute(spark, output)
 
@@ -471,7 +534,12 @@ def ad_clicks_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def page_conversion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel jump rates over session entries kept by a stream."""
     output, checkpoint = _stream_paths(spark, "page_conversion_stream")
-    visits = stream_common.stream_table(spark, tables_dir, "visit_actions", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
+    visits = stream_common.stream_table(
+        spark,
+        tables_dir,
+        "visit_actions",
+        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
+    )
     stream_common.run_to_end(streams.start_session_entries(visits, output, checkpoint))
     return streams.current_page_conversion(spark, output)
 
@@ -479,6 +547,11 @@ def page_conversion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_visit_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed visit records written by a stream over landed visit-log lines."""
     root = fresh_work_path(spark, "ingest_visit_log_stream")
-    lines = stream_common.stream_table(spark, tables_dir, "visit_log_lines", max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
+    lines = stream_common.stream_table(
+        spark,
+        tables_dir,
+        "visit_log_lines",
+        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
+    )
     stream_common.run_to_end(streams.start_visit_log_ingest(lines, f"{root}/table", f"{root}/checkpoint"))
     return streams.current_ingested_visits(spark, f"{root}/table")

@@ -65,7 +65,10 @@ def _entries_in_one_window(entries: DataFrame, group: Sequence[str], t: str, v:
     ``m - 1`` pairs ``v -> v`` and the last of them pairs with the next entry."""
     w = Window.partitionBy(*group).orderBy(t, v)
     with_next = entries.select(*group, v, "m", F.lead(v).over(w).alias("_next"))
-    pair = lambda a, b, n: F.struct(a.alias("from_value"), b.alias("to_value"), n.cast("long").alias("pairs"))
+
+    def pair(a: Column, b: Column, n: Column) -> Column:
+        return F.struct(a.alias("from_value"), b.alias("to_value"), n.cast("long").alias("pairs"))
+
     emitted = F.filter(
         F.array(pair(F.col(v), F.col(v), F.col("m") - 1), pair(F.col(v), F.col("_next"), F.lit(1))),
         lambda x: x["to_value"].isNotNull() & (x["pairs"] > 0),
@@ -100,9 +103,9 @@ def consecutive_pairs(
 
     When no group exceeds ``max_group_rows`` (checked with one aggregate),
     one window pairs every row with the next; ``None`` always uses the
-    three-level plan. The three levels form one chain of windows. A level's output feeds two
-    consumers (its own pairs and the next level), so it is checkpointed to
-    the session's shared checkpoint folder: the input is scanned and
+    three-level plan. The three levels form one chain of windows. A level's
+    output feeds two consumers (its own pairs and the next level), so it is
+    checkpointed to the session's shared checkpoint folder: the input is scanned and
     shuffled once, lineage is cut, and a lost executor never forces the
     scan to be redone. The checkpoints run when this function is called.
     """
