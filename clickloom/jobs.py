@@ -313,6 +313,11 @@ def late_visit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.late_visit_lines(_landed(spark, tables_dir))
 
 
+def late_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file with late lines: landing day, late lines and most days late."""
+    return landing.late_lines_per_file(_landed(spark, tables_dir))
+
+
 def all_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visit table stacked with the parsed landed rows, every copy kept."""
     return landing.all_visit_rows(_visits(spark, tables_dir), _landed(spark, tables_dir))

@@ -91,6 +91,22 @@ FROM d WHERE date < landing_day
 """
 
 
+def late_lines_per_file(lines: DataFrame) -> DataFrame:
+    """Per landed file with late lines: its landing day, how many of its valid
+    lines are late, and the most days any of them is late (null when no late
+    line has valid dates)."""
+    late = late_visit_lines(lines)
+    return late.groupBy("file_path", "landing_day").agg(
+        F.count(F.lit(1)).alias("late_lines"), F.max("days_late").alias("max_days_late")
+    )
+
+
+LATE_LINES_PER_FILE_SQL = f"""
+SELECT file_path, landing_day, count(*) AS late_lines, max(days_late) AS max_days_late
+FROM ({LATE_VISIT_LINES_SQL.strip()}) GROUP BY file_path, landing_day
+"""
+
+
 def all_visit_rows(visits: DataFrame, lines: DataFrame) -> DataFrame:
     """The visit table stacked with the parsed landed rows, every copy kept."""
     return union_all(visits.select(*VISIT_COLUMNS), ingest_visit_log(lines))

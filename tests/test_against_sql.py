@@ -45,6 +45,7 @@ CASES = {
     "session_page_sequence": sessions.SESSION_PAGE_SEQUENCE_SQL,
     "session_click_order_counts": categories.SESSION_CLICK_ORDER_COUNTS_SQL,
     "category_funnel_by_city": categories.CATEGORY_FUNNEL_BY_CITY_SQL,
+    "late_lines_per_file": landing.LATE_LINES_PER_FILE_SQL,
     "word_count": text.WORD_COUNT_SQL,
     "prefix_word_count": text.PREFIX_WORD_COUNT_SQL,
     "words_by_initial": text.WORDS_BY_INITIAL_SQL,
