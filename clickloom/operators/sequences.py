@@ -31,8 +31,23 @@ from clickloom.operators.reuse import computed_once
 
 
 # Largest group (rows) that one window task may hold. Groups up to this size
-# are paired in a single window; above it the three-level plan is used.
+# are paired in a single window; above it the three-level plan is used. A
+# session setting overrides it, so a cluster can size it to its executors.
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
+MAX_GROUP_ROWS_SETTING = "spark.clickloom.maxGroupRows"
+
+
+class _SessionSetting:
+    """Marker default: read the limit from the session (see ``MAX_GROUP_ROWS_SETTING``)."""
+
+
+FROM_SESSION = _SessionSetting()
+
+
+def _limit(df: DataFrame, max_group_rows) -> int | None:
+    if isinstance(max_group_rows, _SessionSetting):
+        return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    return max_group_rows
 
 
 def largest_group_rows(df: DataFrame, group: Sequence[str]) -> int:
@@ -42,9 +57,11 @@ def largest_group_rows(df: DataFrame, group: Sequence[str]) -> int:
     return int(row[0] or 0)
 
 
-def fits_one_window(df: DataFrame, group: Sequence[str], max_group_rows: int | None) -> bool:
-    """True when every group is small enough for a single window partition."""
-    return max_group_rows is not None and largest_group_rows(df, group) <= max_group_rows
+def fits_one_window(df: DataFrame, group: Sequence[str], max_group_rows=FROM_SESSION) -> bool:
+    """True when every group is small enough for a single window partition
+    (``None`` as the limit: never)."""
+    limit = _limit(df, max_group_rows)
+    return limit is not None and largest_group_rows(df, group) <= limit
 
 
 def next_in_group(df: DataFrame, group: Sequence[str], time_col: str, value_col: str) -> DataFrame:
@@ -89,7 +106,7 @@ def consecutive_pairs(
     value_col: str,
     bucket: Column | None = None,
     entries: DataFrame | None = None,
-    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+    max_group_rows=FROM_SESSION,
 ) -> DataFrame:
     """Consecutive pairs inside each group, as ``group..., from_value, to_value, pairs``.
 
@@ -101,9 +118,10 @@ def consecutive_pairs(
     ``entries`` may pass an already computed :func:`value_entries` of ``df``
     so callers can share it.
 
-    When no group exceeds ``max_group_rows`` (checked with one aggregate),
-    one window pairs every row with the next; ``None`` always uses the
-    three-level plan. The three levels form one chain of windows. A level's
+    When no group exceeds ``max_group_rows`` (checked with one aggregate;
+    by default the session setting ``spark.clickloom.maxGroupRows``, else
+    2,000,000), one window pairs every row with the next; ``None`` always
+    uses the three-level plan. The three levels form one chain of windows. A level's
     output feeds two consumers (its own pairs and the next level), so it is
     checkpointed to the session's shared checkpoint folder: the input is scanned and
     shuffled once, lineage is cut, and a lost executor never forces the
@@ -118,7 +136,9 @@ def consecutive_pairs(
             nexts = next_in_group(df, group, t, v).where(F.col("to_value").isNotNull())
             return nexts.withColumn("pairs", F.lit(1).cast("long"))
         entries = value_entries(df, group, t, v)
-    elif max_group_rows is not None and _largest_entries_group(entries, group) <= max_group_rows:
+    elif _limit(entries, max_group_rows) is not None and (
+        _largest_entries_group(entries, group) <= _limit(entries, max_group_rows)
+    ):
         return _entries_in_one_window(entries, group, t, v)
 
     def pairs_of(frame: DataFrame, src: str, dst: str, count: Column) -> DataFrame:
@@ -166,7 +186,7 @@ def consecutive_pairs(
 
 def pair_totals(df: DataFrame, group: Sequence[str], time_col: str, value_col: str, keep: Sequence[str] = (),
                 bucket: Column | None = None, entries: DataFrame | None = None,
-                max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                max_group_rows=FROM_SESSION) -> DataFrame:
     """Consecutive pairs counted over all groups, keyed by ``keep`` columns of the group.
 
     ``keep`` names group columns that stay in the result (for example a day
@@ -181,7 +201,7 @@ def ordered_positions(
     time_col: str,
     value_col: str,
     bucket: Column | None = None,
-    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+    max_group_rows=FROM_SESSION,
 ) -> DataFrame:
     """Position of every distinct ``(group, time, value)`` in its group's order.
 

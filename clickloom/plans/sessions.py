@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.ranking import top_k
 from clickloom.operators.sequences import (
-    DEFAULT_MAX_GROUP_ROWS,
+    FROM_SESSION,
     fits_one_window,
     next_in_group,
     ordered_positions,
@@ -42,7 +42,7 @@ def _is_step(pages: Sequence[int]):
     return cond
 
 
-def page_transition_counts(visits: DataFrame, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def page_transition_counts(visits: DataFrame, max_group_rows=FROM_SESSION) -> DataFrame:
     """Occurrences of every page-to-page jump inside sessions."""
     pairs = pair_totals(visits, SESSION, "action_time", "page_id", max_group_rows=max_group_rows)
     return pairs.select(
@@ -64,7 +64,7 @@ def _rates(jumps: DataFrame, page_visits: DataFrame, keep: list[str]) -> DataFra
 
 
 def _conversion(visits: DataFrame, group: list[str], keep: list[str], pages: Sequence[int],
-                max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                max_group_rows=FROM_SESSION) -> DataFrame:
     if fits_one_window(visits, group, max_group_rows):
         # Every row paired with its successor (null at a session's end): the
         # pair counts give the jumps, and summed per page, the visits.
@@ -87,7 +87,7 @@ def _conversion(visits: DataFrame, group: list[str], keep: list[str], pages: Seq
 
 
 def page_conversion(visits: DataFrame, pages: Sequence[int] = FUNNEL_PAGES,
-                    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                    max_group_rows=FROM_SESSION) -> DataFrame:
     """Jump rates along a page funnel.
 
     For each step (a, b): jumps a -> b over all sessions, divided by every
@@ -111,7 +111,7 @@ SELECT from_page, to_page, jumps, visits, jumps / visits AS rate FROM j JOIN v O
 
 
 def page_conversion_by_day(visits: DataFrame, pages: Sequence[int] = FUNNEL_PAGES,
-                           max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                           max_group_rows=FROM_SESSION) -> DataFrame:
     """Funnel jump rates per day (first 10 characters of the action time).
 
     Sessions are split per day: rows of one session on two days form two

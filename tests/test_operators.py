@@ -218,3 +218,17 @@ def test_pairs_from_counted_entries(spark, max_group_rows):
     pairs = sequences.pair_totals(df, ["g"], "t", "v", entries=entries, max_group_rows=max_group_rows)
     got = {(r["from_value"], r["to_value"]): r["pairs"] for r in pairs.collect()}
     assert got == _brute_pairs(rows) == {(1, 1): 1, (1, 2): 1, (2, 3): 1, (3, 3): 2}
+
+
+def test_one_window_limit_comes_from_the_session(spark):
+    df = _df(spark, [("a", "t1", 1), ("a", "t2", 2), ("b", "t1", 3)], "g string, t string, v long")
+    assert sequences.fits_one_window(df, ["g"])
+    spark.conf.set(sequences.MAX_GROUP_ROWS_SETTING, "1")
+    try:
+        assert not sequences.fits_one_window(df, ["g"])
+        got = {(r["from_value"], r["to_value"]): r["pairs"] for r in sequences.pair_totals(df, ["g"], "t", "v").collect()}
+        assert got == {(1, 2): 1}
+    finally:
+        spark.conf.unset(sequences.MAX_GROUP_ROWS_SETTING)
+    assert sequences.fits_one_window(df, ["g"], max_group_rows=2)
+    assert not sequences.fits_one_window(df, ["g"], max_group_rows=None)
