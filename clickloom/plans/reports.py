@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,11 +55,16 @@ def run_all_reports(
         "top_cities_per_category": categories.top_cities_per_category(merged),
         "page_conversion": sessions.page_conversion(merged),
     }
-    summary = []
-    for name in REPORTS:
-        path = f"{output}/{name}"
+    summary = [(name, f"{output}/{name}") for name in REPORTS]
+
+    def write(item: tuple[str, str]) -> None:
+        name, path = item
         results[name].write.mode("errorifexists").parquet(path)
-        summary.append((name, path))
+
+    # The six reports are independent jobs: submitted from separate threads,
+    # Spark schedules their tasks side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=len(summary)) as pool:
+        list(pool.map(write, summary))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("path", T.StringType())])
     listing = spark.createDataFrame(summary, schema)
     counts = [
