@@ -11,7 +11,10 @@ The library is a set of functions from DataFrames to DataFrames:
   partition-dependent folds, partition layout and sampling.
 * ``clickloom.plans`` - the analytics jobs built from those operators.
 * ``clickloom.streaming`` - the same jobs kept up to date over arriving data.
-* ``clickloom.jobs`` - one ``(spark, tables_dir)`` entry point per job.
+* ``clickloom.jobs`` - one ``(spark, tables_dir)`` entry point per job;
+  ``python -m clickloom --list`` lists them and runs any one of them.
+* ``clickloom.session`` - the session settings the jobs are written for and
+  the shared folder (``spark.checkpoint.dir``) where they write.
 """
 
 __version__ = "0.1.0"
