@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.fingerprints import document_fingerprints, likeness, min_hashes, packed, with_next
 from clickloom.llm.languages import identify, train
+from clickloom.llm.mixing import mixture
 from clickloom.llm.near_duplicates import similar_documents
 from clickloom.llm.packing import pack_documents
 from clickloom.llm.pages import page_texts
 from clickloom.llm.quality import quality_verdicts
+from clickloom.llm.repeats import remove_repeats
+from clickloom.llm.secrets import find_secrets
 from clickloom.llm.sharding import shard_documents
 from clickloom.sources.tables import read_table
 
@@ -80,3 +83,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of links of every document, for five-word runs and a likeness of 0.8 or more."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every secret in the documents: where it stands and its checksum, never the secret itself."""
+    return find_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def documents_mixed_to_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling probability of every document for flatter shares of sources, languages and topics."""
+    return mixture(read_table(spark, tables_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that also occur elsewhere."""
+    return remove_repeats(read_table(spark, tables_dir, "documents"))
