@@ -117,7 +117,7 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     inner = docs.select(F.percentile_approx(F.col(id_col).cast("double"), [i / buckets for i in range(1, buckets)] or [0.5]))
     bounds = sorted(set((inner.first()[0] or []) if buckets > 1 else []))
     ranges = Bucketizer(
-        splits=[-float("inf"), *bounds, float("inf")], inputCol="__position", outputCol="__range", handleInvalid="keep"
+        splits=[-float("inf"), *(bounds or [0.0]), float("inf")], inputCol="__position", outputCol="__range", handleInvalid="keep"
     )
     ranged = ranges.transform(docs.withColumn("__position", F.col(id_col).cast("double"))).drop("__position")
     tops = ranged.groupBy("__range").agg(F.max(id_col).alias("__top"))
