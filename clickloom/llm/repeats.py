@@ -16,6 +16,9 @@ from clickloom.llm.storage import written
 _SEGMENT = 1 << 19
 _PLACE_BITS = 20
 
+# Different runs around one head that one task compares.
+_RUNS_PER_TASK = 100_000
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -80,25 +83,22 @@ def _sampled_suffixes(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarra
 class SuffixIndex:
     """Sorted suffix heads in levels of 1, 2, 4, ... batches.
 
-    ``add`` scans a new batch's array against every level by a merge join,
-    then merges levels of equal size, so each suffix is rewritten only as
-    often as the number of batches doubles."""
+    ``add`` scans a new batch's array against every level by a merge join.
+    Levels of equal size are merged first, when the next batch arrives, so a
+    suffix is rewritten only as often as the number of batches doubles."""
 
     def __init__(self):
         self._levels: list[tuple[int, DataFrame]] = []
 
     def add(self, heads: DataFrame) -> list[DataFrame]:
         """Index a batch (column ``head``); returns the heads it repeats, in itself and in each level."""
-        array = written(heads.groupBy("head").agg(F.count("*").alias("n")), "suffixes")
-        repeated = [array.where("n > 1").select("head")]
-        repeated += [array.join(level.hint("merge"), "head", "left_semi").select("head") for _, level in self._levels]
-        size = 1
-        while self._levels and self._levels[-1][0] == size:
-            older = self._levels.pop()[1]
-            array = written(array.union(older).groupBy("head").agg(F.sum("n").alias("n")), "suffixes")
-            size *= 2
-        self._levels.append((size, array))
-        return repeated
+        while len(self._levels) > 1 and self._levels[-1][0] == self._levels[-2][0]:
+            (size, newer), (_, older) = self._levels.pop(), self._levels.pop()
+            self._levels.append((2 * size, written(newer.union(older).distinct(), "suffixes")))
+        array = written(heads.groupBy("head").agg((F.count("*") > 1).alias("twice")), "suffixes")
+        repeated = [array.join(level.hint("merge"), "head", "left_semi").select("head") for _, level in self._levels]
+        self._levels.append((1, array.select("head")))
+        return [array.where("twice").select("head"), *repeated]
 
 
 def remove_repeats(
@@ -143,39 +143,73 @@ def remove_repeats(
         found.groupBy("head", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "passages")).alias("at")), "runs"
     )
     whole = found.join(runs.where("copies > 1").select("head", "whole"), ["head", "whole"], "left_semi")
-    differing = runs.groupBy("head").count().where("count > 1").select("head")
-    edges = runs.join(differing, "head", "left_semi").select("head", "copies", "at.*")
+    parts = F.ceil(F.count("*") / _RUNS_PER_TASK).alias("parts")
+    differing = runs.groupBy("head").agg(parts, F.count("*").alias("n")).where("n > 1").select("head", "parts")
+    edges = runs.join(differing, "head").select("head", "copies", "parts", "at.*")
     single = _repeated_passages(texts, edges, length)
     spans = whole.select("doc_id", "first", (F.col("passages") - 1 + length).alias("size")).union(
-        single.select("doc_id", "first", F.lit(length).cast("long"))
+        single
     )
     return _without(texts, spans, with_text)
 
 
 def _repeated_passages(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """``doc_id`` and ``first`` of the passages in ``edges`` that occur in more than one of them."""
+    """Spans (``doc_id``, ``first``, ``size``) of the passages in ``edges`` that more than one of them holds.
+
+    The bytes of the runs around one head meet in a task. Where there are
+    very many, several tasks get them, each for a part of the passages."""
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "head", "hash", "first", "settled"]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "head", "parts", "first", "settled", "bytes"]
         for batch in batches:
+            rows = []
             for doc_id, data, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                data = np.frombuffer(data.as_buffer(), np.uint8)
-                columns: list[list[np.ndarray]] = [[], [], [], []]
+                data = memoryview(data.as_buffer())
                 for run in runs:
-                    part = data[run["first"] : run["first"] + run["passages"] - 1 + length]
-                    hashed = _Hashes(part).of_length(length).view(np.int64)
-                    values = np.full(len(hashed), run["head"]), hashed, run["first"] + np.arange(len(hashed)), np.full(len(hashed), run["copies"] > 1)
-                    for column, value in zip(columns, values):
-                        column.append(value)
-                joined = [np.concatenate(column) for column in columns]
-                arrays = [pa.array(np.full(len(joined[0]), doc_id), pa.int64()), *map(pa.array, joined)]
-                yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    by_text = edges.groupBy("doc_id").agg(F.collect_list(F.struct("head", "first", "passages", "copies")).alias("runs"))
-    each = texts.join(by_text, "doc_id").mapInArrow(passages, "doc_id long, head long, hash long, first long, settled boolean")
-    each = written(each, "passages")
-    again = each.groupBy("head", "hash").agg(F.count("*").alias("n")).where("n > 1").select("head", "hash")
-    return each.where("NOT settled").join(again, ["head", "hash"], "left_semi").select("doc_id", "first")
+                    end = run["first"] + run["passages"] - 1 + length
+                    rows.append((doc_id, run["head"], run["parts"], run["first"], run["copies"] > 1, bytes(data[run["first"] : end])))
+            if rows:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=names)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if (row["head"], row["part"]) != key:
+                    yield from _passages_held_twice(held, length)
+                    key, held = (row["head"], row["part"]), []
+                held.append(row)
+        yield from _passages_held_twice(held, length)
+
+    fields = F.struct("head", "first", "passages", "copies", "parts")
+    by_text = edges.groupBy("doc_id").agg(F.collect_list(fields).alias("runs"))
+    return (
+        texts.join(by_text, "doc_id")
+        .mapInArrow(cut, "doc_id long, head long, parts long, first long, settled boolean, bytes binary")
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .repartition("head", "part")
+        .sortWithinPartitions("head", "part")
+        .mapInArrow(compare, "doc_id long, first long, size long")
+    )
+
+
+def _passages_held_twice(runs: list[dict], length: int) -> Iterator[pa.RecordBatch]:
+    if len(runs) < 2:
+        return
+    hashed = [_Hashes(np.frombuffer(run["bytes"], np.uint8)).of_length(length) for run in runs]
+    sizes = list(map(len, hashed))
+    every = np.concatenate(hashed)
+    mine = np.flatnonzero(every % np.uint64(runs[0]["parts"]) == np.uint64(runs[0]["part"]))
+    _, inverse, counts = np.unique(every[mine], return_inverse=True, return_counts=True)
+    twice = np.zeros(len(every), bool)
+    twice[mine] = counts[inverse] > 1
+    rows = []
+    for run, found in zip(runs, np.split(twice, np.cumsum(sizes)[:-1])):
+        if not run["settled"] and found.any():
+            changes = np.flatnonzero(np.diff(np.concatenate([[0], found, [0]]).astype(np.int8)))
+            rows += [(run["doc_id"], run["first"] + int(a), int(b - a) - 1 + length) for a, b in zip(changes[::2], changes[1::2])]
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["doc_id", "first", "size"])
 
 
 def _without(texts: DataFrame, spans: DataFrame, with_text: bool) -> DataFrame:
