@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 # white-space pattern; texts holding one are encoded in one piece.
 _SPLIT_DIFFERS = re.compile("[\x1c-\x1f\x85]")
 _WORD = re.compile(r"(.*?)([.,;:!?]*)", re.DOTALL)
-_MAX_WORDS = 400_000
+_MAX_WORDS = 100_000
 
 
 class WordTokenizer:
