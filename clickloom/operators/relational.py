@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 
 from clickloom.operators.setops import null_safe_match
 
-# Largest number of rows a side may have to be broadcast by ``bounded_broadcast``.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def from_collection(spark: SparkSession, rows: list, schema, partitions: int | None = None) -> DataFrame:
     """Distribute a local list of rows (small, driver-side data) as a DataFrame."""
@@ -26,17 +23,6 @@ def from_collection(spark: SparkSession, rows: list, schema, partitions: int | N
     return df.repartition(partitions) if partitions else df
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint when it holds at most ``max_rows`` rows.
-
-    The size is checked by counting at most ``max_rows + 1`` rows; a larger
-    side is returned unhinted, and the planner (with adaptive execution's
-    runtime sizes) picks a shuffle join for it."""
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
-
 def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pairs of rows with equal keys (null equal to null); repeated keys multiply.
 
@@ -50,17 +36,16 @@ def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 def lookup_join(
     df: DataFrame, table: DataFrame, key: str, value: str, default, out: str | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds ``table``'s ``value`` for each row's ``key``, or ``default`` when absent."""
-    lookup = bounded_broadcast(table.select(F.col(key).alias("_k"), F.col(value).alias("_v")), max_broadcast_rows)
+    lookup = table.select(F.col(key).alias("_k"), F.col(value).alias("_v"))
     joined = df.join(lookup, df[key].eqNullSafe(lookup["_k"]), "left")
     return joined.withColumn(out or value, F.coalesce(F.col("_v"), F.lit(default))).drop("_k", "_v")
 
 
-def semi_join(df: DataFrame, keys: DataFrame, on: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def semi_join(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in ``keys`` (broadcast when small)."""
-    return df.join(bounded_broadcast(keys.select(on).distinct(), max_broadcast_rows), on, "left_semi")
+    return df.join(keys.select(on).distinct(), on, "left_semi")
 
 
 def _values(col: str) -> Column:

@@ -1,23 +1,11 @@
-"""Consecutive pairs inside ordered groups, without one task per group.
-
-The obvious plan, ``lead(value) over (partition by group order by time,
-value)``, puts every row of a group into one window partition. When one
-group (a crawler session) holds a large share of all rows, that single task
-receives a large share of the data. This operator produces exactly the same
-pairs with three small windows instead:
-
-1. rows are first counted per ``(group, time, value)``; ``m`` equal rows
-   contribute ``m - 1`` pairs ``value -> value``;
-2. within one ``(group, time)`` the distinct values follow each other in
-   ascending order (window partitions hold one row per distinct value);
-3. within one ``(group, bucket)``, where ``bucket`` is a prefix of the time
-   text, the last value of each time is followed by the first value of the
-   next time (partitions hold one row per distinct time of that bucket);
-4. within one group the last value of each bucket is followed by the first
-   value of the next bucket (partitions hold one row per bucket).
-
-A time prefix orders buckets consistently with the full time text, so the
-concatenation of these pairs is the full sequence of consecutive pairs.
+"""Consecutive pairs and positions inside ordered groups, without one task per group.
+
+A window over a whole group puts all its rows into one task, which a
+crawler session that holds a large share of the table would overload. Here a
+group is cut into buckets of time (by default the hours of its time text):
+rows are counted per time and value, one window orders the entries of each
+bucket, and a second one links the few edges of the buckets. The plan is the
+same for every size of group, is lazy, and reads its input once.
 """
 
 from __future__ import annotations
@@ -27,238 +15,94 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.reuse import computed_once
-
-
-# Largest group (rows) that one window task may hold. Groups up to this size
-# are paired in a single window; above it the three-level plan is used. A
-# session setting overrides it, so a cluster can size it to its executors.
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-MAX_GROUP_ROWS_SETTING = "spark.clickloom.maxGroupRows"
-
-
-class _SessionSetting:
-    """Marker default: read the limit from the session (see ``MAX_GROUP_ROWS_SETTING``)."""
-
-
-FROM_SESSION = _SessionSetting()
-
-
-def _limit(df: DataFrame, max_group_rows) -> int | None:
-    if isinstance(max_group_rows, _SessionSetting):
-        return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    return max_group_rows
-
-
-def largest_group_rows(df: DataFrame, group: Sequence[str]) -> int:
-    """Rows of the largest group: one aggregate whose partial counts combine
-    before the shuffle, returned to the driver as one number."""
-    row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def fits_one_window(df: DataFrame, group: Sequence[str], max_group_rows=FROM_SESSION) -> bool:
-    """True when every group is small enough for a single window partition
-    (``None`` as the limit: never)."""
-    limit = _limit(df, max_group_rows)
-    return limit is not None and largest_group_rows(df, group) <= limit
-
-
-def next_in_group(df: DataFrame, group: Sequence[str], time_col: str, value_col: str) -> DataFrame:
-    """Every row with the value of the next row of its group (null for the last):
-    ``group..., from_value, to_value``. One window partition per group, so use
-    it where :func:`fits_one_window` holds."""
-    w = Window.partitionBy(*group).orderBy(time_col, value_col)
-    return df.select(*group, F.col(value_col).alias("from_value"), F.lead(value_col).over(w).alias("to_value"))
-
-
-def _largest_entries_group(entries: DataFrame, group: Sequence[str]) -> int:
-    row = entries.groupBy(*group).agg(F.sum("m").alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def _entries_in_one_window(entries: DataFrame, group: Sequence[str], t: str, v: str) -> DataFrame:
-    """Pairs of counted entries in one window per group: ``m`` equal rows give
-    ``m - 1`` pairs ``v -> v`` and the last of them pairs with the next entry."""
-    w = Window.partitionBy(*group).orderBy(t, v)
-    with_next = entries.select(*group, v, "m", F.lead(v).over(w).alias("_next"))
-
-    def pair(a: Column, b: Column, n: Column) -> Column:
-        return F.struct(a.alias("from_value"), b.alias("to_value"), n.cast("long").alias("pairs"))
-
-    emitted = F.filter(
-        F.array(pair(F.col(v), F.col(v), F.col("m") - 1), pair(F.col(v), F.col("_next"), F.lit(1))),
-        lambda x: x["to_value"].isNotNull() & (x["pairs"] > 0),
-    )
-    return with_next.select(*group, F.explode(emitted).alias("_p")).select(*group, "_p.*")
-
 
 def value_entries(df: DataFrame, group: Sequence[str], time_col: str, value_col: str) -> DataFrame:
-    """Rows counted per ``(group, time, value)`` into ``m``: the compact form of
-    a group's ordered sequence that the pair computation works from."""
+    """Rows counted per ``(group, time, value)`` into ``m``: the compact form of a group's ordered sequence."""
     return df.groupBy(*group, time_col, value_col).agg(F.count(F.lit(1)).alias("m"))
 
 
-def consecutive_pairs(
+def _hour(time_col: str) -> Column:
+    return F.substring(F.col(time_col), 1, 13)
+
+
+def pair_totals(
     df: DataFrame,
     group: Sequence[str],
     time_col: str,
     value_col: str,
+    keep: Sequence[str] = (),
     bucket: Column | None = None,
     entries: DataFrame | None = None,
-    max_group_rows=FROM_SESSION,
+    with_ends: bool = False,
 ) -> DataFrame:
-    """Consecutive pairs inside each group, as ``group..., from_value, to_value, pairs``.
-
-    Rows of a group are ordered by ``time_col`` and then by ``value_col``
-    (ascending; equal rows are adjacent). The result may hold several rows
-    for one pair of one group (from different levels); sum ``pairs`` to count
-    them. ``bucket`` is an expression over ``time_col`` that is monotone in
-    it (by default the first 13 characters of the time text, its hour).
-    ``entries`` may pass an already computed :func:`value_entries` of ``df``
-    so callers can share it.
-
-    When no group exceeds ``max_group_rows`` (checked with one aggregate;
-    by default the session setting ``spark.clickloom.maxGroupRows``, else
-    2,000,000), one window pairs every row with the next; ``None`` always
-    uses the three-level plan. The three levels form one chain of windows. A level's
-    output feeds two consumers (its own pairs and the next level), so it is
-    checkpointed to the session's shared checkpoint folder: the input is scanned and
-    shuffled once, lineage is cut, and a lost executor never forces the
-    scan to be redone. The checkpoints run when this function is called.
-    """
-    group = list(group)
-    if bucket is None:
-        bucket = F.substring(F.col(time_col), 1, 13)
-    t, v = time_col, value_col
+    """Consecutive pairs counted over all groups: ``keep..., from_value, to_value, pairs``.
+
+    Rows of a group are ordered by ``time_col`` and then by ``value_col``;
+    equal rows are adjacent. ``keep`` names group columns that stay in the
+    result. ``bucket`` is an expression over the time that never falls as it
+    rises. ``entries`` may pass an already computed :func:`value_entries` of
+    ``df``. With ``with_ends`` the last row of each group counts as a pair
+    without a ``to_value``, so the pairs of a value add up to its rows."""
+    group, keep = list(group), list(keep)
     if entries is None:
-        if fits_one_window(df, group, max_group_rows):
-            nexts = next_in_group(df, group, t, v).where(F.col("to_value").isNotNull())
-            return nexts.withColumn("pairs", F.lit(1).cast("long"))
-        entries = value_entries(df, group, t, v)
-    elif _limit(entries, max_group_rows) is not None and (
-        _largest_entries_group(entries, group) <= _limit(entries, max_group_rows)
-    ):
-        return _entries_in_one_window(entries, group, t, v)
-
-    def pairs_of(frame: DataFrame, src: str, dst: str, count: Column) -> DataFrame:
-        return frame.select(*group, F.col(src).alias("from_value"), F.col(dst).alias("to_value"), count.alias("pairs"))
+        entries = value_entries(df, group, time_col, value_col)
+    value = F.col(value_col)
+    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(time_col, value_col)
+    ordered = entries.withColumn("_bucket", _hour(time_col) if bucket is None else bucket).select(
+        *group, "_bucket", value, "m",
+        F.lead(value).over(in_bucket).alias("_next"),
+        F.lead(F.lit(1)).over(in_bucket).isNull().alias("_is_last"),
+        F.first(value).over(in_bucket).alias("_first"),
+    )
+    # The last entry of a bucket is an edge: the next bucket tells what follows it.
+    edge = F.when(F.col("_is_last"), F.struct(*group, "_bucket", "_first"))
+    no_edge = F.when(F.lit(False), F.struct(*group, "_bucket", "_first"))
 
-    one = F.lit(1).cast("long")
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    def pair(to: Column, pairs: Column, at: Column) -> Column:
+        return F.struct(value.alias("from_value"), to.alias("to_value"), pairs.cast("long").alias("pairs"), at.alias("_edge"))
 
-    # Level 1: distinct values of one (group, time), ascending.
-    in_time = Window.partitionBy(*group, t).orderBy(v)
-    level1 = computed_once(
-        entries.select(
-            *group, t, v, "m",
-            F.lead(v).over(in_time).alias("next_v"),
-            F.first(v).over(in_time.rowsBetween(*whole)).alias("first_v"),
-        )
+    emitted = F.filter(
+        F.array(pair(value, F.col("m") - 1, no_edge), pair(F.col("_next"), F.lit(1), edge)), lambda p: p["pairs"] > 0
     )
-    repeats = pairs_of(level1.where(F.col("m") > 1), v, v, F.col("m") - 1)
-    within_time = pairs_of(level1.where(F.col("next_v").isNotNull()), v, "next_v", one)
-
-    # Level 2: one row per (group, time) - its first and last value - ordered
-    # inside a (group, bucket).
-    times = level1.where(F.col("next_v").isNull()).select(
-        *group, t, "first_v", F.col(v).alias("last_v"), bucket.alias("bucket")
+    summed = (
+        ordered.select(*keep, F.explode(emitted).alias("_pair"))
+        .select(*keep, "_pair.*")
+        .groupBy(*keep, "from_value", "to_value", "_edge")
+        .agg(F.sum("pairs").alias("pairs"))
     )
-    in_bucket = Window.partitionBy(*group, "bucket").orderBy(t)
-    level2 = computed_once(
-        times.select(
-            *group, "bucket", "first_v", "last_v",
-            F.lead("first_v").over(in_bucket).alias("next_first"),
-            F.first("first_v").over(in_bucket.rowsBetween(*whole)).alias("bucket_first"),
-        )
+    # Summed pairs carry no edge and meet in one window group, bounded by the number of distinct pairs.
+    across = Window.partitionBy(*[F.col("_edge")[name] for name in group]).orderBy(F.col("_edge")["_bucket"])
+    linked = summed.withColumn("_follows", F.lead(F.col("_edge")["_first"]).over(across)).withColumn(
+        "to_value", F.when(F.col("_edge").isNull(), F.col("to_value")).otherwise(F.col("_follows"))
     )
-    within_bucket = pairs_of(level2.where(F.col("next_first").isNotNull()), "last_v", "next_first", one)
-
-    # Level 3: one row per (group, bucket) - its first and last value -
-    # ordered inside the group.
-    buckets = level2.where(F.col("next_first").isNull()).select(*group, "bucket", "bucket_first", "last_v")
-    in_group = Window.partitionBy(*group).orderBy("bucket")
-    level3 = buckets.select(*group, "last_v", F.lead("bucket_first").over(in_group).alias("next_first"))
-    across_buckets = pairs_of(level3.where(F.col("next_first").isNotNull()), "last_v", "next_first", one)
-
-    return repeats.unionByName(within_time).unionByName(within_bucket).unionByName(across_buckets)
-
-
-def pair_totals(df: DataFrame, group: Sequence[str], time_col: str, value_col: str, keep: Sequence[str] = (),
-                bucket: Column | None = None, entries: DataFrame | None = None,
-                max_group_rows=FROM_SESSION) -> DataFrame:
-    """Consecutive pairs counted over all groups, keyed by ``keep`` columns of the group.
-
-    ``keep`` names group columns that stay in the result (for example a day
-    when sessions are split per day); the others are summed away."""
-    pairs = consecutive_pairs(df, group, time_col, value_col, bucket, entries, max_group_rows)
-    return pairs.groupBy(*keep, "from_value", "to_value").agg(F.sum("pairs").alias("pairs"))
+    if not with_ends:
+        linked = linked.where(F.col("to_value").isNotNull())
+    return linked.groupBy(*keep, "from_value", "to_value").agg(F.sum("pairs").alias("pairs"))
 
 
 def ordered_positions(
-    df: DataFrame,
-    group: Sequence[str],
-    time_col: str,
-    value_col: str,
-    bucket: Column | None = None,
-    max_group_rows=FROM_SESSION,
+    df: DataFrame, group: Sequence[str], time_col: str, value_col: str, bucket: Column | None = None
 ) -> DataFrame:
     """Position of every distinct ``(group, time, value)`` in its group's order.
 
     Returns ``group..., time, value, copies, position``: ``copies`` equal
     rows occupy positions ``position .. position + copies - 1`` (from 1) of
-    the group ordered by time, then value. This is the group's whole
-    sequence in run-length form, one bounded row per distinct entry, so it
-    never builds a group-sized value. When the largest group fits one task
-    (``max_group_rows``), the positions are one running sum per group;
-    otherwise they are prefix sums at three levels (within a time, within a
-    bucket of times, across buckets), each window partition bounded as in
-    :func:`consecutive_pairs`.
-    """
+    the group ordered by time, then value: the group's whole sequence in
+    run-length form. A position is the entry's place in its bucket plus the
+    rows of the earlier buckets."""
     group = list(group)
-    if bucket is None:
-        bucket = F.substring(F.col(time_col), 1, 13)
-    t, v = time_col, value_col
-    before = (Window.unboundedPreceding, -1)
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-    entries = value_entries(df, group, t, v)
-    if fits_one_window(df, group, max_group_rows):
-        running = Window.partitionBy(*group).orderBy(t, v).rowsBetween(*before)
-        return entries.select(
-            *group, t, v, F.col("m").alias("copies"),
-            (F.coalesce(F.sum("m").over(running), F.lit(0)) + F.lit(1)).alias("position"),
-        )
-    in_time = Window.partitionBy(*group, t).orderBy(v)
-    level1 = computed_once(
-        entries.select(
-            *group, t, v, F.col("m").alias("copies"), bucket.alias("bucket"),
-            F.coalesce(F.sum("m").over(in_time.rowsBetween(*before)), F.lit(0)).alias("in_time"),
-            F.sum("m").over(in_time.rowsBetween(*whole)).alias("time_rows"),
-            F.lead(v).over(in_time).alias("_next"),
-        )
-    )
-    times = level1.where(F.col("_next").isNull()).select(*group, t, "bucket", "time_rows")
-    in_bucket = Window.partitionBy(*group, "bucket").orderBy(t)
-    level2 = computed_once(
-        times.select(
-            *group, t, "bucket",
-            F.coalesce(F.sum("time_rows").over(in_bucket.rowsBetween(*before)), F.lit(0)).alias("in_bucket"),
-            F.sum("time_rows").over(in_bucket.rowsBetween(*whole)).alias("bucket_rows"),
-            F.lead(t).over(in_bucket).alias("_next"),
-        )
+    entries = value_entries(df, group, time_col, value_col).withColumn(
+        "_bucket", _hour(time_col) if bucket is None else bucket
     )
-    buckets = level2.where(F.col("_next").isNull()).select(*group, "bucket", "bucket_rows")
-    in_group = Window.partitionBy(*group).orderBy("bucket")
-    level3 = buckets.select(
-        *group, "bucket",
-        F.coalesce(F.sum("bucket_rows").over(in_group.rowsBetween(*before)), F.lit(0)).alias("in_group"),
+    before = (Window.unboundedPreceding, -1)
+    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(time_col, value_col).rowsBetween(*before)
+    in_group = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(*before)
+    earlier = (
+        entries.groupBy(*group, "_bucket")
+        .agg(F.sum("m").alias("_rows"))
+        .select(*group, "_bucket", F.coalesce(F.sum("_rows").over(in_group), F.lit(0)).alias("_earlier"))
     )
-    return (
-        level1.join(level2.select(*group, t, "in_bucket"), [*group, t])
-        .join(level3, [*group, "bucket"])
-        .select(
-            *group, t, v, "copies",
-            (F.col("in_group") + F.col("in_bucket") + F.col("in_time") + F.lit(1)).alias("position"),
-        )
+    placed = entries.withColumn("_place", F.coalesce(F.sum("m").over(in_bucket), F.lit(0)))
+    return placed.join(earlier, [*group, "_bucket"]).select(
+        *group, time_col, value_col, F.col("m").alias("copies"), (F.col("_earlier") + F.col("_place") + 1).alias("position")
     )

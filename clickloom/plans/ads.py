@@ -80,14 +80,18 @@ SELECT province, ad, click_count, click_count / sum(click_count) OVER (PARTITION
 """
 
 
+# Epoch milliseconds of the first moment after the year 9999.
+_YEAR_10000_MS = 253_402_300_800_000
+
+
 def click_time_floor(ms_text: Column, unit_ms: int) -> Column:
     """The UTC wall-clock start of the ``unit_ms`` period holding an epoch-ms text,
     as ``timestamp_ntz`` (independent of the session time zone); null unless
-    the text is ASCII digits."""
+    the text is ASCII digits and its year at most 9999."""
     ms = F.when(ms_text.rlike("\\A[0-9]+\\z"), ms_text.try_cast("bigint"))
-    seconds = F.floor(ms / F.lit(unit_ms)) * F.lit(unit_ms // 1000)
+    seconds = F.when(ms < _YEAR_10000_MS, (ms - ms % F.lit(unit_ms)) / F.lit(1000))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,0)"))
+    return epoch + F.make_dt_interval(secs=F.floor(seconds).cast("decimal(18,0)"))
 
 
 def clicks_per_period(log: DataFrame, unit_ms: int, name: str) -> DataFrame:

@@ -118,9 +118,19 @@ SELECT {VISIT_COLUMNS_SQL} FROM visit_actions UNION ALL SELECT {VISIT_COLUMNS_SQ
 """
 
 
+def _met_by(visits: DataFrame, landed: DataFrame) -> DataFrame:
+    """The visit rows that share session and action time with a landed row.
+
+    Only these can equal one, so the whole-row comparison that follows
+    shuffles few of the table's rows at full width. Neither column is null."""
+    keys = landed.select("session_id", "action_time").distinct()
+    return visits.select(*VISIT_COLUMNS).join(keys, ["session_id", "action_time"], "left_semi").select(*VISIT_COLUMNS)
+
+
 def redelivered_visit_rows(visits: DataFrame, lines: DataFrame) -> DataFrame:
     """Each distinct landed row that the visit table already holds, once."""
-    return intersect_distinct(ingest_visit_log(lines), visits.select(*VISIT_COLUMNS))
+    landed = ingest_visit_log(lines)
+    return intersect_distinct(landed, _met_by(visits, landed))
 
 
 REDELIVERED_VISIT_ROWS_SQL = f"""
@@ -131,7 +141,8 @@ SELECT {VISIT_COLUMNS_SQL} FROM landed INTERSECT SELECT {VISIT_COLUMNS_SQL} FROM
 
 def new_visit_rows(visits: DataFrame, lines: DataFrame) -> DataFrame:
     """Parsed landed rows equal to no visit row, each copy kept."""
-    return subtract_rows(ingest_visit_log(lines), visits.select(*VISIT_COLUMNS))
+    landed = ingest_visit_log(lines)
+    return subtract_rows(landed, _met_by(visits, landed))
 
 
 NEW_VISIT_ROWS_SQL = f"""
@@ -213,18 +224,20 @@ def read_ingested_visits(spark: SparkSession, *roots: str, base_path: str | None
 
     Several roots read together need ``base_path``, their common parent."""
     schema = T.StructType(
-        [T.StructField("file_path", T.StringType())] + VISIT_SCHEMA.fields + [T.StructField(DATE_PARTITION, T.StringType())]
+        [T.StructField("file_path", T.StringType())]
+        + VISIT_SCHEMA.fields
+        + [T.StructField("status", T.StringType()), T.StructField(DATE_PARTITION, T.StringType())]
     )
     reader = spark.read.schema(schema)
     if base_path:
         reader = reader.option("basePath", base_path)
-    return reader.parquet(*[f"{r}/status={VALID}" for r in roots]).select(*VISIT_COLUMNS)
+    return reader.parquet(*roots).where(F.col("status") == VALID).select(*VISIT_COLUMNS)
 
 
 def read_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """The invalid lines written by :func:`ingest_visit_files`: ``file_path, value, reason``."""
-    schema = "file_path string, value string, reason string"
-    return spark.read.schema(schema).parquet(f"{root}/status={QUARANTINE}")
+    schema = f"file_path string, value string, reason string, status string, {DATE_PARTITION} string"
+    return spark.read.schema(schema).parquet(root).where(F.col("status") == QUARANTINE).select("file_path", "value", "reason")
 
 
 def merge_into_table(spark: SparkSession, root: str, lines: DataFrame) -> int:

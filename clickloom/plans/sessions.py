@@ -17,14 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.ranking import top_k
-from clickloom.operators.sequences import (
-    FROM_SESSION,
-    fits_one_window,
-    next_in_group,
-    ordered_positions,
-    pair_totals,
-    value_entries,
-)
+from clickloom.operators.sequences import ordered_positions, pair_totals
 
 FUNNEL_PAGES = (1, 2, 3, 4, 5, 6, 7)
 SESSION = ["session_id"]
@@ -42,9 +35,9 @@ def _is_step(pages: Sequence[int]):
     return cond
 
 
-def page_transition_counts(visits: DataFrame, max_group_rows=FROM_SESSION) -> DataFrame:
+def page_transition_counts(visits: DataFrame) -> DataFrame:
     """Occurrences of every page-to-page jump inside sessions."""
-    pairs = pair_totals(visits, SESSION, "action_time", "page_id", max_group_rows=max_group_rows)
+    pairs = pair_totals(visits, SESSION, "action_time", "page_id")
     return pairs.select(
         F.col("from_value").alias("from_page"), F.col("to_value").alias("to_page"), F.col("pairs").alias("jumps")
     )
@@ -57,47 +50,32 @@ SELECT page_id AS from_page, nxt AS to_page, count(*) AS jumps FROM s WHERE nxt
 """
 
 
-def _rates(jumps: DataFrame, page_visits: DataFrame, keep: list[str]) -> DataFrame:
-    return jumps.join(page_visits, [*keep, "from_page"]).select(
-        *keep, "from_page", "to_page", "jumps", "visits", (F.col("jumps") / F.col("visits")).alias("rate")
-    )
-
-
-def _conversion(visits: DataFrame, group: list[str], keep: list[str], pages: Sequence[int],
-                max_group_rows=FROM_SESSION) -> DataFrame:
-    if fits_one_window(visits, group, max_group_rows):
-        # Every row paired with its successor (null at a session's end): the
-        # pair counts give the jumps, and summed per page, the visits.
-        per_pair = next_in_group(visits, group, "action_time", "page_id").groupBy(
-            *keep, F.col("from_value").alias("from_page"), F.col("to_value").alias("to_page")
-        ).agg(F.count(F.lit(1)).alias("jumps"))
-        visits_of_page = F.sum("jumps").over(Window.partitionBy(*keep, "from_page"))
-        return (
-            per_pair.withColumn("visits", visits_of_page)
-            .where(_is_step(pages))
-            .select(*keep, "from_page", "to_page", "jumps", "visits", (F.col("jumps") / F.col("visits")).alias("rate"))
+def _conversion(visits: DataFrame, group: list[str], keep: list[str], pages: Sequence[int]) -> DataFrame:
+    """Every row of a page starts one pair (the last of a session without a next page),
+    so one set of pair counts gives both the jumps and the visits."""
+    pairs = pair_totals(visits, group, "action_time", "page_id", keep=keep, with_ends=True)
+    visits_of_page = F.sum("pairs").over(Window.partitionBy(*keep, "from_value"))
+    return (
+        pairs.select(
+            *keep,
+            F.col("from_value").alias("from_page"),
+            F.col("to_value").alias("to_page"),
+            F.col("pairs").alias("jumps"),
+            visits_of_page.alias("visits"),
         )
-    entries = value_entries(visits, group, "action_time", "page_id")
-    pairs = pair_totals(visits, group, "action_time", "page_id", keep=keep, entries=entries)
-    jumps = pairs.select(
-        *keep, F.col("from_value").alias("from_page"), F.col("to_value").alias("to_page"), F.col("pairs").alias("jumps")
-    ).where(_is_step(pages))
-    page_visits = entries.groupBy(*keep, F.col("page_id").alias("from_page")).agg(F.sum("m").alias("visits"))
-    return _rates(jumps, page_visits, keep)
+        .where(_is_step(pages))
+        .select(*keep, "from_page", "to_page", "jumps", "visits", (F.col("jumps") / F.col("visits")).alias("rate"))
+    )
 
 
-def page_conversion(visits: DataFrame, pages: Sequence[int] = FUNNEL_PAGES,
-                    max_group_rows=FROM_SESSION) -> DataFrame:
+def page_conversion(visits: DataFrame, pages: Sequence[int] = FUNNEL_PAGES) -> DataFrame:
     """Jump rates along a page funnel.
 
     For each step (a, b): jumps a -> b over all sessions, divided by every
     visit row on page a (any action, session ends included). Steps without
     jumps are absent. Both counts come from one aggregate of the visit table.
-    Sessions are paired in one window when the largest holds at most
-    ``max_group_rows`` rows, else by the three-level plan that never puts a
-    whole session in one task.
     """
-    return _conversion(visits, SESSION, [], pages, max_group_rows)
+    return _conversion(visits, SESSION, [], pages)
 
 
 PAGE_CONVERSION_SQL = """
@@ -110,14 +88,13 @@ SELECT from_page, to_page, jumps, visits, jumps / visits AS rate FROM j JOIN v O
 """
 
 
-def page_conversion_by_day(visits: DataFrame, pages: Sequence[int] = FUNNEL_PAGES,
-                           max_group_rows=FROM_SESSION) -> DataFrame:
+def page_conversion_by_day(visits: DataFrame, pages: Sequence[int] = FUNNEL_PAGES) -> DataFrame:
     """Funnel jump rates per day (first 10 characters of the action time).
 
     Sessions are split per day: rows of one session on two days form two
     sequences, and visits count the rows of that day."""
     with_day = visits.withColumn("day", F.substring("action_time", 1, 10))
-    return _conversion(with_day, ["session_id", "day"], ["day"], pages, max_group_rows)
+    return _conversion(with_day, ["session_id", "day"], ["day"], pages)
 
 
 PAGE_CONVERSION_BY_DAY_SQL = """

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.visits import VISIT_COLUMNS
 from clickloom.operators.ranking import top_n_per_group
-from clickloom.operators.sequences import consecutive_pairs
+from clickloom.operators.sequences import pair_totals
 from clickloom.plans import ads as ad_plans
 from clickloom.plans import categories as category_plans
 from clickloom.plans import landing as landing_plans
@@ -94,7 +94,7 @@ def start_session_entries(visits: DataFrame, output: str, checkpoint: str, avail
 def current_page_conversion(spark: SparkSession, output: str, pages=session_plans.FUNNEL_PAGES) -> DataFrame:
     """Funnel jump rates over the running session entries."""
     entries = latest_rows(spark, output, ["session_id", "action_time", "page_id"])
-    pairs = consecutive_pairs(entries, ["session_id"], "action_time", "page_id", entries=entries)
+    pairs = pair_totals(entries, ["session_id"], "action_time", "page_id", entries=entries)
     steps = session_plans.funnel_steps(pages)
     cond = F.lit(False)
     for a, b in steps:

@@ -98,12 +98,3 @@ def test_job_matches_sql_on_small_tables(spark, small_tables, small_con, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql_on_odd_tables(spark, odd_tables, odd_con, name):
     assert_same(getattr(jobs, name)(spark, odd_tables), odd_con, CASES[name])
-
-
-@pytest.mark.parametrize("name", ["page_conversion", "page_conversion_by_day", "page_transition_counts"])
-def test_session_pairs_without_the_one_window_shortcut(spark, odd_tables, odd_con, name):
-    from clickloom.plans import sessions
-    from clickloom.sources.tables import read_table
-
-    visits = read_table(spark, odd_tables, "visit_actions")
-    assert_same(getattr(sessions, name)(visits, max_group_rows=None), odd_con, CASES[name])

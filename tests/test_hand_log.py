@@ -42,16 +42,14 @@ def test_top_cities_per_category(visits):
     assert got == [("5", 1, 1), ("5", 2, 1), ("6", 2, 2)]
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 10**9])
-def test_page_conversion(visits, max_group_rows):
-    result = sessions.page_conversion(visits, max_group_rows=max_group_rows)
+def test_page_conversion(visits):
+    result = sessions.page_conversion(visits)
     got = sorted((r["from_page"], r["to_page"], r["rate"]) for r in result.collect())
     assert got == [(1, 2, pytest.approx(1 / 3)), (2, 3, pytest.approx(1 / 2)), (3, 4, 1.0)]
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 10**9])
-def test_page_conversion_counts_detours_and_ties(visits, max_group_rows):
-    counts = sessions.page_transition_counts(visits, max_group_rows=max_group_rows)
+def test_page_conversion_counts_detours_and_ties(visits):
+    counts = sessions.page_transition_counts(visits)
     pairs = {(r["from_page"], r["to_page"]): r["jumps"] for r in counts.collect()}
     assert pairs == {(1, 2): 1, (2, 3): 1, (3, 4): 1, (1, 9): 1, (9, 2): 1}
     assert sum(pairs.values()) == 8 - 3

@@ -72,3 +72,24 @@ def test_ad_ingest_totals(spark, odd_tables, tmp_path):
     totals = ads.ingest_ad_files(log, str(tmp_path / "ads"))
     assert totals["clicks"] == ads.ingest_ad_log(log).count()
     assert totals["lines"] == log.count() == totals["clicks"] + totals["short_lines"]
+
+
+def test_runs_with_lines_of_one_kind_stay_readable(spark, tmp_path):
+    from clickloom.plans import landing
+
+    # Log lines made up for the test.
+    valid = "2026-03-01_1_s_2_2026-03-01 10:00:00_null_-1_-1_null_null_null_null_3"
+    for name, line in (("good", valid), ("bad", "no visit")):
+        root = str(tmp_path / name)
+        landing.ingest_visit_files(spark.createDataFrame([("f", line)], "file_path string, value string"), root)
+        assert landing.read_ingested_visits(spark, root).count() == (name == "good")
+        assert landing.read_quarantined_lines(spark, root).count() == (name == "bad")
+
+
+def test_click_times_of_any_length(spark):
+    from clickloom.plans import ads
+
+    # Click lines made up for the test.
+    times = ["1772323200123", "1772323200123456", "9223372036854775807"]
+    log = spark.createDataFrame([("f", f"{ms} 1 2 3 4") for ms in times], "file_path string, value string")
+    assert [r["clicks"] for r in ads.clicks_per_period(log, 3_600_000, "hour").collect()] == [1]

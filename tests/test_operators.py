@@ -141,8 +141,7 @@ def _brute_pairs(rows):
     return out
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 10**9])
-def test_consecutive_pairs_match_a_brute_force_walk(spark, max_group_rows):
+def test_consecutive_pairs_match_a_brute_force_walk(spark):
     rnd = random.Random(7)
     rows = []
     for g in range(6):
@@ -155,15 +154,14 @@ def test_consecutive_pairs_match_a_brute_force_walk(spark, max_group_rows):
     df = _df(spark, rows, "g string, t string, v long")
     got = {
         (r["from_value"], r["to_value"]): r["pairs"]
-        for r in sequences.pair_totals(df, ["g"], "t", "v", max_group_rows=max_group_rows).collect()
+        for r in sequences.pair_totals(df, ["g"], "t", "v").collect()
     }
     assert got == _brute_pairs(rows)
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 10**9])
-def test_consecutive_pairs_on_one_row_groups_and_ties(spark, max_group_rows):
+def test_consecutive_pairs_on_one_row_groups_and_ties(spark):
     df = _df(spark, [("a", "t1", 3), ("b", "t1", 2), ("b", "t1", 1), ("b", "t1", 2)], "g string, t string, v long")
-    pairs = sequences.pair_totals(df, ["g"], "t", "v", max_group_rows=max_group_rows)
+    pairs = sequences.pair_totals(df, ["g"], "t", "v")
     got = {(r["from_value"], r["to_value"]): r["pairs"] for r in pairs.collect()}
     assert got == {(1, 2): 1, (2, 2): 1}
 
@@ -174,8 +172,7 @@ def test_window_free_first_rows(spark):
     assert [r[0] for r in relational.first_rows(df, [F.desc("v")], 1).collect()] == [4]
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 10**9])
-def test_ordered_positions_match_a_brute_force_walk(spark, max_group_rows):
+def test_ordered_positions_match_a_brute_force_walk(spark):
     rnd = random.Random(11)
     rows = []
     for g in range(5):
@@ -184,7 +181,7 @@ def test_ordered_positions_match_a_brute_force_walk(spark, max_group_rows):
             rows.append((f"s{g}", f"2024-01-01 {rnd.randint(0, 3):02d}:00:{rnd.randint(0, 4):02d}", rnd.randint(1, 4)))
     rows += rows[:25]
     df = _df(spark, rows, "g string, t string, v long")
-    got = {(r["g"], r["t"], r["v"]): (r["position"], r["copies"]) for r in sequences.ordered_positions(df, ["g"], "t", "v", max_group_rows=max_group_rows).collect()}
+    got = {(r["g"], r["t"], r["v"]): (r["position"], r["copies"]) for r in sequences.ordered_positions(df, ["g"], "t", "v").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         seq = sorted((t, v) for gg, t, v in rows if gg == g)
@@ -194,41 +191,16 @@ def test_ordered_positions_match_a_brute_force_walk(spark, max_group_rows):
     assert got == want
 
 
-def _broadcast_hinted(df):
-    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-
-def test_bounded_broadcast_hints_only_small_sides(spark):
-    small = spark.range(5)
-    assert _broadcast_hinted(relational.bounded_broadcast(small, max_rows=5))
-    assert not _broadcast_hinted(relational.bounded_broadcast(small, max_rows=4))
-
-
 def test_semi_join_keeps_rows_with_known_keys(spark):
     df = _df(spark, [(1, "a"), (2, "b"), (2, "c"), (3, "d")], "k int, v string")
     keys = _df(spark, [(2,), (2,), (3,)], "k int")
     assert sorted(tuple(r) for r in relational.semi_join(df, keys, "k").collect()) == [(2, "b"), (2, "c"), (3, "d")]
 
 
-@pytest.mark.parametrize("max_group_rows", [None, 10**9])
-def test_pairs_from_counted_entries(spark, max_group_rows):
+def test_pairs_from_counted_entries(spark):
     rows = [("a", "t1", 1), ("a", "t1", 1), ("a", "t2", 2), ("a", "t2", 3), ("a", "t2", 3), ("a", "t2", 3), ("b", "t9", 5)]
     df = _df(spark, rows, "g string, t string, v long")
     entries = sequences.value_entries(df, ["g"], "t", "v")
-    pairs = sequences.pair_totals(df, ["g"], "t", "v", entries=entries, max_group_rows=max_group_rows)
+    pairs = sequences.pair_totals(df, ["g"], "t", "v", entries=entries)
     got = {(r["from_value"], r["to_value"]): r["pairs"] for r in pairs.collect()}
     assert got == _brute_pairs(rows) == {(1, 1): 1, (1, 2): 1, (2, 3): 1, (3, 3): 2}
-
-
-def test_one_window_limit_comes_from_the_session(spark):
-    df = _df(spark, [("a", "t1", 1), ("a", "t2", 2), ("b", "t1", 3)], "g string, t string, v long")
-    assert sequences.fits_one_window(df, ["g"])
-    spark.conf.set(sequences.MAX_GROUP_ROWS_SETTING, "1")
-    try:
-        assert not sequences.fits_one_window(df, ["g"])
-        got = {(r["from_value"], r["to_value"]): r["pairs"] for r in sequences.pair_totals(df, ["g"], "t", "v").collect()}
-        assert got == {(1, 2): 1}
-    finally:
-        spark.conf.unset(sequences.MAX_GROUP_ROWS_SETTING)
-    assert sequences.fits_one_window(df, ["g"], max_group_rows=2)
-    assert not sequences.fits_one_window(df, ["g"], max_group_rows=None)

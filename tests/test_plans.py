@@ -66,6 +66,5 @@ def test_words_and_funnel_do_not_depend_on_partitioning(spark, small_tables, par
     lines = read_table(spark, small_tables, "text_lines")
     visits = read_table(spark, small_tables, "visit_actions")
     assert sorted(text.word_count(lines.repartition(partitions)).collect()) == sorted(text.word_count(lines).collect())
-    for max_rows in (None, 10**9):
-        got = sessions.page_conversion(visits.repartition(partitions), max_group_rows=max_rows).collect()
-        assert sorted(got) == sorted(sessions.page_conversion(visits).collect())
+    got = sessions.page_conversion(visits.repartition(partitions)).collect()
+    assert sorted(got) == sorted(sessions.page_conversion(visits).collect())
