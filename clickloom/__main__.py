@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     parser.add_argument("--output", default=None, help="write the result as Parquet to this new folder")
+    parser.add_argument("--work-dir", default=None, help="folder in which a load, merge or stream continues")
     args = parser.parse_args(argv)
     names = job_names()
     if args.list:
@@ -40,8 +41,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in names or not args.tables_dir:
         parser.error(f"give a job ({', '.join(names)}) and a tables folder")
+    job = getattr(jobs, args.job)
+    if args.work_dir and "work_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no progress, so it takes no --work-dir")
     spark = build_session(args.master, app_name=f"clickloom-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **({"work_dir": args.work_dir} if args.work_dir else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -10,6 +10,8 @@ read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans import (
@@ -119,7 +121,7 @@ def explode_paid_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_funnel_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (category, city): click, order and payment touches and how clicks."""
+    """Per (category, city): click, order and payment touches, orders per click and payments per order."""
     return categories.category_funnel_by_city(_visits(spark, tables_dir))
 
 
@@ -272,13 +274,16 @@ def search_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ad-click jobs ------------------------------------------------------------------
 
 def ingest_ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Province and ad of every line with at least five fields, with its file."""
-    return ads.ingest_ad_log(_ad_log(spark, tables_dir))
+    """Write province and ad of every line with at least five fields, and shorter lines apart; returns the former."""
+    root = fresh_work_path(spark, "ingest_ad_log")
+    ads.ingest_ad_files(_ad_log(spark, tables_dir), root)
+    return ads.read_ingested_ads(spark, root)
 
 
 def top_ads_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three most clicked ads of each province (ties by ad text)."""
-    return ads.top_ads_per_province(_ad_log(spark, tables_dir))
+    """The three most clicked ads of each province (ties by ad text); read and skipped lines are counted on the way."""
+    result, _ = ads.top_ads_per_province_counted(_ad_log(spark, tables_dir))
+    return result
 
 
 def top_ads_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,8 +304,10 @@ def ad_clicks_by_province_hour(spark: SparkSession, tables_dir: str) -> DataFram
 # Landed visit-log jobs -------------------------------------------------------------
 
 def ingest_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed visit records of every valid landed line, repeats kept."""
-    return landing.ingest_visit_log(_landed(spark, tables_dir))
+    """Write valid landed lines as typed visit records by day, and invalid ones with a reason; returns the records."""
+    root = fresh_work_path(spark, "ingest_visit_log")
+    landing.ingest_visit_files(_landed(spark, tables_dir), root)
+    return landing.read_ingested_visits(spark, root)
 
 
 def ingest_line_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,9 +340,12 @@ def new_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.new_visit_rows(_visits(spark, tables_dir), _landed(spark, tables_dir))
 
 
-def merge_landed_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The visit table after merging the landed rows it does not hold yet."""
-    return landing.merge_landed_visits(_visits(spark, tables_dir), _landed(spark, tables_dir))
+def merge_landed_visits(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Add the landed rows that the visit table lacks; returns the merged table.
+
+    The added rows stay in ``work_dir``, and a later merge there counts them as part of the table."""
+    root = work_dir or fresh_work_path(spark, "merge_landed_visits")
+    return landing.merge_into_table(_visits(spark, tables_dir), _landed(spark, tables_dir), root)
 
 
 # Bucket jobs ----------------------------------------------------------------------
@@ -453,18 +463,15 @@ def route_users_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Incremental loading and the all-reports run ------------------------------------------
 
 
-def load_new_visit_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the landed files into a fresh table folder, then runs again (a
-    no-op, since every file is loaded) and returns the loaded table."""
-    root = fresh_work_path(spark, "load_new_visit_files")
-    lines = _landed(spark, tables_dir)
-    loading.load_new_files(spark, lines, root)
-    loading.load_new_files(spark, lines, root)
+def load_new_visit_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the landed files that the table in ``work_dir`` lacks; returns the whole loaded table."""
+    root = work_dir or fresh_work_path(spark, "load_new_visit_files")
+    loading.load_new_files(spark, _landed(spark, tables_dir), root)
     return loading.read_loaded(spark, root)
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the landed visit lines, merge them into the visit records, and."""
+    """Ingest the landed visit lines, merge them into the visit records, and write six reports over them."""
     return reports.run_all_reports(
         spark,
         _visits(spark, tables_dir),
@@ -476,87 +483,48 @@ def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Streaming jobs: each streams the table's files to the end (available-now
-# trigger) into a fresh folder, then reads the current result ---------------------------
+# trigger), then reads the current result. Progress stays in ``work_dir`` (a new
+# folder by default), so a later run there takes only the files that are new --------------
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = fresh_work_path(spark, name)
-    return f"{root}/output", f"{root}/checkpoint"
+def _stream(spark: SparkSession, tables_dir: str, table: str, start: Callable, root: str) -> str:
+    """Run the stream that ``start`` makes over the files of ``table``; returns its output folder."""
+    rows = stream_common.stream_table(spark, tables_dir, table, max_files_per_trigger=stream_common.FILES_PER_TRIGGER)
+    stream_common.run_to_end(start(rows, f"{root}/output", f"{root}/checkpoint"))
+    return f"{root}/output"
 
 
-def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Word counts kept by a stream over the text lines."""
-    output, checkpoint = _stream_paths(spark, "word_count_stream")
-    lines = stream_common.stream_table(
-        spark,
-        tables_dir,
-        "text_lines",
-        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
-    )
-    stream_common.run_to_end(streams.start_word_count(lines, output, checkpoint))
-    return streams.current_word_count(spark, output)
+    root = work_dir or fresh_work_path(spark, "word_count_stream")
+    return streams.current_word_count(spark, _stream(spark, tables_dir, "text_lines", streams.start_word_count, root))
 
 
-def category_counters_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_counters_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Category counters kept by a stream over the visit rows."""
-    output, checkpoint = _stream_paths(spark, "category_counters_stream")
-    visits = stream_common.stream_table(
-        spark,
-        tables_dir,
-        "visit_actions",
-        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
-    )
-    stream_common.run_to_end(streams.start_category_counters(visits, output, checkpoint))
-    return streams.current_category_counters(spark, output)
+    root = work_dir or fresh_work_path(spark, "category_counters_stream")
+    return streams.current_category_counters(spark, _stream(spark, tables_dir, "visit_actions", streams.start_category_counters, root))
 
 
-def top_ads_per_province_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_ads_per_province_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each province's top three ads over click counts kept by a stream."""
-    output, checkpoint = _stream_paths(spark, "top_ads_per_province_stream")
-    log = stream_common.stream_table(
-        spark,
-        tables_dir,
-        "ad_click_log",
-        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
-    )
-    stream_common.run_to_end(streams.start_ad_counts(log, output, checkpoint))
-    return streams.current_top_ads_per_province(spark, output)
+    root = work_dir or fresh_work_path(spark, "top_ads_per_province_stream")
+    return streams.current_top_ads_per_province(spark, _stream(spark, tables_dir, "ad_click_log", streams.start_ad_counts, root))
 
 
-def ad_clicks_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ad_clicks_per_minute_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clicks per province and minute kept by a stream, late lines included."""
-    output, checkpoint = _stream_paths(spark, "ad_clicks_per_minute_stream")
-    log = stream_common.stream_table(
-        spark,
-        tables_dir,
-        "ad_click_log",
-        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
-    )
-    stream_common.run_to_end(streams.start_ad_clicks_per_minute(log, output, checkpoint))
-    return streams.current_ad_clicks_per_minute(spark, output)
+    root = work_dir or fresh_work_path(spark, "ad_clicks_per_minute_stream")
+    return streams.current_ad_clicks_per_minute(spark, _stream(spark, tables_dir, "ad_click_log", streams.start_ad_clicks_per_minute, root))
 
 
-def page_conversion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def page_conversion_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Funnel jump rates over session entries kept by a stream."""
-    output, checkpoint = _stream_paths(spark, "page_conversion_stream")
-    visits = stream_common.stream_table(
-        spark,
-        tables_dir,
-        "visit_actions",
-        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
-    )
-    stream_common.run_to_end(streams.start_session_entries(visits, output, checkpoint))
-    return streams.current_page_conversion(spark, output)
+    root = work_dir or fresh_work_path(spark, "page_conversion_stream")
+    return streams.current_page_conversion(spark, _stream(spark, tables_dir, "visit_actions", streams.start_session_entries, root))
 
 
-def ingest_visit_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_visit_log_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Typed visit records written by a stream over landed visit-log lines."""
-    root = fresh_work_path(spark, "ingest_visit_log_stream")
-    lines = stream_common.stream_table(
-        spark,
-        tables_dir,
-        "visit_log_lines",
-        max_files_per_trigger=stream_common.FILES_PER_TRIGGER,
-    )
-    stream_common.run_to_end(streams.start_visit_log_ingest(lines, f"{root}/table", f"{root}/checkpoint"))
-    return streams.current_ingested_visits(spark, f"{root}/table")
+    root = work_dir or fresh_work_path(spark, "ingest_visit_log_stream")
+    return streams.current_ingested_visits(spark, _stream(spark, tables_dir, "visit_log_lines", streams.start_visit_log_ingest, root))

@@ -148,6 +148,12 @@ def ingest_ad_files(log: DataFrame, root: str) -> dict:
     return dict(metrics.get)
 
 
+def read_ingested_ads(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path, province, ad`` of the clicks written by :func:`ingest_ad_files`."""
+    schema = "file_path string, province string, ad string, status string"
+    return spark.read.schema(schema).parquet(root).where(F.col("status") == "valid").drop("status")
+
+
 def top_ads_per_province_of_files(spark: SparkSession, paths: str | list[str], n: int = TOP_ADS) -> DataFrame:
     """Each province's top ``n`` ads from landed ad-click log files, one row per line."""
     return top_ads_per_province(read_text_lines(spark, paths), n)
@@ -160,8 +166,8 @@ def top_ads_per_province_counted(log: DataFrame, n: int = TOP_ADS):
     gives ``lines``, ``clicks`` and ``short_lines`` (lines with fewer than
     five fields), observed while the lines are read and parsed; nothing is
     scanned twice."""
-    read, lines_seen = observed(log, "ad_lines_read", lines=F.count(F.lit(1)))
-    clicks, clicks_seen = observed(ad_clicks(read), "ad_clicks_parsed", clicks=F.count(F.lit(1)))
+    read, lines_seen = observed(log.select("value"), "ad_lines_read", lines=F.count(F.lit(1)))
+    clicks, clicks_seen = observed(parse_ad_lines(read)[0], "ad_clicks_parsed", clicks=F.count(F.lit(1)))
     result = top_n_per_group(ad_counts(clicks), ["province"], [F.desc("click_count"), F.asc("ad")], n)
 
     def totals() -> dict:

@@ -9,7 +9,9 @@ typed visit rows; invalid ones are set aside with their file and a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,14 +41,19 @@ def ingest_visit_log(lines: DataFrame) -> DataFrame:
 INGEST_VISIT_LOG_SQL = f"WITH {PARSED_LANDED_CTE} SELECT {VISIT_COLUMNS_SQL} FROM landed"
 
 
-def ingest_line_metrics(lines: DataFrame) -> DataFrame:
-    """Per landed file: lines read, valid and invalid."""
+def ingest_line_metrics(lines: DataFrame, totals: Observation | str = "visit_log_lines") -> DataFrame:
+    """Per landed file: lines read, valid and invalid.
+
+    The totals of the run are observed while the result is computed. Give an
+    ``Observation`` to read them afterwards; under a name they reach the
+    session's query listeners."""
     checked = split_visit_lines(lines)
-    return checked.groupBy("file_path").agg(
+    per_file = checked.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("valid_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("invalid_lines"),
     )
+    return per_file.observe(totals, *[F.sum(name).alias(name) for name in ("lines", "valid_lines", "invalid_lines")])
 
 
 INGEST_LINE_METRICS_SQL = f"""
@@ -139,10 +146,14 @@ SELECT {VISIT_COLUMNS_SQL} FROM landed INTERSECT SELECT {VISIT_COLUMNS_SQL} FROM
 """
 
 
+def rows_to_add(visits: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ``landed`` visit records equal to no row of ``visits``, each copy kept."""
+    return subtract_rows(landed, _met_by(visits, landed))
+
+
 def new_visit_rows(visits: DataFrame, lines: DataFrame) -> DataFrame:
     """Parsed landed rows equal to no visit row, each copy kept."""
-    landed = ingest_visit_log(lines)
-    return subtract_rows(landed, _met_by(visits, landed))
+    return rows_to_add(visits, ingest_visit_log(lines))
 
 
 NEW_VISIT_ROWS_SQL = f"""
@@ -208,15 +219,19 @@ def ingest_visit_files(lines: DataFrame, root: str) -> dict:
     by day, with their ``file_path``) and ``root/status=quarantine/`` (the
     invalid lines with ``file_path``, ``value`` and ``reason``). Returns the
     run totals ``lines``, ``valid_lines`` and ``invalid_lines``, gathered
-    while the rows are written (no second pass).
+    while the rows are written (no second pass). Rows of one day are brought
+    together first, and large days split, so files are few and of even size.
     """
     valid = F.col("status") == F.lit(VALID)
     out, metrics = observed(
         checked_visit_rows(lines), "visit_log_ingest",
         lines=F.count(F.lit(1)), valid_lines=F.count_if(valid), invalid_lines=F.count_if(~valid),
     )
-    out.write.mode("errorifexists").partitionBy("status", DATE_PARTITION).parquet(root)
-    return dict(metrics.get)
+    by_day = out.hint("rebalance", "status", DATE_PARTITION)
+    by_day.write.mode("errorifexists").partitionBy("status", DATE_PARTITION).parquet(root)
+    totals = dict(metrics.get)
+    logging.getLogger(__name__).info("visit log lines written to %s: %s", root, totals)
+    return totals
 
 
 def read_ingested_visits(spark: SparkSession, *roots: str, base_path: str | None = None) -> DataFrame:
@@ -240,15 +255,19 @@ def read_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root).where(F.col("status") == QUARANTINE).select("file_path", "value", "reason")
 
 
-def merge_into_table(spark: SparkSession, root: str, lines: DataFrame) -> int:
-    """Merge the valid landed ``lines`` into the versioned visit table at ``root``.
+def merged_visits(visits: DataFrame, root: str) -> DataFrame:
+    """``visits`` with the rows that earlier merges added under ``root``."""
+    return union_all(visits.select(*VISIT_COLUMNS), versioned.read_current(visits.sparkSession, root, VISIT_SCHEMA))
+
+
+def merge_into_table(visits: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """Merge the valid landed ``lines`` into the table made of ``visits`` and the rows added under ``root``.
 
-    The new version holds the current rows plus the landed rows equal to no
-    current row (see :func:`new_visit_rows`); it replaces the current version
-    only when its write commits, so a failed run leaves the table unchanged.
-    Returns the new version number."""
-    current = versioned.read_current(spark, root, VISIT_SCHEMA)
-    return versioned.write_next_version(merge_landed_visits(current, lines), root)
+    Only landed rows equal to no row of the table are written (see
+    :func:`new_visit_rows`). They belong to the table once their write
+    commits, so a failed run leaves it unchanged. Returns the merged table."""
+    versioned.add_rows(new_visit_rows(merged_visits(visits, root), lines), root)
+    return merged_visits(visits, root)
 
 
 def ingest_visit_log_files(spark: SparkSession, paths: str | list[str], root: str) -> dict:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickloom.functions.visits import VISIT_COLUMNS
-from clickloom.operators.setops import subtract_rows, union_all
+from clickloom.functions.visits import VISIT_COLUMNS, VISIT_SCHEMA
+from clickloom.operators.setops import union_all
 from clickloom.plans import ads, categories, landing, sessions, text
 
 REPORTS = (
@@ -35,18 +35,16 @@ def run_all_reports(
 
     The landed lines are parsed once into ``output/landed`` (typed rows by
     day, invalid lines in quarantine, run totals observed on the way). The
-    landed rows the visit records do not hold yet are added, and the merged
-    records are written once to ``output/visits``; every visit report reads
-    them from there, so its lineage starts at that table. Returns one row
-    per output: its name, folder and row count (for ``landed``, the valid
-    lines).
+    landed rows the visit records do not hold yet are written to
+    ``output/added``; every visit report reads them beside ``visits``.
+    Returns one row per output: its name, folder and row count (for
+    ``landed``, the valid lines).
     """
-    landed_path, merged_path = f"{output}/landed", f"{output}/visits"
+    landed_path, added_path = f"{output}/landed", f"{output}/added"
     totals = landing.ingest_visit_files(landed_lines, landed_path)
     landed = landing.read_ingested_visits(spark, landed_path)
-    current = visits.select(*VISIT_COLUMNS)
-    union_all(current, subtract_rows(landed, current)).write.mode("errorifexists").parquet(merged_path)
-    merged = spark.read.parquet(merged_path).select(*VISIT_COLUMNS)
+    landing.rows_to_add(visits, landed).write.mode("errorifexists").parquet(added_path)
+    merged = union_all(visits.select(*VISIT_COLUMNS), spark.read.schema(VISIT_SCHEMA).parquet(added_path))
     results = {
         "word_count": text.word_count(text_lines),
         "top_ads_per_province": ads.top_ads_per_province(ad_log),

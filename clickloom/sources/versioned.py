@@ -1,11 +1,9 @@
-"""A table folder whose rewrites replace it as a whole.
-
-``root/v=<n>/`` holds version ``n``. Spark writes a folder's ``_SUCCESS``
-marker only when the writing job commits, so the current version is the
-highest ``n`` with a marker. A rewrite writes ``n + 1`` beside the current
-version and becomes current at its commit: a failed run leaves the current
-version as it was, and readers never see half a version. Old versions stay
-until removed by the table's owner.
+"""A table folder that grows by whole additions.
+
+``root/v=<n>/`` holds the rows that addition ``n`` brought. Spark writes a
+folder's ``_SUCCESS`` marker only when the writing job commits, and readers
+take marked folders alone: a failed run leaves the table as it was, and
+nobody sees half an addition. Rows already there are never copied.
 """
 
 from __future__ import annotations
@@ -15,36 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.sources import filesystem
 
 
-def _numbers(paths: list[str]) -> list[int]:
-    out = []
-    for p in paths:
-        part = p.rstrip("/").rsplit("/", 2)
-        name = part[-1] if part[-1].startswith("v=") else part[-2]
-        if name.startswith("v=") and name[2:].isdigit():
-            out.append(int(name[2:]))
-    return out
+def _number(path: str) -> int:
+    """``n`` of a path that holds a folder ``v=<n>``."""
+    return next(int(part[2:]) for part in path.split("/") if part.startswith("v=") and part[2:].isdigit())
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """The number of the current (highest committed) version, or None."""
-    committed = _numbers(filesystem.glob(spark, f"{root}/v=*/_SUCCESS"))
-    return max(committed) if committed else None
+def committed_additions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the additions that readers see."""
+    return sorted(map(_number, filesystem.glob(spark, f"{root}/v=[0-9]*/_SUCCESS")))
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The current version of the table."""
-    version = current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root}/v={version}")
+def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The rows of all committed additions; none for a new folder."""
+    numbers = committed_additions(spark, root)
+    if not numbers:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/v={n}" for n in numbers])
 
 
-def write_next_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version (after every version folder present,
-    committed or not) and return its number."""
-    spark = df.sparkSession
-    taken = _numbers(filesystem.glob(spark, f"{root}/v=*"))
-    version = max(taken) + 1 if taken else 0
-    df.write.mode("errorifexists").parquet(f"{root}/v={version}")
-    return version
+def add_rows(df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next addition (after every folder present, committed or not); returns its number."""
+    taken = [_number(path) for path in filesystem.glob(df.sparkSession, f"{root}/v=[0-9]*")]
+    number = max(taken, default=-1) + 1
+    df.write.mode("errorifexists").parquet(f"{root}/v={number}")
+    return number

@@ -4,8 +4,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from clickloom import jobs
 from clickloom.plans import landing, loading
 from clickloom.sources.tables import read_table
 from tests.sqlcheck import rows_of
@@ -47,22 +49,41 @@ def test_single_pass_ingest_writes_table_quarantine_and_totals(spark, odd_tables
     assert quarantined.where(F.col("reason").isNull() | F.col("file_path").isNull()).count() == 0
 
 
-def test_merge_replaces_the_table_version_and_is_idempotent(spark, odd_tables, tmp_path):
+def test_merge_writes_only_new_rows_and_is_idempotent(spark, odd_tables, tmp_path):
     from clickloom.sources import versioned
 
     visits = read_table(spark, odd_tables, "visit_actions")
     lines = read_table(spark, odd_tables, "visit_log_lines")
     root = str(tmp_path / "visits")
-    assert versioned.write_next_version(visits, root) == 0
-    # A version folder left without its commit marker (a stopped run) stays invisible.
-    os.makedirs(f"{root}/v=1")
-    pq.write_table(pa.table({"x": [1, 2, 3]}), f"{root}/v=1/part-00000.parquet")
-    assert versioned.current_version(spark, root) == 0
-    assert landing.merge_into_table(spark, root, lines) == 2
-    merged = versioned.read_current(spark, root)
+    # An addition left without its commit marker (a stopped run) stays invisible.
+    os.makedirs(f"{root}/v=0")
+    pq.write_table(pa.table({"x": [1, 2, 3]}), f"{root}/v=0/part-00000.parquet")
+    merged = landing.merge_into_table(visits, lines, root)
+    assert versioned.committed_additions(spark, root) == [1]
     assert rows_of(merged) == rows_of(landing.merge_landed_visits(visits, lines))
-    landing.merge_into_table(spark, root, lines)
-    assert versioned.read_current(spark, root).count() == merged.count()
+    assert versioned.read_current(spark, root, visits.schema).count() == landing.new_visit_rows(visits, lines).count()
+    assert landing.merge_into_table(visits, lines, root).count() == merged.count()
+
+
+def test_line_metrics_expose_run_totals(spark, odd_tables):
+    lines = read_table(spark, odd_tables, "visit_log_lines")
+    totals = Observation()
+    rows = landing.ingest_line_metrics(lines, totals).collect()
+    assert totals.get == {name: sum(r[name] for r in rows) for name in ("lines", "valid_lines", "invalid_lines")}
+    assert totals.get["lines"] == lines.count()
+
+
+def test_jobs_continue_in_their_work_folder(spark, tmp_path):
+    # Log and text lines made up for the test.
+    visit = "2026-03-01_1_s{}_2_2026-03-01 10:00:00_null_-1_-1_null_null_null_null_3"
+    tables, loads, words = (str(tmp_path / name) for name in ("tables", "loads", "words"))
+    for run in (1, 2):
+        for table, line in (("visit_log_lines", visit.format(run)), ("text_lines", "one more")):
+            one = spark.createDataFrame([(f"f{run}", line)], "file_path string, value string")
+            one.coalesce(1).write.mode("append").parquet(f"{tables}/{table}.parquet")
+        assert jobs.load_new_visit_files(spark, tables, loads).count() == run
+        assert {r.n for r in jobs.word_count_stream(spark, tables, words).collect()} == {run}
+    assert loading.loaded_files(spark, loads).select("run").distinct().count() == 2
 
 
 def test_ad_ingest_totals(spark, odd_tables, tmp_path):
