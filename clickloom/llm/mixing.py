@@ -15,6 +15,9 @@ from clickloom.llm.storage import written
 
 DIMENSIONS = ("source", "lang", "topic")
 
+# Target shares by dimension and value.
+Targets = dict[str, dict[str | None, float]]
+
 
 def _words(text: Column) -> Column:
     return F.split(F.coalesce(text.cast("string"), F.lit("")), "[ \\t-\\r]+")
@@ -51,25 +54,42 @@ def with_topics(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     )
 
 
-def flattened_targets(cells: DataFrame, power: float = 0.7, growth: float = 1.25) -> DataFrame:
-    """``cells`` with a target share for each dimension's value: its present share raised to ``power``,
-    but at most ``growth`` times the present share before all are scaled to a sum of 1.
+def _wanted(name: str, share: Column, given: dict[str | None, float] | None, power: float) -> tuple[Column, Column]:
+    """What the caller asks for a value of ``name`` (null if nothing), and its flattened share otherwise."""
+    flat = F.pow(share, F.lit(power))
+    if not given:
+        return F.lit(None).cast("double"), flat
+    if min(given.values()) < 0 or sum(given.values()) > 1 + 1e-9 and name != "topic":
+        raise ValueError(f"target shares of {name} must be at least 0 and sum to at most 1")
+    (first, wanted), *others = given.items()
+    asked = F.when(F.col(name).eqNullSafe(F.lit(first)), F.lit(float(wanted)))
+    for value, wanted in others:
+        asked = asked.when(F.col(name).eqNullSafe(F.lit(value)), F.lit(float(wanted)))
+    return asked, F.when(asked.isNull(), flat).otherwise(0.0)
+
+
+def target_shares(cells: DataFrame, targets: Targets | None = None, power: float = 0.7) -> DataFrame:
+    """``cells`` with a target share for each dimension's value.
 
-    Large sources and languages shrink, small ones grow. The topics of a
-    language share its target in the same way, so the targets agree."""
+    ``targets`` names shares by dimension and value, ``{"source": {"web": 0.2}}``
+    say; a topic's share is the one within its language, so the targets agree.
+    All other values divide what is left in proportion to their present shares
+    raised to ``power``: large ones shrink, small ones grow."""
     total = F.sum("tokens").over(Window.partitionBy())
     for name in DIMENSIONS:
-        share = F.sum("tokens").over(Window.partitionBy(name)) / total
-        cells = cells.withColumn(f"flat_{name}", F.least(F.pow(share, F.lit(power)), F.lit(growth) * share))
-        # Each value counts once in the sum, whatever the number of its cells.
-        cells = cells.withColumn(f"once_{name}", F.col(f"flat_{name}") / F.count("*").over(Window.partitionBy(name)))
-    everything, language = Window.partitionBy(), Window.partitionBy("lang")
-    return (
-        cells.withColumn("target_source", F.col("flat_source") / F.sum("once_source").over(everything))
-        .withColumn("target_lang", F.col("flat_lang") / F.sum("once_lang").over(everything))
-        .withColumn("target_topic", F.col("target_lang") * F.col("flat_topic") / F.sum("once_topic").over(language))
-        .select(*DIMENSIONS, "tokens", *[f"target_{name}" for name in DIMENSIONS])
-    )
+        group = Window.partitionBy("lang") if name == "topic" else Window.partitionBy()
+        # Each value counts once in the sums, whatever the number of its cells.
+        copies = F.count("*").over(Window.partitionBy(name))
+        asked, flat = _wanted(name, F.sum("tokens").over(Window.partitionBy(name)) / total, (targets or {}).get(name), power)
+        cells = cells.withColumn("asked", asked).withColumn("flat", flat).withColumn("copies", copies)
+        cells = cells.withColumn("all_asked", F.coalesce(F.sum(F.col("asked") / F.col("copies")).over(group), F.lit(0.0)))
+        cells = cells.withColumn("all_flat", F.sum(F.col("flat") / F.col("copies")).over(group))
+        left = F.greatest(1 - F.col("all_asked"), F.lit(0.0))
+        # Without other values, those asked for fill the whole; so they do where they ask for more.
+        scale = F.when((F.col("all_flat") == 0) | (F.col("all_asked") > 1), F.try_divide(F.lit(1.0), "all_asked")).otherwise(1.0)
+        share = F.coalesce(F.col("asked") * scale, F.try_divide(F.col("flat") * left, "all_flat"), F.lit(0.0))
+        cells = cells.withColumn(f"target_{name}", share).drop("asked", "flat", "copies", "all_asked", "all_flat")
+    return cells.withColumn("target_topic", F.col("target_lang") * F.col("target_topic"))
 
 
 def rake(cells: DataFrame, highest: float, tolerance: float = 0.002, most_rounds: int = 15) -> DataFrame:
@@ -77,28 +97,33 @@ def rake(cells: DataFrame, highest: float, tolerance: float = 0.002, most_rounds
 
     Iterative proportional fitting: the weights are scaled to one
     dimension's targets after the other until all shares are within
-    ``tolerance``. No weight exceeds ``highest``."""
+    ``tolerance``. No weight exceeds ``highest``; what cells at that weight
+    lack, the others make up for, so the weighted total stays the same."""
     cells = written(cells.withColumn("weight", F.lit(1.0)), "raking")
     total = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0.0))).first()[0]
+    weighted, everything = F.col("weight") * F.col("tokens"), Window.partitionBy()
     for _ in range(most_rounds if total else 0):
         for name in DIMENSIONS:
-            now = F.sum(F.col("weight") * F.col("tokens")).over(Window.partitionBy(name))
-            scaled = F.col("weight") * F.col(f"target_{name}") * F.lit(total) / now
-            cells = cells.withColumn("weight", F.least(scaled, F.lit(highest)))
+            now = F.sum(weighted).over(Window.partitionBy(name))
+            scaled = F.try_divide(F.col("weight") * F.col(f"target_{name}") * F.lit(total), now)
+            cells = cells.withColumn("weight", F.least(F.coalesce(scaled, F.lit(0.0)), F.lit(highest)))
+        free = F.col("weight") < highest
+        missing = F.lit(total) - F.sum(F.when(~free, weighted).otherwise(0.0)).over(everything)
+        filled = F.try_divide(F.col("weight") * missing, F.sum(F.when(free, weighted).otherwise(0.0)).over(everything))
+        cells = cells.withColumn("weight", F.when(free, F.least(F.coalesce(filled, "weight"), F.lit(highest))).otherwise(F.col("weight")))
         cells = written(cells, "raking")
         off = [
-            cells.groupBy(name)
-            .agg(F.abs(F.sum(F.col("weight") * F.col("tokens")) / F.lit(total) - F.first(f"target_{name}")).alias("off"))
+            cells.groupBy(name).agg(F.abs(F.sum(weighted) / F.lit(total) - F.first(f"target_{name}")).alias("off")).select("off")
             for name in DIMENSIONS
         ]
-        if off[0].union(off[1].select(off[1][DIMENSIONS[1]], "off")).union(off[2]).agg(F.max("off")).first()[0] <= tolerance:
+        if off[0].union(off[1]).union(off[2]).agg(F.max("off")).first()[0] <= tolerance:
             break
     return cells
 
 
-def _sampled(described: DataFrame, key: Column, share: float) -> DataFrame:
+def _sampled(described: DataFrame, key: Column, share: float, targets: Targets | None) -> DataFrame:
     cells = described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
-    weights = rake(flattened_targets(written(cells, "cells")), 1 / share).select(
+    weights = rake(target_shares(written(cells, "cells"), targets), 1 / share).select(
         *[F.col(name).alias(f"of_{name}") for name in DIMENSIONS], "weight"
     )
     same_cell = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in DIMENSIONS]
@@ -110,21 +135,22 @@ def _sampled(described: DataFrame, key: Column, share: float) -> DataFrame:
     )
 
 
-def mixture(docs: DataFrame, id_col: str = "doc_id", share: float = 0.6) -> DataFrame:
+def mixture(docs: DataFrame, id_col: str = "doc_id", share: float = 0.6, targets: Targets | None = None) -> DataFrame:
     """Every document's cell, weight and probability, and whether it is in the sample.
 
-    ``share`` is the part of all tokens to keep. A document is drawn by the
+    ``share`` is the part of all tokens to keep, and ``targets`` the shares
+    wanted in the sample (``target_shares``). A document is drawn by the
     hash of its id, so the same ones are drawn each time. Null sources and
     languages are values of their own; null and empty texts count one token.
     Repeated rows share their fate; other columns are ignored. An empty table
     gives no rows."""
     narrow = docs.select(F.col(id_col).alias("doc_id"), "source", "lang", "text")
     described = with_topics(narrow, train_topics(docs)).withColumn("doc_id", F.col("row.doc_id")).drop("row")
-    sampled = _sampled(written(described, "described"), F.col("doc_id"), share)
+    sampled = _sampled(written(described, "described"), F.col("doc_id"), share, targets)
     return sampled.select("doc_id", *DIMENSIONS, F.col("tokens").cast("long").alias("tokens"), "weight", "probability", "sampled")
 
 
-def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", share: float = 0.6) -> DataFrame:
+def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", share: float = 0.6, targets: Targets | None = None) -> DataFrame:
     """The rows of ``docs`` that ``mixture`` draws, with all their columns."""
     described = with_topics(docs, train_topics(docs))
-    return _sampled(described, F.col("row")[id_col], share).where("sampled").select("row.*")
+    return _sampled(described, F.col("row")[id_col], share, targets).where("sampled").select("row.*")
