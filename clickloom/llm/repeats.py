@@ -16,8 +16,8 @@ from clickloom.llm.storage import written
 _SEGMENT = 1 << 19
 _PLACE_BITS = 20
 
-# Different runs around one head that one task compares.
-_RUNS_PER_TASK = 100_000
+# Different runs around one head that one task holds and compares. The passages of more are counted by Spark.
+_RUNS_PER_TASK = 10_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -143,31 +143,37 @@ def remove_repeats(
         found.groupBy("head", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "passages")).alias("at")), "runs"
     )
     whole = found.join(runs.where("copies > 1").select("head", "whole"), ["head", "whole"], "left_semi")
-    parts = F.ceil(F.count("*") / _RUNS_PER_TASK).alias("parts")
-    differing = runs.groupBy("head").agg(parts, F.count("*").alias("n")).where("n > 1").select("head", "parts")
-    edges = runs.join(differing, "head").select("head", "copies", "parts", "at.*")
-    single = _repeated_passages(texts, edges, length)
+    differing = written(runs.groupBy("head").agg(F.count("*").alias("n")).where("n > 1"), "differing")
+    few, many = (differing.where(F.col("n") <= _RUNS_PER_TASK), differing.where(F.col("n") > _RUNS_PER_TASK))
+    edges = lambda heads: runs.join(heads.select("head"), "head").select("head", "copies", "at.*")
+    single = _repeated_passages(texts, edges(few), length)
+    if not many.isEmpty():
+        single = single.union(_counted_passages(texts, edges(many), length))
     spans = whole.select("doc_id", "first", (F.col("passages") - 1 + length).alias("size")).union(
         single
     )
     return _without(texts, spans, with_text)
 
 
+def _with_runs(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    by_text = edges.groupBy("doc_id").agg(F.collect_list(F.struct("head", "first", "passages", "copies")).alias("runs"))
+    return texts.join(by_text, "doc_id")
+
+
 def _repeated_passages(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """Spans (``doc_id``, ``first``, ``size``) of the passages in ``edges`` that more than one of them holds.
 
-    The bytes of the runs around one head meet in a task. Where there are
-    very many, several tasks get them, each for a part of the passages."""
+    The bytes of the runs around one head meet in a task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "head", "parts", "first", "settled", "bytes"]
+        names = ["doc_id", "head", "first", "settled", "bytes"]
         for batch in batches:
             rows = []
             for doc_id, data, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = memoryview(data.as_buffer())
                 for run in runs:
                     end = run["first"] + run["passages"] - 1 + length
-                    rows.append((doc_id, run["head"], run["parts"], run["first"], run["copies"] > 1, bytes(data[run["first"] : end])))
+                    rows.append((doc_id, run["head"], run["first"], run["copies"] > 1, bytes(data[run["first"] : end])))
             if rows:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=names)
 
@@ -175,34 +181,51 @@ def _repeated_passages(texts: DataFrame, edges: DataFrame, length: int) -> DataF
         key, held = None, []
         for batch in batches:
             for row in batch.to_pylist():
-                if (row["head"], row["part"]) != key:
+                if row["head"] != key:
                     yield from _passages_held_twice(held, length)
-                    key, held = (row["head"], row["part"]), []
+                    key, held = row["head"], []
                 held.append(row)
         yield from _passages_held_twice(held, length)
 
-    fields = F.struct("head", "first", "passages", "copies", "parts")
-    by_text = edges.groupBy("doc_id").agg(F.collect_list(fields).alias("runs"))
     return (
-        texts.join(by_text, "doc_id")
-        .mapInArrow(cut, "doc_id long, head long, parts long, first long, settled boolean, bytes binary")
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .repartition("head", "part")
-        .sortWithinPartitions("head", "part")
+        _with_runs(texts, edges)
+        .mapInArrow(cut, "doc_id long, head long, first long, settled boolean, bytes binary")
+        .repartition("head")
+        .sortWithinPartitions("head")
         .mapInArrow(compare, "doc_id long, first long, size long")
     )
 
 
+def _counted_passages(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """The same spans as ``_repeated_passages``, one for each passage, for heads with any number of runs.
+
+    Each passage is a row with its hash, so no task holds the runs of a head."""
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, data, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                data = np.frombuffer(data.as_buffer(), np.uint8)
+                for run in runs:
+                    first, count = run["first"], run["passages"]
+                    hashes = _Hashes(data[first : first + count - 1 + length]).of_length(length).view(np.int64)
+                    columns = [np.full(count, doc_id), np.full(count, run["head"]), hashes, np.arange(first, first + count)]
+                    arrays = [*[pa.array(c, pa.int64()) for c in columns], pa.array(np.full(count, run["copies"] > 1))]
+                    yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "head", "hash", "first", "settled"])
+
+    each = written(
+        _with_runs(texts, edges).mapInArrow(passages, "doc_id long, head long, hash long, first long, settled boolean"), "passages"
+    )
+    twice = each.groupBy("head", "hash").count().where("count > 1").select("head", "hash")
+    return each.where("NOT settled").join(twice, ["head", "hash"], "left_semi").select("doc_id", "first", F.lit(length).cast("long").alias("size"))
+
+
 def _passages_held_twice(runs: list[dict], length: int) -> Iterator[pa.RecordBatch]:
     if len(runs) < 2:
         return
     hashed = [_Hashes(np.frombuffer(run["bytes"], np.uint8)).of_length(length) for run in runs]
     sizes = list(map(len, hashed))
-    every = np.concatenate(hashed)
-    mine = np.flatnonzero(every % np.uint64(runs[0]["parts"]) == np.uint64(runs[0]["part"]))
-    _, inverse, counts = np.unique(every[mine], return_inverse=True, return_counts=True)
-    twice = np.zeros(len(every), bool)
-    twice[mine] = counts[inverse] > 1
+    _, inverse, counts = np.unique(np.concatenate(hashed), return_inverse=True, return_counts=True)
+    twice = counts[inverse] > 1
     rows = []
     for run, found in zip(runs, np.split(twice, np.cumsum(sizes)[:-1])):
         if not run["settled"] and found.any():
