@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,11 +36,60 @@ WINDOW = 3
 STRETCH_SHARE = 0.1
 
 
+class _Page:
+    """The tags of a page, where its elements end, and which of them hold the main text."""
+
+    def __init__(self, page: str):
+        self.tags = [(tag, bool(tag.group(1)), (tag.group(2) or "").lower()) for tag in _TAG.finditer(page)]
+        self.ends: dict[int, int] = {}  # an element that is never closed has none, and hides nothing
+        opened: dict[str, list[int]] = {}
+        self._text, at = [0], 0
+        for i, (tag, closing, name) in enumerate(self.tags):
+            self._text.append(self._text[-1] + len(page[at : tag.start()].strip()))
+            at = tag.end()
+            if not closing:
+                opened.setdefault(name, []).append(i)
+            elif opened.get(name):
+                self.ends[opened[name].pop()] = i
+        self._total = self._text[-1] + len(page[at:].strip())
+        articles = [i for i, (_, closing, name) in enumerate(self.tags) if name in ("article", "main") and not closing]
+        # Comments and teasers are often articles too.
+        self.articles = [i for i in articles if not _AROUND_NAMES.search(self.tags[i][0].group(3) or "")] or articles
+        covered = -1
+        around = [i for i in self.ends if self._looks_around(i, 0)]
+        ends = iter(sorted(around))
+        nearest = next(ends, None)
+        self._free = False  # whether an article stands outside all such elements
+        for article in self.articles:
+            while nearest is not None and nearest < article:
+                covered = max(covered, self.ends[nearest])
+                nearest = next(ends, None)
+            self._free |= article > covered
+
+    def _looks_around(self, i: int, in_article: int) -> bool:
+        tag, closing, name = self.tags[i]
+        if closing or not name or name in _VOID or name in _WHOLE_PAGE:
+            return False
+        return name in _AROUND or name == "header" and in_article < 1 or bool(_AROUND_NAMES.search(tag.group(3) or ""))
+
+    def is_around(self, i: int, in_article: int) -> bool:
+        """Whether an element stands around the main text; one that holds an article or most of the text does not."""
+        if i not in self.ends or not self._looks_around(i, in_article):
+            return False
+        if self.tags[i][2] in _AROUND - {"form"}:
+            return True
+        end = self.ends[i]
+        following = bisect_right(self.articles, i)
+        if following < len(self.articles) and self.articles[following] < end:
+            return False
+        return self._free or 2 * (self._text[end + 1] - self._text[i + 1]) <= self._total
+
+
 def _lines(page: str) -> list[str]:
     """The text of each block in page order; what is stripped outside an article leaves ``WINDOW`` empty lines."""
     lines, parts = [], []
-    closes: dict[str, int] = {}
-    skipped, depth, in_article, at = "", 0, 0, 0
+    parsed = _Page(page)
+    skipped_to, in_article, at = -1, 0, 0
 
     def end_block() -> None:
         line = " ".join(html.unescape("".join(parts)).split())
@@ -47,14 +97,9 @@ def _lines(page: str) -> list[str]:
         if line:
             lines.append(line)
 
-    for tag in _TAG.finditer(page):
-        closing, name, attributes = tag.group(1), (tag.group(2) or "").lower(), tag.group(3) or ""
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-                    at = tag.end()
+    for i, (tag, closing, name) in enumerate(parsed.tags):
+        if i <= skipped_to:
+            at = tag.end()
             continue
         parts.append(page[at : tag.start()])
         at = tag.end()
@@ -64,17 +109,11 @@ def _lines(page: str) -> list[str]:
             end_block()
             if name == "article":
                 in_article += -1 if closing else 1
-        if closing or not name or name in _VOID or name in _WHOLE_PAGE:
-            continue
-        if name in _AROUND or name == "header" and in_article < 1 or _AROUND_NAMES.search(attributes):
-            if name not in closes:
-                closes[name] = max(page.rfind(f"</{name}"), page.lower().rfind(f"</{name}"))
-            if closes[name] > at:  # an element that is never closed hides nothing
-                skipped, depth = name, 1
-                if in_article < 1:
-                    lines += [""] * WINDOW
-    if not skipped:
-        parts.append(page[at:])
+        if parsed.is_around(i, in_article):
+            skipped_to = parsed.ends[i]
+            if in_article < 1:
+                lines += [""] * WINDOW
+    parts.append(page[at:])
     end_block()
     return lines
 
