@@ -29,6 +29,8 @@ _AROUND_NAMES = re.compile(
     re.IGNORECASE,
 )
 _WHOLE_PAGE = frozenset("html body main article".split())
+# Elements that hold paragraphs which belong together.
+_CONTAINERS = frozenset("article center div main section td".split())
 
 # Lines summed by the sliding window, and the share of the densest stretch's
 # text that another stretch needs to count as part of the article.
@@ -85,10 +87,14 @@ class _Page:
         return self._free or 2 * (self._text[end + 1] - self._text[i + 1]) <= self._total
 
 
-def _lines(page: str) -> list[str]:
-    """The text of each block in page order; what is stripped outside an article leaves ``WINDOW`` empty lines."""
+def _lines(page: str) -> tuple[list[str], list[int], list[int], set[int]]:
+    """The text of each block in page order; what is stripped outside an article leaves ``WINDOW`` empty lines.
+
+    Also each line's container, each container's parent (0 is the page), and the containers that are articles."""
     lines, parts = [], []
     parsed = _Page(page)
+    holders, parents, articles, marked = [], [0], set(), set(parsed.articles)
+    inside = [(len(parsed.tags), 0)]  # the end and number of each container around the current tag
     skipped_to, in_article, at = -1, 0, 0
 
     def end_block() -> None:
@@ -96,6 +102,7 @@ def _lines(page: str) -> list[str]:
         parts.clear()
         if line:
             lines.append(line)
+            holders.append(inside[-1][1])
 
     for i, (tag, closing, name) in enumerate(parsed.tags):
         if i <= skipped_to:
@@ -109,13 +116,35 @@ def _lines(page: str) -> list[str]:
             end_block()
             if name == "article":
                 in_article += -1 if closing else 1
+        while inside[-1][0] <= i:
+            inside.pop()
+        if name in _CONTAINERS and i in parsed.ends:
+            if i in marked:
+                articles.add(len(parents))
+            parents.append(inside[-1][1])
+            inside.append((parsed.ends[i], len(parents) - 1))
         if parsed.is_around(i, in_article):
             skipped_to = parsed.ends[i]
             if in_article < 1:
                 lines += [""] * WINDOW
+                holders += [0] * WINDOW
     parts.append(page[at:])
     end_block()
-    return lines
+    return lines, holders, parents, articles
+
+
+def _belongs(lengths: np.ndarray, holders: list[int], parents: list[int], articles: set[int]) -> list[bool]:
+    """For each container, whether it is in an article or beside the text whose lines have these ``lengths``."""
+    held = [0] * len(parents)
+    for length, holder in zip(lengths.tolist(), holders):
+        held[holder] += length
+    for i in range(len(parents) - 1, 0, -1):
+        held[parents[i]] += held[i]
+    own = max(i for i, length in enumerate(held) if 2 * length > held[0])  # the innermost, as inner ones come later
+    found = [own == 0]
+    for i in range(1, len(parents)):
+        found.append(found[parents[i]] or i in articles or i == own or i == parents[own])
+    return found
 
 
 def main_text(page: str | None) -> str:
@@ -123,8 +152,9 @@ def main_text(page: str | None) -> str:
 
     Where the sum over ``WINDOW`` lines rises from nothing, text surges;
     where it falls back to nothing, it dives. A stretch between the two is
-    kept whole, unless it is short beside the longest one."""
-    lines = _lines(_HIDDEN.sub("", page or ""))
+    kept whole, unless it is short beside the longest one and shares neither
+    an article nor a container with it."""
+    lines, holders, parents, articles = _lines(_HIDDEN.sub("", page or ""))
     lengths = np.array([len(line) for line in lines])
     if not lengths.sum():
         return ""
@@ -132,7 +162,13 @@ def main_text(page: str | None) -> str:
     changes = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
     stretches = [(surge, dive - WINDOW + 1) for surge, dive in zip(changes[::2], changes[1::2])]
     totals = [lengths[surge:dive].sum() for surge, dive in stretches]
-    kept = [lines[surge:dive] for (surge, dive), total in zip(stretches, totals) if total >= STRETCH_SHARE * max(totals)]
+    surge, dive = stretches[int(np.argmax(totals))]
+    belongs = _belongs(lengths[surge:dive], holders[surge:dive], parents, articles)
+    kept = [
+        lines[surge:dive]
+        for (surge, dive), total in zip(stretches, totals)
+        if total >= STRETCH_SHARE * max(totals) or any(belongs[holder] for holder in holders[surge:dive])
+    ]
     return "\n".join(line for stretch in kept for line in stretch if line)
 
 
