@@ -84,7 +84,10 @@ def group_limits(counted: DataFrame, min_texts: int = 200) -> DataFrame:
     ``counted`` holds ``lang``, ``source`` and the struct ``counts``. One
     quantile sketch is built per group and measure, over all its texts that
     pass the base rule. A group of fewer than ``min_texts`` such texts takes
-    the merged sketches of its language, and a small language those of all."""
+    the merged sketches of its language, and a small language those of all.
+
+    A group's own limits are never wider than those of its surroundings, so a
+    source full of junk does not set its own standard."""
     sketches = (
         counted.groupBy("lang", "source")
         .agg(
@@ -111,16 +114,26 @@ def group_limits(counted: DataFrame, min_texts: int = 200) -> DataFrame:
             .otherwise(F.col("overall")),
         )
     )
+    # A group that makes up much of its language is held against all texts instead. Word lengths differ by language.
+    outside = F.when(3 * F.col("own.n") <= F.col("by_lang.n"), F.col("by_lang")).otherwise(F.col("overall"))
+    chosen = chosen.withColumn("outside", F.when(F.col("own.n") >= min_texts, outside).otherwise(F.col("used")))
     limits = []
-    for name, (_, slack) in MEASURES.items():
-        low, middle, high = (F.kll_sketch_get_quantile_double(f"used.{name}", F.lit(q)) for q in (LOW, MIDDLE, HIGH))
-        limits += [
-            (middle - SPREADS * (middle - low) - slack).alias(f"{name}_low"),
-            (middle + SPREADS * (high - middle) + slack).alias(f"{name}_high"),
-        ]
+    for name in MEASURES:
+        low, high = _limits("used", name)
+        outer_low, outer_high = _limits("by_lang" if name == "word_length" else "outside", name)
+        if name == "word_length":  # a small language says too little
+            enough = F.col("by_lang.n") >= min_texts
+            outer_low, outer_high = F.when(enough, outer_low), F.when(enough, outer_high)
+        limits += [F.greatest(low, outer_low).alias(f"{name}_low"), F.least(high, outer_high).alias(f"{name}_high")]
     return chosen.select("lang", "source", F.when(F.col("used.n") > 0, F.struct(*limits)).alias("limits"))
 
 
+def _limits(sketches: str, name: str) -> tuple[Column, Column]:
+    low, middle, high = (F.kll_sketch_get_quantile_double(f"{sketches}.{name}", F.lit(q)) for q in (LOW, MIDDLE, HIGH))
+    slack = MEASURES[name][1]
+    return middle - SPREADS * (middle - low) - slack, middle + SPREADS * (high - middle) + slack
+
+
 def _rate(name: str) -> str:
     rate = MEASURES[name][0]
     for count in COUNTS:
