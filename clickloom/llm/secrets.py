@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.storage import written
 
-# A value given to a credential's name, or a long token with a digit.
+# A value given to a credential's name, up to the closing quote or white space, or a long token with a digit.
 _NAMES = "passw(?:or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential"
+_ASSIGNED = rf"(?i:{_NAMES})[\"']?[ \t]{{0,3}}[:=][ \t]{{0,3}}"
 _CANDIDATE = (
-    rf"(?i:{_NAMES})[\"']?[ \t]{{0,3}}[:=][ \t]{{0,3}}[\"']?[^\s\"',;<>]{{6,}}"
-    r"|(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+    rf"{_ASSIGNED}(?:\"[^\s\"]{{6,}}|'[^\s']{{6,}}|[^\s\"']{{6,}})"
+    rf"|(?<![A-Za-z0-9+/_=-])(?![A-Za-z0-9+/_-]{{0,64}}{_ASSIGNED}[\"']?[^\s\"']{{6}})(?=[A-Za-z+/_-]{{0,64}}[0-9])[A-Za-z0-9+/_-]{{16,}}={{0,2}}"
 )
-_VALUE = r"[^\s\"':=]+=*$"
+_BEFORE_VALUE = rf"^{_ASSIGNED}[\"']?"
 
 # Token formats that their issuers publish; a match is a finding for certain.
 _KNOWN_FORMATS = (
@@ -52,7 +53,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     )
     fields = each.select("doc_id", "path", F.col("pos").alias("nth"), F.col("col.found").alias("match"), F.col("col.before").alias("before"))
     upto = Window.partitionBy("doc_id").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
-    value = F.regexp_extract("match", _VALUE, 0)
+    value = F.regexp_replace("match", _BEFORE_VALUE, "")
     return fields.select(
         "doc_id",
         "path",
@@ -150,7 +151,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     def masked(i: Column) -> Column:
         match = F.get(F.col("found"), i)
-        hidden = F.concat(F.regexp_replace(match, _VALUE, ""), F.lit(_MASK))
+        hidden = F.concat(F.regexp_extract(match, _BEFORE_VALUE, 0), F.lit(_MASK))
         return F.concat(F.get(F.col("around"), i), F.coalesce(F.when(F.array_contains("hits", i), hidden).otherwise(match), F.lit("")))
 
     joined = docs.select(F.struct("*").alias("row")).join(hits, F.col("row.doc_id") == F.col("hit_id"), "left")
