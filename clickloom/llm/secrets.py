@@ -128,13 +128,14 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     Returns ``doc_id``, ``nth`` (the candidate's number in its text),
     ``start`` (characters before the value), ``length``, ``value_sha256`` and
     ``score``. Null and empty texts have none, nor has an empty table. Without
-    findings of both labels every candidate is returned with score 1.
+    findings of both labels only the secrets that are certain by
+    ``label_findings`` are returned, with score 1.
     """
     found = written(candidates(docs), "candidates")
     described = written(_described(found, common_words(docs)), "described")
     model = train_filter(label_findings(described) if labelled is None else labelled)
     if model is None:
-        scored = described.withColumn("score", F.lit(1.0))
+        scored = label_findings(described).withColumn("score", F.col("label"))
     else:
         scored = model.transform(described.fillna({"path": ""})).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
     return scored.where(F.col("score") >= threshold).select(
