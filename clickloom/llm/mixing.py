@@ -23,20 +23,21 @@ def _words(text: Column) -> Column:
     return F.split(F.coalesce(text.cast("string"), F.lit("")), "[ \\t-\\r]+")
 
 
-def train_topics(docs: DataFrame, topics: int = 8, sample_size: int = 4_000) -> PipelineModel | None:
-    """Clusters of the words that texts use, from about ``sample_size`` texts chosen by hash; None without texts."""
-    count = docs.count()
-    if not count:
+def train_topics(docs: DataFrame, topics: int = 8) -> PipelineModel | None:
+    """Clusters of the words that texts use, from all texts that are not null; None without any."""
+    hashed = Pipeline(
+        stages=[
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=256),
+            Normalizer(inputCol="counts", outputCol="vector"),
+        ]
+    )
+    texts = docs.where(F.col("text").isNotNull()).select(_words(F.col("text")).alias("words"))
+    vectorizer = hashed.fit(texts)
+    vectors = written(vectorizer.transform(texts).select("vector"), "topic-vectors")
+    if vectors.isEmpty():
         return None
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_size / count)) + 1
-    sample = docs.where(chosen).select(_words(F.col("text")).alias("words"))
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=256),
-        Normalizer(inputCol="counts", outputCol="vector"),
-        KMeans(k=topics, featuresCol="vector", predictionCol="cluster", seed=1, maxIter=10),
-    ]
-    sample = written(sample, "topic-sample")
-    return Pipeline(stages=stages).fit(sample) if not sample.isEmpty() else None
+    clusters = KMeans(k=topics, featuresCol="vector", predictionCol="cluster", seed=1, maxIter=10).fit(vectors)
+    return PipelineModel([*vectorizer.stages, clusters])
 
 
 def with_topics(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
