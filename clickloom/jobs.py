@@ -19,12 +19,15 @@ from clickloom.plans import (
     buckets,
     categories,
     files,
+    journeys,
     landing,
     loading,
     overview,
+    products,
     reports,
     sessions,
     text,
+    users,
 )
 from clickloom.streaming import common as stream_common
 from clickloom.streaming import jobs as streams
@@ -385,6 +388,88 @@ def bucket_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buckets.bucket_arrays(spark, _visits(spark, tables_dir))
 
 
+# Users, journeys and products ---------------------------------------------------------
+
+def inactivity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits rebuilt from each user's pauses of more than 30 minutes."""
+    return users.inactivity_sessions(_visits(spark, tables_dir))
+
+
+def daily_site_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily users, new users, users of the last week, sessions, clicks, orders and payments."""
+    return users.daily_site_kpis(_visits(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-visit day's users that come back, by days since."""
+    return users.user_retention(_visits(spark, tables_dir))
+
+
+def user_city_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's cities as periods from one change to the next."""
+    return users.user_city_history(_visits(spark, tables_dir))
+
+
+def session_funnel_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each session gets through the funnel of pages 1 to 7."""
+    return journeys.session_funnel_depth(_visits(spark, tables_dir))
+
+
+def session_funnel_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions that reach each page of the funnel, and their share."""
+    return journeys.session_funnel_shares(_visits(spark, tables_dir))
+
+
+def search_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches per keyword and the clicks, orders and payments that followed them."""
+    return journeys.search_attribution(_visits(spark, tables_dir))
+
+
+def peak_open_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most sessions open at one moment of each day, and when."""
+    return journeys.peak_open_sessions(_visits(spark, tables_dir))
+
+
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the five products clicked in the most of its sessions."""
+    return products.related_products(_visits(spark, tables_dir))
+
+
+def recommended_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every user, the five products to show next."""
+    return products.recommended_products(_visits(spark, tables_dir))
+
+
+def unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered products that no later payment of their user settled."""
+    return products.unpaid_orders(_visits(spark, tables_dir))
+
+
+def changed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of visits that landed again with another value than the visit table holds."""
+    return landing.changed_redeliveries(_visits(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def session_landed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and landed lines of every session of the visit table."""
+    return landing.session_landed_counts(_visits(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed visit and ad lines that the loaders set aside, with the reason."""
+    return landing.rejected_log_lines(_landed(spark, tables_dir), _ad_log(spark, tables_dir))
+
+
+def late_ad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad-click lines that landed in a later hour than their click."""
+    return ads.late_ad_lines(_ad_log(spark, tables_dir))
+
+
+def text_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the text files with their occurrences and weight per file."""
+    return text.text_search_index(_lines(spark, tables_dir))
+
+
 # File-writing jobs: each writes to a fresh folder under the shared checkpoint folder
 
 def export_word_count_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,8 +70,9 @@ def pair_totals(
         .groupBy(*keep, "from_value", "to_value", "_edge")
         .agg(F.sum("pairs").alias("pairs"))
     )
-    # Summed pairs carry no edge and meet in one window group, bounded by the number of distinct pairs.
-    across = Window.partitionBy(*[F.col("_edge")[name] for name in group]).orderBy(F.col("_edge")["_bucket"])
+    # Pairs without an edge need no neighbour; spread by their own hash, they don't all meet in one task.
+    alone = F.when(F.col("_edge").isNull(), F.xxhash64(*keep, "from_value", "to_value"))
+    across = Window.partitionBy(*[F.col("_edge")[name] for name in group], alone).orderBy(F.col("_edge")["_bucket"])
     linked = summed.withColumn("_follows", F.lead(F.col("_edge")["_first"]).over(across)).withColumn(
         "to_value", F.when(F.col("_edge").isNull(), F.col("to_value")).otherwise(F.col("_follows"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.ranking import top_n_per_group
 from clickloom.operators.relational import observed
-from clickloom.plans.sql_parts import AD_CLICKS_CTE
+from clickloom.plans.sql_parts import AD_CLICKS_CTE, entries_sql
 from clickloom.sources.logs import AD_MIN_FIELDS, ad_fields, parse_ad_lines, read_text_lines
 
 TOP_ADS = 3
@@ -175,3 +175,37 @@ def top_ads_per_province_counted(log: DataFrame, n: int = TOP_ADS):
         return {"lines": lines, "clicks": parsed, "short_lines": lines - parsed}
 
     return result, totals
+
+
+LANDING_SPAN_START_MS = 1_772_323_200_000  # 2026-03-01 00:00:00 UTC
+_HOUR_MS = 3_600_000
+
+
+def _click_ms(text: Column) -> Column:
+    """Epoch milliseconds of a click; null unless the text is ASCII digits within 64-bit range."""
+    return F.when(text.rlike("\\A[0-9]+\\z"), text.try_cast("bigint"))
+
+
+def late_ad_lines(log: DataFrame, span_start_ms: int = LANDING_SPAN_START_MS) -> DataFrame:
+    """Ad-click lines that landed in a later hour than their click, with both hours counted from ``span_start_ms``.
+
+    A file's landing hour is the number after ``/h=`` in its path. Lines with
+    fewer than five fields, without a readable click time or without a
+    landing hour are left out; clicks dated after their landing hour are not late."""
+    fields = ad_fields()
+    landing_hour = F.regexp_extract("file_path", "/h=([0-9]+)", 1).try_cast("bigint")
+    since_start = F.when(F.size(fields) >= AD_MIN_FIELDS, _click_ms(fields[0])) - span_start_ms
+    click_hour = F.floor((since_start - F.pmod(since_start, F.lit(_HOUR_MS))) / _HOUR_MS)
+    hours = log.select("file_path", "value", landing_hour.alias("landing_hour"), click_hour.alias("click_hour"))
+    return hours.withColumn("hours_late", F.col("landing_hour") - F.col("click_hour")).where("hours_late > 0")
+
+
+LATE_AD_LINES_SQL = f"""
+WITH s AS (SELECT *, {entries_sql('value', ' ')} AS f FROM ad_click_log),
+h AS (SELECT file_path, value, TRY_CAST(regexp_extract(file_path, '/h=([0-9]+)', 1) AS BIGINT) AS landing_hour,
+             TRY_CAST(f[1] AS BIGINT) - 1772323200000 AS ms
+      FROM s WHERE len(f) >= 5 AND regexp_full_match(f[1], '[0-9]+'))
+SELECT file_path, value, landing_hour, (ms - ((ms % 3600000) + 3600000) % 3600000) // 3600000 AS click_hour,
+       landing_hour - click_hour AS hours_late
+FROM h WHERE hours_late > 0
+"""

@@ -15,12 +15,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickloom.functions.times import iso_date
 from clickloom.functions.visits import VISIT_COLUMNS, VISIT_NUMERIC_FIELDS, VISIT_SCHEMA
-from clickloom.operators.relational import observed
+from clickloom.operators.relational import lookup_join, observed
 from clickloom.operators.setops import intersect_distinct, subtract_rows, union_all
-from clickloom.plans.sql_parts import PARSED_LANDED_CTE, VISIT_COLUMNS_SQL
+from clickloom.plans.sql_parts import PARSED_LANDED_CTE, VISIT_COLUMNS_SQL, entries_sql
 from clickloom.sources import versioned
-from clickloom.sources.logs import parse_visit_lines, read_text_lines, split_visit_lines
+from clickloom.sources.logs import (
+    AD_MIN_FIELDS,
+    VISIT_FIELD_COUNT,
+    ad_fields,
+    parse_visit_lines,
+    read_text_lines,
+    split_visit_lines,
+)
 from clickloom.sources.sinks import DATE_PARTITION
 
 VALID, QUARANTINE = "valid", "quarantine"
@@ -70,10 +78,6 @@ def landing_day(file_path: Column) -> Column:
     return F.when(at > 0, F.substring(file_path, at + 3, 10))
 
 
-def _iso_date(text: Column) -> Column:
-    return F.when(text.rlike("\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.try_to_date(text, "yyyy-MM-dd"))
-
-
 def late_visit_lines(lines: DataFrame) -> DataFrame:
     """Valid landed lines whose own date is before the day their file landed."""
     visits, _ = parse_landed(lines)
@@ -81,7 +85,7 @@ def late_visit_lines(lines: DataFrame) -> DataFrame:
     late = with_day.where(F.col("date") < F.col("landing_day"))
     return late.select(
         "file_path", "landing_day", "date", "session_id", "action_time",
-        F.datediff(_iso_date(F.col("landing_day")), _iso_date(F.col("date"))).cast("int").alias("days_late"),
+        F.datediff(iso_date(F.col("landing_day")), iso_date(F.col("date"))).cast("int").alias("days_late"),
     )
 
 
@@ -187,6 +191,105 @@ SELECT * FROM ({NEW_VISIT_ROWS_SQL.strip()})
 """
 
 
+VISIT_IDENTITY = ["session_id", "action_time", "page_id"]
+
+
+def changed_redeliveries(visits: DataFrame, lines: DataFrame, identity: list[str] = VISIT_IDENTITY) -> DataFrame:
+    """Fields of visits that were landed again with another value than the visit table holds.
+
+    A visit is known by its ``identity`` columns. Only visits with exactly one
+    distinct row on each side are compared, since otherwise it is unclear which
+    rows belong together. One row per differing field, both values as text;
+    null differs from any text."""
+    fields = [name for name in VISIT_COLUMNS if name not in identity]
+    landed = ingest_visit_log(lines)
+    keys = landed.select(*identity).distinct()
+
+    def single(rows: DataFrame, side: str) -> DataFrame:
+        return (
+            rows.select(*VISIT_COLUMNS)
+            .distinct()
+            .groupBy(*identity)
+            .agg(F.count(F.lit(1)).alias("rows"), F.any_value(F.struct(*fields)).alias(side))
+            .where("rows = 1")
+            .drop("rows")
+        )
+
+    both = single(visits.join(keys, identity, "left_semi"), "table").join(single(landed, "landed"), identity)
+    values = [
+        F.struct(
+            F.lit(name).alias("field"),
+            F.col("table")[name].cast("string").alias("table_value"),
+            F.col("landed")[name].cast("string").alias("landed_value"),
+        )
+        for name in fields
+    ]
+    differing = F.filter(F.array(*values), lambda v: ~v["table_value"].eqNullSafe(v["landed_value"]))
+    return both.select(*identity, F.inline(differing))
+
+
+CHANGED_REDELIVERIES_SQL = f"""
+WITH {PARSED_LANDED_CTE},
+t AS (SELECT * FROM (SELECT DISTINCT {VISIT_COLUMNS_SQL} FROM visit_actions)
+      QUALIFY count(*) OVER (PARTITION BY session_id, action_time, page_id) = 1),
+l AS (SELECT * FROM (SELECT DISTINCT {VISIT_COLUMNS_SQL} FROM landed)
+      QUALIFY count(*) OVER (PARTITION BY session_id, action_time, page_id) = 1),
+b AS (SELECT session_id, action_time, page_id, unnest([
+        {", ".join(
+            f"{{field: '{name}', a: CAST(t.{name} AS VARCHAR), b: CAST(l.{name} AS VARCHAR)}}"
+            for name in VISIT_COLUMNS if name not in VISIT_IDENTITY)}]) AS v
+      FROM t JOIN l USING (session_id, action_time, page_id))
+SELECT session_id, action_time, page_id, v.field, v.a AS table_value, v.b AS landed_value
+FROM b WHERE v.a IS DISTINCT FROM v.b
+"""
+
+
+def session_landed_counts(visits: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per session of the visit table: its rows there, and its valid landed lines (0 when none landed)."""
+    in_table = visits.groupBy("session_id").agg(F.count(F.lit(1)).alias("table_rows"))
+    landed = ingest_visit_log(lines).groupBy("session_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+    return lookup_join(in_table, landed, "session_id", "landed_rows", default=0)
+
+
+SESSION_LANDED_COUNTS_SQL = f"""
+WITH {PARSED_LANDED_CTE},
+n AS (SELECT session_id, count(*) AS landed_rows FROM landed GROUP BY session_id)
+SELECT v.session_id, count(*) AS table_rows, coalesce(any_value(n.landed_rows), 0) AS landed_rows
+FROM visit_actions v LEFT JOIN n ON n.session_id = v.session_id GROUP BY v.session_id
+"""
+
+
+def rejected_log_lines(visit_lines: DataFrame, ad_lines: DataFrame, totals: Observation | str = "rejected_log_lines") -> DataFrame:
+    """Every landed visit and ad line that the loaders set aside, with its log and the reason.
+
+    The reason is ``fields`` for too few fields, else ``number``. The lines
+    read and rejected per log are observed while the result is computed. Give
+    an ``Observation`` to read them afterwards; under a name they reach the
+    session's query listeners."""
+    few = F.lit("fields")
+    visits = split_visit_lines(visit_lines).select(
+        F.lit("visits").alias("log"), "file_path", "value",
+        F.when(F.col("reason").isNotNull(), F.when(F.size("pieces") >= VISIT_FIELD_COUNT, F.lit("number")).otherwise(few)).alias("reason"),
+    )
+    enough = F.coalesce(F.size(ad_fields()) >= AD_MIN_FIELDS, F.lit(False))
+    ads = ad_lines.select(F.lit("ads").alias("log"), "file_path", "value", F.when(~enough, few).alias("reason"))
+    counted = union_all(visits, ads).observe(
+        totals,
+        *[F.count_if(F.col("log") == log).alias(f"{log}_read") for log in ("visits", "ads")],
+        *[F.count_if((F.col("log") == log) & F.col("reason").isNotNull()).alias(f"{log}_rejected") for log in ("visits", "ads")],
+    )
+    return counted.where("reason IS NOT NULL")
+
+
+REJECTED_LOG_LINES_SQL = f"""
+WITH {PARSED_LANDED_CTE}
+SELECT 'visits' AS log, file_path, value, CASE WHEN len(p) < 13 THEN 'fields' ELSE 'number' END AS reason
+FROM checked WHERE NOT valid
+UNION ALL
+SELECT 'ads', file_path, value, 'fields' FROM ad_click_log WHERE len({entries_sql('value', ' ')}) < 5
+"""
+
+
 def checked_visit_rows(lines: DataFrame) -> DataFrame:
     """Landed lines as one frame holding both outcomes, for a single-pass write.
 

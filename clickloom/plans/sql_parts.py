@@ -42,6 +42,16 @@ counters AS (
   FROM touches GROUP BY category_id)
 """
 
+# The day and the time of a visit row; null where its text names no real one.
+REAL_DAY_SQL = (
+    "CASE WHEN regexp_full_match(substr(action_time, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(substr(action_time, 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+REAL_TIME_SQL = (
+    "CASE WHEN regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(action_time, '%Y-%m-%d %H:%M:%S') END"
+)
+
 VISIT_COLUMNS_SQL = (
     "date, user_id, session_id, page_id, action_time, search_keyword, click_category_id, click_product_id, "
     "order_category_ids, order_product_ids, pay_category_ids, pay_product_ids, city_id"

@@ -96,6 +96,41 @@ def search_text_lines(lines: DataFrame, query: str = DEFAULT_QUERY) -> DataFrame
 SEARCH_TEXT_LINES_SQL = "SELECT file_path, value FROM text_lines WHERE contains(value, 'ren')"
 
 
+def text_search_index(lines: DataFrame) -> DataFrame:
+    """Where each word occurs: per word and file its occurrences ``n``, the word's number of ``files``, and its ``weight``.
+
+    The weight is ``n`` times the natural logarithm of all files over the
+    word's files: 0 for a word found everywhere. Files without any word count
+    among all files; empty tokens are left out. A word's number of files is
+    joined back rather than counted in a window, so a word that stands in
+    every file is spread over several tasks."""
+    words = line_tokens(lines, keep=("file_path",)).where(F.col("word") != F.lit(""))
+    postings = words.groupBy("word", "file_path").agg(F.count(F.lit(1)).alias("n"))
+    # Counting n rather than rows lets both branches read one shuffle of the postings.
+    files = postings.groupBy("word").agg(F.count("n").alias("files"))
+    total = lines.agg(F.count_distinct("file_path").alias("total"))
+    return postings.join(files, "word").crossJoin(F.broadcast(total)).select(
+        "word", "file_path", "n", "files", (F.col("n") * F.ln(F.col("total") / F.col("files"))).alias("weight")
+    )
+
+
+TEXT_SEARCH_INDEX_SQL = f"""
+WITH {TOKENS_CTE},
+p AS (SELECT word, file_path, count(*) AS n FROM tokens WHERE word <> '' GROUP BY ALL),
+f AS (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM p)
+SELECT *, n * ln((SELECT count(DISTINCT file_path) FROM text_lines) / files) AS weight FROM f
+"""
+
+
+def search_index(index: DataFrame, query: str) -> DataFrame:
+    """Files of a :func:`text_search_index` that hold any word of ``query``, with the number of words found and their ``score``.
+
+    The score is the sum of the found words' weights; repeated words of the query count once."""
+    words = sorted({word for word in query.split(" ") if word})
+    found = index.where(F.col("word").isin(words))
+    return found.groupBy("file_path").agg(F.count(F.lit(1)).alias("words"), F.sum("weight").alias("score"))
+
+
 def word_count_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Word counts of plain-text files, one row per line (``spark.read.text``)."""
     return word_count(read_text_lines(spark, paths))

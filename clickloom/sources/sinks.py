@@ -7,6 +7,10 @@ has a matching reader that returns what was written.
 
 from __future__ import annotations
 
+import io
+import pickle
+
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,25 +27,43 @@ def write_text_lines(lines: DataFrame, path: str, value: Column | str = "value")
 
 
 def read_text_values(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)
+    """The values written by :func:`write_text_lines`; only its line feeds separate them, carriage returns belong to a value."""
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+class _LongPickler(pickle._Pickler):
+    """Pickles every integer as a long, whatever its size, so the JVM reads all of them as 64-bit numbers."""
+
+    def save_long(self, number: int) -> None:
+        data = pickle.encode_long(number)
+        self.write(pickle.LONG1 + bytes([len(data)]) + data)
+
+    dispatch = {**pickle._Pickler.dispatch, int: save_long}
+
+
+class _LongSerializer(CPickleSerializer):
+    def dumps(self, obj) -> bytes:
+        out = io.BytesIO()
+        _LongPickler(out, protocol=2).dump(obj)
+        return out.getvalue()
 
 
 def write_pairs_sequence_file(pairs: DataFrame, path: str, key: str = "key", value: str = "value") -> None:
-    """Write ``(key, value)`` rows as a Hadoop SequenceFile of Text keys and Text values.
+    """Write ``(key, value)`` rows as a Hadoop SequenceFile of Text keys and LongWritable values.
 
-    The values are written as decimal text: Python integers reach the JVM as
-    32-bit or 64-bit objects depending on their size, and one file cannot
-    hold both Writable types. :func:`read_pairs_sequence_file` restores them
-    as longs. The conversion runs on the executors, partition by partition."""
-    rows = pairs.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd.map(lambda r: (r[0], r[1]))
-    rows.saveAsSequenceFile(path)
+    By itself Spark hands small Python integers to the JVM as 32-bit numbers and large ones as
+    64-bit numbers, and one file cannot hold both Writable types; so the pairs are pickled with
+    longs only. The conversion runs on the executors, partition by partition."""
+    rows = pairs.select(F.col(key).cast("string"), F.col(value).cast("long")).rdd.map(tuple)
+    pickled = rows._reserialize(BatchedSerializer(_LongSerializer(), 1000))
+    rows.context._jvm.PythonRDD.saveAsSequenceFile(pickled._jrdd, True, path, None)
 
 
 def read_pairs_sequence_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a SequenceFile written by :func:`write_pairs_sequence_file` as ``key string, value long``."""
-    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-    rows = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
-    return spark.createDataFrame(rows, schema).select("key", F.col("value").cast("long").alias("value"))
+    """Read a SequenceFile of Text keys and LongWritable values as ``key string, value long``."""
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.LongType())])
+    rows = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.LongWritable")
+    return spark.createDataFrame(rows, schema)
 
 
 def write_visits_by_date(visits: DataFrame, path: str) -> None:

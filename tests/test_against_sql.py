@@ -4,7 +4,7 @@ and on the tables with nulls, repeated rows and repeated keys."""
 import pytest
 
 from clickloom import jobs
-from clickloom.plans import ads, buckets, categories, files, landing, overview, sessions, text
+from clickloom.plans import ads, buckets, categories, files, journeys, landing, overview, products, sessions, text, users
 from tests.sqlcheck import assert_same, duck
 
 CASES = {
@@ -46,6 +46,22 @@ CASES = {
     "session_click_order_counts": categories.SESSION_CLICK_ORDER_COUNTS_SQL,
     "category_funnel_by_city": categories.CATEGORY_FUNNEL_BY_CITY_SQL,
     "late_lines_per_file": landing.LATE_LINES_PER_FILE_SQL,
+    "inactivity_sessions": users.INACTIVITY_SESSIONS_SQL,
+    "daily_site_kpis": users.DAILY_SITE_KPIS_SQL,
+    "user_retention": users.USER_RETENTION_SQL,
+    "user_city_history": users.USER_CITY_HISTORY_SQL,
+    "session_funnel_depth": journeys.SESSION_FUNNEL_DEPTH_SQL,
+    "session_funnel_shares": journeys.SESSION_FUNNEL_SHARES_SQL,
+    "search_attribution": journeys.SEARCH_ATTRIBUTION_SQL,
+    "peak_open_sessions": journeys.PEAK_OPEN_SESSIONS_SQL,
+    "related_products": products.RELATED_PRODUCTS_SQL,
+    "recommended_products": products.RECOMMENDED_PRODUCTS_SQL,
+    "unpaid_orders": products.UNPAID_ORDERS_SQL,
+    "changed_redeliveries": landing.CHANGED_REDELIVERIES_SQL,
+    "session_landed_counts": landing.SESSION_LANDED_COUNTS_SQL,
+    "rejected_log_lines": landing.REJECTED_LOG_LINES_SQL,
+    "late_ad_lines": ads.LATE_AD_LINES_SQL,
+    "text_search_index": text.TEXT_SEARCH_INDEX_SQL,
     "word_count": text.WORD_COUNT_SQL,
     "prefix_word_count": text.PREFIX_WORD_COUNT_SQL,
     "words_by_initial": text.WORDS_BY_INITIAL_SQL,

@@ -67,6 +67,23 @@ def test_text_export_refuses_an_existing_folder(spark, odd_tables, tmp_path):
 
 
 def test_sequence_file_round_trip(spark, tmp_path):
-    pairs = spark.createDataFrame([("a", 3), ("", 0), ("07", 2**40)], "key string, value long")
-    sinks.write_pairs_sequence_file(pairs, str(tmp_path / "s"))
-    assert rows_of(sinks.read_pairs_sequence_file(spark, str(tmp_path / "s"))) == rows_of(pairs)
+    path = str(tmp_path / "s")
+    pairs = spark.createDataFrame([("a", 0), ("b", 3), ("", -1), ("é", 2**40), ("m", -(2**63))], "key string, value long")
+    sinks.write_pairs_sequence_file(pairs, path)
+    assert rows_of(sinks.read_pairs_sequence_file(spark, path)) == rows_of(pairs)
+
+
+def test_sequence_file_holds_long_writables(spark, tmp_path):
+    path = str(tmp_path / "s")
+    pairs = spark.createDataFrame([("a", 0), ("b", 3), ("c", 2**40)], "key string, value long")
+    sinks.write_pairs_sequence_file(pairs.coalesce(1), path)
+    part = next(os.path.join(path, name) for name in os.listdir(path) if name.startswith("part-"))
+    with open(part, "rb") as file:
+        header = file.read(100)
+    assert b"org.apache.hadoop.io.Text" in header and b"org.apache.hadoop.io.LongWritable" in header
+
+
+def test_exported_text_keeps_carriage_returns_in_one_row(spark, tmp_path):
+    lines = spark.createDataFrame([("f", "a\rb c"), ("f", "c")], "file_path string, value string")
+    got = files.export_word_count_text(spark, lines, str(tmp_path / "t"))
+    assert sorted(r[0] for r in got.collect()) == ["(a\rb,1)", "(c,2)"]
