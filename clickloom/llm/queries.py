@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.fingerprints import document_fingerprints, likeness, min_hashes, packed, with_next
 from clickloom.llm.languages import identify, train
+from clickloom.llm.licenses import find_licenses
 from clickloom.llm.mixing import mixture
 from clickloom.llm.near_duplicates import similar_documents
 from clickloom.llm.packing import pack_documents
@@ -98,3 +99,10 @@ def documents_mixed_to_targets(spark: SparkSession, tables_dir: str) -> DataFram
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that also occur elsewhere."""
     return remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def licenses_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names, and how far they reach."""
+    return find_licenses(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "reach"
+    )
