@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text.
-_HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|title|iframe|object|select|button|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)",
-    re.DOTALL | re.IGNORECASE,
-)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""")
+# A quote opens a value only after an equals sign; other attribute text ends where the next tag begins.
+_ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^<>])*+"""
+# Comments and programs, which may hold anything, even tags.
+_PROGRAMS = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>|<[!?/][^<>]*>")
+# Elements whose content is never text. One that is never closed hides nothing.
+_HIDDEN = frozenset("button iframe noscript object select svg template textarea title".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -25,10 +26,11 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # Elements around an article rather than in it.
 _AROUND = frozenset("nav footer aside form menu dialog".split())
 _AROUND_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""",
+    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comment(?!ary)\w*|complementary|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""",
     re.IGNORECASE,
 )
-_WHOLE_PAGE = frozenset("html body main article".split())
+_ARTICLES = frozenset(["article", "main"])
+_WHOLE_PAGE = _ARTICLES | {"html", "body"}
 # Elements that hold paragraphs which belong together.
 _CONTAINERS = frozenset("article center div main section td".split())
 
@@ -45,16 +47,19 @@ class _Page:
         self.tags = [(tag, bool(tag.group(1)), (tag.group(2) or "").lower()) for tag in _TAG.finditer(page)]
         self.ends: dict[int, int] = {}  # an element that is never closed has none, and hides nothing
         opened: dict[str, list[int]] = {}
-        self._text, at = [0], 0
-        for i, (tag, closing, name) in enumerate(self.tags):
-            self._text.append(self._text[-1] + len(page[at : tag.start()].strip()))
-            at = tag.end()
+        for i, (_, closing, name) in enumerate(self.tags):
             if not closing:
                 opened.setdefault(name, []).append(i)
             elif opened.get(name):
                 self.ends[opened[name].pop()] = i
+        self._text, at, hidden_to = [0], 0, -1  # text before each tag
+        for i, (tag, _, name) in enumerate(self.tags):
+            self._text.append(self._text[-1] + (len(page[at : tag.start()].strip()) if i > hidden_to else 0))
+            at = tag.end()
+            if name in _HIDDEN:
+                hidden_to = max(hidden_to, self.ends.get(i, -1))
         self._total = self._text[-1] + len(page[at:].strip())
-        articles = [i for i, (_, closing, name) in enumerate(self.tags) if name in ("article", "main") and not closing]
+        articles = [i for i, (_, closing, name) in enumerate(self.tags) if name in _ARTICLES and not closing]
         # Comments and teasers are often articles too.
         self.articles = [i for i in articles if not _AROUND_NAMES.search(self.tags[i][0].group(3) or "")] or articles
         covered = -1
@@ -110,11 +115,14 @@ def _lines(page: str) -> tuple[list[str], list[int], list[int], set[int]]:
             continue
         parts.append(page[at : tag.start()])
         at = tag.end()
+        if name in _HIDDEN:
+            skipped_to = parsed.ends.get(i, i)
+            continue
         if name == "br":
             parts.append(" ")
         elif name and name not in _INLINE:
             end_block()
-            if name == "article":
+            if name in _ARTICLES:
                 in_article += -1 if closing else 1
         while inside[-1][0] <= i:
             inside.pop()
@@ -154,7 +162,7 @@ def main_text(page: str | None) -> str:
     where it falls back to nothing, it dives. A stretch between the two is
     kept whole, unless it is short beside the longest one and shares neither
     an article nor a container with it."""
-    lines, holders, parents, articles = _lines(_HIDDEN.sub("", page or ""))
+    lines, holders, parents, articles = _lines(_PROGRAMS.sub("", page or ""))
     lengths = np.array([len(line) for line in lines])
     if not lengths.sum():
         return ""
