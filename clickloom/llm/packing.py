@@ -7,14 +7,13 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.storage import written
-from clickloom.llm.tokens import word_tokenizer
+from clickloom.llm.tokens import WordTokenizer
 
 # Leftover windows that one merge task takes.
 _MERGE_WINDOWS = 50_000
@@ -91,7 +90,7 @@ def pack_documents(
     end = struct.pack("<I", end_id)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(definition.value).encode
+        encode = WordTokenizer(definition.value).encode  # released with the task
         windows = _OpenWindows(length, open_windows)
         sequence = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
@@ -137,20 +136,15 @@ def _merge_leftovers(leftovers: DataFrame, length: int) -> DataFrame:
     A merged sequence keeps the id of its first member. There are at most
     ``open_windows`` leftovers per partition of the documents."""
 
-    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(frames)
-        if not parts:
-            return
-        items = pd.concat(parts).sort_values(["length", "sequence_id"], ascending=[False, True])
-        windows = _OpenWindows(length)
-        places = [windows.place(size, own) for own, size in zip(items.sequence_id, items.length)]
-        yield pd.DataFrame(
-            {
-                "sequence_id": items.sequence_id,
-                "merged_id": [sequence for sequence, _ in places],
-                "shift": [offset for _, offset in places],
-            }
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = sorted(
+            (-size, own) for batch in batches for own, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
         )
+        windows = _OpenWindows(length)
+        places = [(own, *windows.place(-size, own)) for size, own in items]
+        if places:
+            columns = [pa.array(values, pa.int64()) for values in zip(*places)]
+            yield pa.RecordBatch.from_arrays(columns, names=["sequence_id", "merged_id", "shift"])
 
     tasks = -(-max(leftovers.count(), 1) // _MERGE_WINDOWS)
-    return leftovers.repartition(tasks, "sequence_id").mapInPandas(merge, "sequence_id long, merged_id long, shift long")
+    return leftovers.repartition(tasks, "sequence_id").mapInArrow(merge, "sequence_id long, merged_id long, shift long")

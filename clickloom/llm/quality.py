@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,13 +64,14 @@ def _count(text: str | None) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTS]))
-def text_counts(texts: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTS]))
+def text_counts(texts: pa.Array) -> pa.Array:
     """Counts over whole texts; a null text counts as empty.
 
     Words are runs of characters other than the ASCII white space. Lines
     without a word are not counted."""
-    return pd.DataFrame([_count(text) for text in texts], columns=list(COUNTS))
+    counts = np.array([_count(text.as_py()) for text in texts], dtype=np.int64).reshape(-1, len(COUNTS))
+    return pa.StructArray.from_arrays([pa.array(column) for column in counts.T], names=list(COUNTS))
 
 
 def base_failed(counts: str) -> Column:
@@ -172,6 +173,8 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", min_texts: int = 2
 
 def keep_good_documents(docs: DataFrame, min_texts: int = 200) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns."""
-    counted = docs.select(F.struct("*").alias("row"), "lang", "source", text_counts(F.col("text")).alias("counts"))
-    limits = written(group_limits(written(counted.drop("row"), "quality"), min_texts), "quality-limits")
+    counted = written(
+        docs.select(F.struct("*").alias("row"), "lang", "source", text_counts(F.col("text")).alias("counts")), "quality"
+    )
+    limits = written(group_limits(counted, min_texts), "quality-limits")
     return _judged(counted, limits).where("kept").select("row.*")

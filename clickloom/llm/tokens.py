@@ -5,18 +5,33 @@ from __future__ import annotations
 import re
 import struct
 import unicodedata
+from collections.abc import Callable
 
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Characters that end a word for str.split but not for the tokenizer's
 # white-space pattern; texts holding one are encoded in one piece.
 _SPLIT_DIFFERS = re.compile("[\x1c-\x1f\x85]")
-_WORD = re.compile(r"(.*?)([.,;:!?]*)", re.DOTALL)
-_MAX_WORDS = 100_000
+_MARKS = ".,;:!?"
+_MAX_WORDS = 200_000
+
+
+class _Words(dict):
+    """Ids of lower-case words; a missing one is encoded. A full table starts anew."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) >= _MAX_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 class WordTokenizer:
-    """Encodes text with a tokenizer whose tokens never cross white space.
+    """Encodes text with a tokenizer that lower-cases it and whose tokens never cross white space.
 
     ``encode`` returns the ids as little-endian unsigned 32-bit integers.
     Words are looked up in a table of at most ``_MAX_WORDS`` entries. A new
@@ -27,46 +42,26 @@ class WordTokenizer:
         self._whole = Tokenizer.from_str(definition)
         self._model = self._whole.model
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._known: dict[str, bytes] = {}
+        self._words = _Words(self._encode_word)
 
     def encode(self, text: str) -> bytes:
-        if _SPLIT_DIFFERS.search(text):
+        letters = text if text.isascii() else unicodedata.normalize("NFC", text)
+        # The small form of a sigma depends on its neighbours, and small letters may compose anew.
+        letters = letters.lower()
+        if _SPLIT_DIFFERS.search(text) or "Σ" in text or not (letters.isascii() or unicodedata.is_normalized("NFC", letters)):
             return self._encode_whole(text)
-        known, words = self._known, text.split()
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > _MAX_WORDS:
-                known.clear()
-            return b"".join([known.get(w) or self._learn(w) for w in words])
+        return b"".join(map(self._words.__getitem__, letters.split()))
 
     def _encode_whole(self, text: str) -> bytes:
         ids = self._whole.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _learn(self, word: str) -> bytes:
-        stem, marks = _WORD.fullmatch(word).groups()
-        if marks and stem.isalpha():
-            ids = (self._known.get(stem) or self._learn(stem)) + (self._known.get(marks) or self._learn(marks))
-        else:
-            letters = unicodedata.normalize("NFC", word).lower()
-            if letters.isalpha() and "Σ" not in word:
-                if not letters.isascii():
-                    letters = self._bytes.pre_tokenize_str(letters)[0][0]
-                found = [token.id for token in self._model.tokenize(letters)]
-                ids = struct.pack(f"<{len(found)}I", *found)
-            else:
-                ids = self._encode_whole(word)
-        self._known[word] = ids
-        return ids
-
-
-_LOADED: dict[int, WordTokenizer] = {}
-
-
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this definition, kept for later tasks of the same Python worker."""
-    key = hash(definition)
-    if key not in _LOADED:
-        _LOADED[key] = WordTokenizer(definition)
-    return _LOADED[key]
+    def _encode_word(self, word: str) -> bytes:
+        if word.isalpha():
+            letters = word if word.isascii() else self._bytes.pre_tokenize_str(word)[0][0]
+            ids = [token.id for token in self._model.tokenize(letters)]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        stem = word.rstrip(_MARKS)
+        if len(stem) < len(word) and stem.isalpha():
+            return self._words[stem] + self._words[word[len(stem) :]]
+        return self._encode_whole(word)
