@@ -12,6 +12,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.llm.sampling import low_hashes
 from clickloom.llm.storage import written
 
 # Closely related languages by ISO 639-1 code; any other code is a family of its own.
@@ -58,7 +59,7 @@ def _feature_vector(text: str) -> SparseVector:
 
 
 def _has_letter(text: str | None) -> bool:
-    return bool(text) and _LETTERS.search(text) is not None
+    return any(map(str.isalpha, text or ""))
 
 
 class LanguageModel:
@@ -100,7 +101,7 @@ def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
     text are left out."""
     usable = labelled.where("lang IS NOT NULL AND length(trim(text)) > 0").withColumn("turn", F.xxhash64("text"))
     smallest = Window.partitionBy("lang").orderBy("turn")
-    turns = usable.select("lang", "turn").distinct().withColumn("place", F.row_number().over(smallest))
+    turns = low_hashes(usable.select("lang", "turn"), "lang", "turn", per_language).distinct().withColumn("place", F.row_number().over(smallest))
     limits = turns.where(F.col("place") <= per_language).groupBy("lang").agg(F.max("turn").alias("last"))
     sample = usable.join(F.broadcast(limits), "lang").where("turn <= last").dropDuplicates(["lang", "turn"])
     family = F.udf(family_of)

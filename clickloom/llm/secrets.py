@@ -12,16 +12,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.llm.sampling import low_hashes
 from clickloom.llm.storage import written
 
-# A value given to a credential's name, up to the closing quote or white space, or a long token with a digit.
+# A value given to a credential's name, up to the closing quote or white space; the password in a web
+# address; or a long token with a digit.
 _NAMES = "passw(?:or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential"
 _ASSIGNED = rf"(?i:{_NAMES})[\"']?[ \t]{{0,3}}[:=][ \t]{{0,3}}"
+_IN_ADDRESS = r"://[^\s/:@\"']*:"
+_QUOTED = r"\"[^\n\"]{6,}(?=\")|'[^\n']{6,}(?=')"
 _CANDIDATE = (
-    rf"{_ASSIGNED}(?:\"[^\s\"]{{6,}}|'[^\s']{{6,}}|[^\s\"']{{6,}})"
-    rf"|(?<![A-Za-z0-9+/_=-])(?![A-Za-z0-9+/_-]{{0,64}}{_ASSIGNED}[\"']?[^\s\"']{{6}})(?=[A-Za-z+/_-]{{0,64}}[0-9])[A-Za-z0-9+/_-]{{16,}}={{0,2}}"
+    rf"{_ASSIGNED}(?:{_QUOTED}|\"[^\s\"]{{6,}}|'[^\s']{{6,}}|[^\s\"']{{6,}})"
+    rf"|{_IN_ADDRESS}[^\s/@\"']{{6,}}(?=@)"
+    rf"|(?<![A-Za-z0-9+/_=-])(?![A-Za-z0-9+/_-]*{_ASSIGNED}[\"']?[^\s\"']{{6}})(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{16,}}={{0,2}}"
 )
-_BEFORE_VALUE = rf"^{_ASSIGNED}[\"']?"
+_BEFORE_VALUE = rf"^(?:{_ASSIGNED}[\"']?|{_IN_ADDRESS})"
 
 # Token formats that their issuers publish; a match is a finding for certain.
 _KNOWN_FORMATS = (
@@ -49,12 +54,14 @@ def candidates(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         .withColumn("found", found)
         .where(F.size("found") > 0)
         .withColumn("around", around)
-        .select("doc_id", "path", F.posexplode(F.arrays_zip(F.col("found"), F.slice("around", 1, F.size("found")).alias("before"))))
+        .withColumn("row", F.monotonically_increasing_id())  # repeated documents are scanned each by itself
+        .select("row", "doc_id", "path", F.posexplode(F.arrays_zip(F.col("found"), F.slice("around", 1, F.size("found")).alias("before"))))
     )
-    fields = each.select("doc_id", "path", F.col("pos").alias("nth"), F.col("col.found").alias("match"), F.col("col.before").alias("before"))
-    upto = Window.partitionBy("doc_id").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    fields = each.select("row", "doc_id", "path", F.col("pos").alias("nth"), F.col("col.found").alias("match"), F.col("col.before").alias("before"))
+    upto = Window.partitionBy("row").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     value = F.regexp_replace("match", _BEFORE_VALUE, "")
     return fields.select(
+        "row",
         "doc_id",
         "path",
         "nth",
@@ -69,10 +76,10 @@ def _described(found: DataFrame, words: DataFrame) -> DataFrame:
     """``found`` with the forest's features; ``words`` is the dictionary, one ``word`` a row."""
     value, length = F.col("value"), F.greatest(F.length("value"), F.lit(1))
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / length
-    parts = found.select("doc_id", "nth", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
-    cover = parts.join(words, "word", "left_semi").groupBy("doc_id", "nth").agg(F.sum(F.length("word")).alias("covered"))
+    parts = found.select("row", "nth", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
+    cover = parts.join(words, "word", "left_semi").groupBy("row", "nth").agg(F.sum(F.length("word")).alias("covered"))
     return (
-        found.join(cover, ["doc_id", "nth"], "left")
+        found.join(cover, ["row", "nth"], "left")
         .withColumn("length", length.cast("double"))
         .withColumn("digit_share", share("[0-9]"))
         .withColumn("upper_share", share("[A-Z]"))
@@ -108,8 +115,9 @@ def train_filter(labelled: DataFrame, per_label: int = 5_000) -> PipelineModel |
     """A random forest over ``FEATURES`` and the path, from at most ``per_label`` findings of each label.
 
     None if ``labelled`` lacks one of the two labels: nothing can be told apart then."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("value", "doc_id", "nth"))
-    sample = written(labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label), "findings")
+    drawn = low_hashes(labelled.withColumn("turn", F.xxhash64("value", "doc_id", "nth")), "label", "turn", per_label)
+    order = Window.partitionBy("label").orderBy("turn")
+    sample = written(drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label), "findings")
     if sample.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=40, maxDepth=6, seed=1, subsamplingRate=0.7)
@@ -127,7 +135,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
 
     Returns ``doc_id``, ``nth`` (the candidate's number in its text),
     ``start`` (characters before the value), ``length``, ``value_sha256`` and
-    ``score``. Null and empty texts have none, nor has an empty table. Without
+    ``score``. Null and empty texts have none, nor has an empty table. A repeated
+    document has its secrets once for each copy. Without
     findings of both labels only the secrets that are certain by
     ``label_findings`` are returned, with score 1.
     """
