@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.llm.mixing import sample_to_targets
 from clickloom.llm.near_duplicates import similar_documents
@@ -26,9 +25,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate class: the one with the smallest id."""
-    dropped = similar_documents(docs).where("class_id <> doc_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """One document of each near-duplicate class: the one with the smallest id, once if its row is repeated."""
+    dropped = similar_documents(docs).where("class_id <> doc_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
 
 
 def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
