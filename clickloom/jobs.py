@@ -25,6 +25,7 @@ from clickloom.plans import (
     overview,
     products,
     reports,
+    restating,
     sessions,
     text,
     users,
@@ -445,6 +446,11 @@ def unpaid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.unpaid_orders(_visits(spark, tables_dir))
 
 
+def order_category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories ordered together, as rules with confidence and lift."""
+    return products.order_category_rules(_visits(spark, tables_dir))
+
+
 def changed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of visits that landed again with another value than the visit table holds."""
     return landing.changed_redeliveries(_visits(spark, tables_dir), _landed(spark, tables_dir))
@@ -555,6 +561,12 @@ def load_new_visit_files(spark: SparkSession, tables_dir: str, work_dir: str | N
     return loading.read_loaded(spark, root)
 
 
+def restated_category_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Correct the daily category counts in ``work_dir`` for newly landed visits; returns the counts that changed."""
+    root = work_dir or fresh_work_path(spark, "restated_category_counts")
+    return restating.restate_category_counts(_visits(spark, tables_dir), _landed(spark, tables_dir), root)
+
+
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed visit lines, merge them into the visit records, and write six reports over them."""
     return reports.run_all_reports(

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,3 +162,28 @@ q AS (SELECT user_id, product_id, max(surplus) AS still_open FROM s GROUP BY ALL
 SELECT o.user_id, o.product_id, action_time AS order_time, count(*) AS ordered, count(*) FILTER (WHERE k <= still_open) AS unpaid
 FROM o JOIN q USING (user_id, product_id) GROUP BY ALL HAVING unpaid > 0
 """
+
+
+MIN_SUPPORT = 0.01
+
+
+def order_category_rules(visits: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Categories ordered together, as rules: who orders all of ``if_categories`` orders ``then_category`` with this confidence.
+
+    Sets of any size count if at least ``min_support`` of all orders hold them
+    whole; each gives one rule per member. ``lift`` compares the confidence
+    with the member's share of all orders. Frequent sets are grown from
+    prefix trees that are spread over the cluster by category, so no order
+    is ever expanded into all its subsets."""
+    orders = visits.where(action_of() == ORDER).select(F.array_distinct(list_entries("order_category_ids")).alias("items"))
+    total = orders.count()
+    # The smallest number of orders that reaches the share; half an order less keeps it clear of rounding.
+    fewest = max(math.ceil(Decimal(str(min_support)) * total), 1)
+    growth = FPGrowth(minSupport=max(fewest - 0.5, 0) / max(total, 1), minConfidence=0.0)
+    return growth.fit(orders).associationRules.select(
+        F.array_join(F.sort_array("antecedent"), ",").alias("if_categories"),
+        F.get("consequent", F.lit(0)).alias("then_category"),
+        F.round(F.col("support") * total).cast("long").alias("orders"),
+        "confidence",
+        "lift",
+    )

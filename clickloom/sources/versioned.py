@@ -8,6 +8,8 @@ nobody sees half an addition. Rows already there are never copied.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources import filesystem
@@ -31,9 +33,9 @@ def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{root}/v={n}" for n in numbers])
 
 
-def add_rows(df: DataFrame, root: str) -> int:
+def add_rows(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` as the next addition (after every folder present, committed or not); returns its number."""
     taken = [_number(path) for path in filesystem.glob(df.sparkSession, f"{root}/v=[0-9]*")]
     number = max(taken, default=-1) + 1
-    df.write.mode("errorifexists").parquet(f"{root}/v={number}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/v={number}")
     return number

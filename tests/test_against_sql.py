@@ -4,7 +4,7 @@ and on the tables with nulls, repeated rows and repeated keys."""
 import pytest
 
 from clickloom import jobs
-from clickloom.plans import ads, buckets, categories, files, journeys, landing, overview, products, sessions, text, users
+from clickloom.plans import ads, buckets, categories, files, journeys, landing, overview, products, restating, sessions, text, users
 from tests.sqlcheck import assert_same, duck
 
 CASES = {
@@ -57,6 +57,7 @@ CASES = {
     "related_products": products.RELATED_PRODUCTS_SQL,
     "recommended_products": products.RECOMMENDED_PRODUCTS_SQL,
     "unpaid_orders": products.UNPAID_ORDERS_SQL,
+    "restated_category_counts": restating.RESTATED_CATEGORY_COUNTS_SQL,
     "changed_redeliveries": landing.CHANGED_REDELIVERIES_SQL,
     "session_landed_counts": landing.SESSION_LANDED_COUNTS_SQL,
     "rejected_log_lines": landing.REJECTED_LOG_LINES_SQL,

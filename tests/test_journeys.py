@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Observation
@@ -37,7 +38,7 @@ def rows():
             user, session, rng.randint(1, 9), at,
             keyword=rng.choice(["null", "null", None, "a", "B", "é"]),
             product=rng.randint(1, 25) if kind < 0.5 else -1,
-            orders=rng.choice(["1,2", "2,2,", "", "3"]) if 0.4 < kind < 0.8 else "null",
+            orders=rng.choice(["1,2", "2,2,", "", "3", "3,2,1", "07,3"]) if 0.4 < kind < 0.8 else "null",
             pays=rng.choice(["2", "1,3", "2,,2"]) if kind > 0.7 else None,
             city=rng.randint(1, 2),
         ))
@@ -105,6 +106,24 @@ def test_unpaid_orders_settle_the_oldest_first(visits, rows):
     assert expected and _tuples(products.unpaid_orders(visits)) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("min_support", [0.02, 0.5])
+def test_category_rules_of_all_sizes(visits, rows, min_support):
+    orders = [
+        set(r["order_category_ids"].rstrip(",").split(",")) for r in _dicts(rows)
+        if r["click_category_id"] == -1 and r["order_category_ids"] not in (None, "null")
+    ]
+    holding = Counter(part for order in orders for size in range(1, len(order) + 1) for part in combinations(sorted(order), size))
+    expected = {}
+    for found, n in holding.items():
+        if len(found) > 1 and n >= min_support * len(orders):
+            for then in found:
+                given = tuple(c for c in found if c != then)
+                confidence = n / holding[given]
+                expected[",".join(given), then] = (n, confidence, confidence / (holding[then,] / len(orders)))
+    got = {(r[0], r[1]): tuple(r)[2:] for r in products.order_category_rules(visits, min_support).collect()}
+    assert got.keys() == expected.keys() and all(got[rule] == pytest.approx(expected[rule]) for rule in got)
+
+
 def _depth(pages):
     depth = 0
     for page in pages:

@@ -4,11 +4,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clickloom import jobs
-from clickloom.plans import landing, loading
+from clickloom.plans import landing, loading, restating
+from clickloom.plans.categories import daily_category_counts
 from clickloom.sources.tables import read_table
 from tests.sqlcheck import rows_of
 
@@ -114,3 +116,28 @@ def test_click_times_of_any_length(spark):
     times = ["1772323200123", "1772323200123456", "9223372036854775807"]
     log = spark.createDataFrame([("f", f"{ms} 1 2 3 4") for ms in times], "file_path string, value string")
     assert [r["clicks"] for r in ads.clicks_per_period(log, 3_600_000, "hour").collect()] == [1]
+
+
+def test_report_is_restated_once_for_landed_visits(spark, small_tables, tmp_path):
+    root = str(tmp_path / "report")
+    visits, lines = (read_table(spark, small_tables, name) for name in ("visit_actions", "visit_log_lines"))
+    first = restating.restate_category_counts(visits, lines, root)
+    assert first.count() > 0
+    report = rows_of(restating.published_report(spark, root))
+    assert report == rows_of(daily_category_counts(landing.merge_landed_visits(visits, lines)))
+    days = {r["dt"] for r in spark.read.parquet(f"{root}/report/v=1").select("dt").distinct().collect()}
+    assert {str(day) for day in days} == {r["date"] for r in first.collect()}
+    assert restating.restate_category_counts(visits, lines, root).count() == 0
+    assert rows_of(restating.published_report(spark, root)) == report
+
+
+def test_report_counts_visits_whose_run_stopped_early(spark, small_tables, tmp_path, monkeypatch):
+    root = str(tmp_path / "report")
+    visits, lines = (read_table(spark, small_tables, name) for name in ("visit_actions", "visit_log_lines"))
+    with monkeypatch.context() as patch:
+        patch.setattr(restating, "published_report", lambda *_: 1 / 0)  # stops after the visits are added
+        with pytest.raises(ZeroDivisionError):
+            restating.restate_category_counts(visits, lines, root)
+    assert restating.restate_category_counts(visits, lines, root).count() > 0
+    report = rows_of(restating.published_report(spark, root))
+    assert report == rows_of(daily_category_counts(landing.merge_landed_visits(visits, lines)))
