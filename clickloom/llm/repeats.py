@@ -17,7 +17,7 @@ _SEGMENT = 1 << 19
 _PLACE_BITS = 20
 
 # Different runs around one head that one task holds and compares. The passages of more are counted by Spark.
-_RUNS_PER_TASK = 10_000
+_RUNS_PER_TASK = 1_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
