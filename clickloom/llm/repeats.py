@@ -17,7 +17,7 @@ _SEGMENT = 1 << 19
 _PLACE_BITS = 20
 
 # Different runs around one head that one task holds and compares. The passages of more are counted by Spark.
-_RUNS_PER_TASK = 1_000
+_RUNS_PER_TASK = 3_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -199,7 +199,8 @@ def _repeated_passages(texts: DataFrame, edges: DataFrame, length: int) -> DataF
 def _counted_passages(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """The same spans as ``_repeated_passages``, one for each passage, for heads with any number of runs.
 
-    Each passage is a row with its hash, so no task holds the runs of a head."""
+    Each passage is a row with its hash, so no task holds the runs of a head. Equal passages have equal
+    heads, so their hashes are enough to find them."""
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,15 +209,15 @@ def _counted_passages(texts: DataFrame, edges: DataFrame, length: int) -> DataFr
                 for run in runs:
                     first, count = run["first"], run["passages"]
                     hashes = _Hashes(data[first : first + count - 1 + length]).of_length(length).view(np.int64)
-                    columns = [np.full(count, doc_id), np.full(count, run["head"]), hashes, np.arange(first, first + count)]
+                    columns = [np.full(count, doc_id), hashes, np.arange(first, first + count)]
                     arrays = [*[pa.array(c, pa.int64()) for c in columns], pa.array(np.full(count, run["copies"] > 1))]
-                    yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "head", "hash", "first", "settled"])
+                    yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "hash", "first", "settled"])
 
     each = written(
-        _with_runs(texts, edges).mapInArrow(passages, "doc_id long, head long, hash long, first long, settled boolean"), "passages"
+        _with_runs(texts, edges).mapInArrow(passages, "doc_id long, hash long, first long, settled boolean"), "passages"
     )
-    twice = each.groupBy("head", "hash").count().where("count > 1").select("head", "hash")
-    return each.where("NOT settled").join(twice, ["head", "hash"], "left_semi").select("doc_id", "first", F.lit(length).cast("long").alias("size"))
+    twice = each.groupBy("hash").count().where("count > 1").select("hash")
+    return each.where("NOT settled").join(twice, "hash", "left_semi").select("doc_id", "first", F.lit(length).cast("long").alias("size"))
 
 
 def _passages_held_twice(runs: list[dict], length: int) -> Iterator[pa.RecordBatch]:
