@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans import (
     ads,
+    billing,
     buckets,
     categories,
     files,
@@ -305,6 +306,11 @@ def ad_clicks_by_province_hour(spark: SparkSession, tables_dir: str) -> DataFram
     return ads.ad_clicks_by_province_hour(_ad_log(spark, tables_dir))
 
 
+def billable_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ad, the clicks its advertiser pays for when a user's repeated clicks within a day are free."""
+    return billing.billable_ad_clicks(_ad_log(spark, tables_dir))
+
+
 # Landed visit-log jobs -------------------------------------------------------------
 
 def ingest_visit_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@
 * ``overview`` - whole-table counts, distincts, pages, hours, cities and keywords.
 * ``text`` - word counts, prefixes, initials, per-file top words, line search.
 * ``ads`` - ad-click parsing, top ads, shares and clicks per hour.
+* ``billing`` - the ad clicks that advertisers pay for.
 * ``landing`` - landed visit-log parsing, quarantine, metrics and reconciliation.
 * ``loading`` - exactly-once incremental loading of landed files.
 * ``buckets`` - user and city buckets, bucketed folds, parity routing and sampling.

@@ -181,7 +181,7 @@ LANDING_SPAN_START_MS = 1_772_323_200_000  # 2026-03-01 00:00:00 UTC
 _HOUR_MS = 3_600_000
 
 
-def _click_ms(text: Column) -> Column:
+def click_ms(text: Column) -> Column:
     """Epoch milliseconds of a click; null unless the text is ASCII digits within 64-bit range."""
     return F.when(text.rlike("\\A[0-9]+\\z"), text.try_cast("bigint"))
 
@@ -194,7 +194,7 @@ def late_ad_lines(log: DataFrame, span_start_ms: int = LANDING_SPAN_START_MS) ->
     landing hour are left out; clicks dated after their landing hour are not late."""
     fields = ad_fields()
     landing_hour = F.regexp_extract("file_path", "/h=([0-9]+)", 1).try_cast("bigint")
-    since_start = F.when(F.size(fields) >= AD_MIN_FIELDS, _click_ms(fields[0])) - span_start_ms
+    since_start = F.when(F.size(fields) >= AD_MIN_FIELDS, click_ms(fields[0])) - span_start_ms
     click_hour = F.floor((since_start - F.pmod(since_start, F.lit(_HOUR_MS))) / _HOUR_MS)
     hours = log.select("file_path", "value", landing_hour.alias("landing_hour"), click_hour.alias("click_hour"))
     return hours.withColumn("hours_late", F.col("landing_hour") - F.col("click_hour")).where("hours_late > 0")

@@ -4,7 +4,21 @@ and on the tables with nulls, repeated rows and repeated keys."""
 import pytest
 
 from clickloom import jobs
-from clickloom.plans import ads, buckets, categories, files, journeys, landing, overview, products, restating, sessions, text, users
+from clickloom.plans import (
+    ads,
+    billing,
+    buckets,
+    categories,
+    files,
+    journeys,
+    landing,
+    overview,
+    products,
+    restating,
+    sessions,
+    text,
+    users,
+)
 from tests.sqlcheck import assert_same, duck
 
 CASES = {
@@ -72,6 +86,7 @@ CASES = {
     "top_ads_per_province": ads.TOP_ADS_PER_PROVINCE_SQL,
     "top_ads_per_city": ads.TOP_ADS_PER_CITY_SQL,
     "ad_click_share": ads.AD_CLICK_SHARE_SQL,
+    "billable_ad_clicks": billing.BILLABLE_AD_CLICKS_SQL,
     "ad_clicks_by_province_hour": ads.AD_CLICKS_BY_PROVINCE_HOUR_SQL,
     "ingest_visit_log": landing.INGEST_VISIT_LOG_SQL,
     "ingest_line_metrics": landing.INGEST_LINE_METRICS_SQL,
