@@ -93,39 +93,54 @@ def target_shares(cells: DataFrame, targets: Targets | None = None, power: float
     return cells.withColumn("target_topic", F.col("target_lang") * F.col("target_topic"))
 
 
-def rake(cells: DataFrame, highest: float, tolerance: float = 0.002, most_rounds: int = 15) -> DataFrame:
+def _with_gap(cells: DataFrame, total: float) -> DataFrame:
+    """``cells`` with ``target_gap``: the largest distance of its source's, language's and topic's share from the target."""
+    weighted = F.col("weight") * F.col("tokens")
+    gaps = [
+        F.abs(F.try_divide(F.sum(weighted).over(Window.partitionBy(name)), F.lit(total)) - F.col(f"target_{name}"))
+        for name in DIMENSIONS
+    ]
+    return cells.withColumn("target_gap", F.greatest(*gaps))
+
+
+def _raked_once(cells: DataFrame, total: float, highest: float) -> DataFrame:
+    weighted, everything = F.col("weight") * F.col("tokens"), Window.partitionBy()
+    for name in DIMENSIONS:
+        now = F.sum(weighted).over(Window.partitionBy(name))
+        scaled = F.try_divide(F.col("weight") * F.col(f"target_{name}") * F.lit(total), now)
+        cells = cells.withColumn("weight", F.least(F.coalesce(scaled, F.lit(0.0)), F.lit(highest)))
+    free = F.col("weight") < highest
+    missing = F.lit(total) - F.sum(F.when(~free, weighted).otherwise(0.0)).over(everything)
+    filled = F.try_divide(F.col("weight") * missing, F.sum(F.when(free, weighted).otherwise(0.0)).over(everything))
+    return cells.withColumn("weight", F.when(free, F.least(F.coalesce(filled, "weight"), F.lit(highest))).otherwise(F.col("weight")))
+
+
+def rake(cells: DataFrame, highest: float, tolerance: float = 0.002) -> DataFrame:
     """A ``weight`` for each cell, so that weighted tokens meet the targets of every dimension.
 
     Iterative proportional fitting: the weights are scaled to one
-    dimension's targets after the other until all shares are within
-    ``tolerance``. No weight exceeds ``highest``; what cells at that weight
-    lack, the others make up for, so the weighted total stays the same."""
-    cells = written(cells.withColumn("weight", F.lit(1.0)), "raking")
+    dimension's targets after the other. No weight exceeds ``highest``; what
+    cells at that weight lack, the others make up for, so the weighted total
+    stays the same. Rounds end once one of them moves no more than the part
+    ``tolerance`` of all tokens, or hardly less than the round before.
+
+    The bound, or the cells at hand, can rule out some targets.
+    ``target_gap`` says how far a cell's shares have stayed from theirs."""
+    cells = cells.withColumn("weight", F.lit(1.0))
     total = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0.0))).first()[0]
-    weighted, everything = F.col("weight") * F.col("tokens"), Window.partitionBy()
-    for _ in range(most_rounds if total else 0):
-        for name in DIMENSIONS:
-            now = F.sum(weighted).over(Window.partitionBy(name))
-            scaled = F.try_divide(F.col("weight") * F.col(f"target_{name}") * F.lit(total), now)
-            cells = cells.withColumn("weight", F.least(F.coalesce(scaled, F.lit(0.0)), F.lit(highest)))
-        free = F.col("weight") < highest
-        missing = F.lit(total) - F.sum(F.when(~free, weighted).otherwise(0.0)).over(everything)
-        filled = F.try_divide(F.col("weight") * missing, F.sum(F.when(free, weighted).otherwise(0.0)).over(everything))
-        cells = cells.withColumn("weight", F.when(free, F.least(F.coalesce(filled, "weight"), F.lit(highest))).otherwise(F.col("weight")))
-        cells = written(cells, "raking")
-        off = [
-            cells.groupBy(name).agg(F.abs(F.sum(weighted) / F.lit(total) - F.first(f"target_{name}")).alias("off")).select("off")
-            for name in DIMENSIONS
-        ]
-        if off[0].union(off[1]).union(off[2]).agg(F.max("off")).first()[0] <= tolerance:
-            break
-    return cells
+    moved, before = (1.0, float("inf")) if total else (0.0, 0.0)
+    while tolerance < moved < 0.98 * before:
+        raked = _raked_once(cells.withColumn("was", F.col("weight")), total, highest)
+        cells, before = written(raked, "raking"), moved
+        moved = cells.agg(F.sum(F.abs(F.col("weight") - F.col("was")) * F.col("tokens"))).first()[0] / total
+        cells = cells.drop("was")
+    return written(_with_gap(cells, total), "raking")
 
 
 def _sampled(described: DataFrame, key: Column, share: float, targets: Targets | None) -> DataFrame:
     cells = described.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
     weights = rake(target_shares(written(cells, "cells"), targets), 1 / share).select(
-        *[F.col(name).alias(f"of_{name}") for name in DIMENSIONS], "weight"
+        *[F.col(name).alias(f"of_{name}") for name in DIMENSIONS], "weight", "target_gap"
     )
     same_cell = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in DIMENSIONS]
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit("mixing"), key), 11) / F.lit(float(1 << 53))
@@ -137,7 +152,7 @@ def _sampled(described: DataFrame, key: Column, share: float, targets: Targets |
 
 
 def mixture(docs: DataFrame, id_col: str = "doc_id", share: float = 0.6, targets: Targets | None = None) -> DataFrame:
-    """Every document's cell, weight and probability, and whether it is in the sample.
+    """Every document's cell, weight and probability, whether it is in the sample, and how far its cell's shares miss their targets.
 
     ``share`` is the part of all tokens to keep, and ``targets`` the shares
     wanted in the sample (``target_shares``). A document is drawn by the
@@ -148,7 +163,7 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", share: float = 0.6, targets
     narrow = docs.select(F.col(id_col).alias("doc_id"), "source", "lang", "text")
     described = with_topics(narrow, train_topics(docs)).withColumn("doc_id", F.col("row.doc_id")).drop("row")
     sampled = _sampled(written(described, "described"), F.col("doc_id"), share, targets)
-    return sampled.select("doc_id", *DIMENSIONS, F.col("tokens").cast("long").alias("tokens"), "weight", "probability", "sampled")
+    return sampled.select("doc_id", *DIMENSIONS, F.col("tokens").cast("long").alias("tokens"), "weight", "probability", "sampled", "target_gap")
 
 
 def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", share: float = 0.6, targets: Targets | None = None) -> DataFrame:
