@@ -79,60 +79,58 @@ def base_failed(counts: str) -> Column:
     return F.expr(f"{counts}.n_words < 50 OR 100 * {counts}.n_repeat_words > 50 * {counts}.n_words")
 
 
-def group_limits(counted: DataFrame, min_texts: int = 200) -> DataFrame:
+def group_limits(counted: DataFrame, prior_texts: int = 200) -> DataFrame:
     """Lowest and highest accepted value of each measure for every language and source.
 
     ``counted`` holds ``lang``, ``source`` and the struct ``counts``. One
     quantile sketch is built per group and measure, over all its texts that
-    pass the base rule. A group of fewer than ``min_texts`` such texts takes
-    the merged sketches of its language, and a small language those of all.
-
-    A group's own limits are never wider than those of its surroundings, so a
-    source full of junk does not set its own standard."""
-    sketches = (
-        counted.groupBy("lang", "source")
-        .agg(
-            F.count_if(~base_failed("counts")).alias("n"),
-            *[
-                F.kll_sketch_agg_double(F.when(~base_failed("counts"), F.expr(_rate(name)))).alias(name)
-                for name in MEASURES
-            ],
-        )
-        .withColumn("level", F.lit(0))
+    pass the base rule, and merged for each language and for all texts.
+
+    A language's limits are drawn towards those of all texts, and a source's
+    towards those of its language, as if ``prior_texts`` further texts stood
+    there. So small groups lean on their surroundings, and one more text
+    moves a limit only a little. A source is also held to the limits of its
+    surroundings, so one full of junk does not set its own standard. Word
+    lengths differ by language and are held to those of the language alone."""
+    sketches = counted.groupBy("lang", "source").agg(
+        F.count_if(~base_failed("counts")).alias("n"),
+        *[F.kll_sketch_agg_double(F.when(~base_failed("counts"), F.expr(_rate(name)))).alias(name) for name in MEASURES],
     )
     sketches = written(sketches, "quality-sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
-    languages = sketches.groupBy("lang").agg(*merged).select("lang", F.struct("n", *MEASURES).alias("by_lang"))
-    everything = sketches.agg(*merged).select(F.struct("n", *MEASURES).alias("overall"))
+    languages = sketches.groupBy("lang").agg(*merged).select(F.col("lang").alias("of"), *_limits("by_lang"))
+    everything = sketches.agg(*merged).select(*_limits("overall"))
     chosen = (
-        sketches.select("lang", "source", F.struct("n", *MEASURES).alias("own"))
-        .join(languages.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")))
+        sketches.select("lang", "source", *_limits("own"))
+        .join(languages, F.col("lang").eqNullSafe(F.col("of")))
         .join(F.broadcast(everything))
-        .withColumn(
-            "used",
-            F.when(F.col("own.n") >= min_texts, F.col("own"))
-            .when(F.col("by_lang.n") >= min_texts, F.col("by_lang"))
-            .otherwise(F.col("overall")),
-        )
     )
-    # A group that makes up much of its language is held against all texts instead. Word lengths differ by language.
-    outside = F.when(3 * F.col("own.n") <= F.col("by_lang.n"), F.col("by_lang")).otherwise(F.col("overall"))
-    chosen = chosen.withColumn("outside", F.when(F.col("own.n") >= min_texts, outside).otherwise(F.col("used")))
     limits = []
     for name in MEASURES:
-        low, high = _limits("used", name)
-        outer_low, outer_high = _limits("by_lang" if name == "word_length" else "outside", name)
-        if name == "word_length":  # a small language says too little
-            enough = F.col("by_lang.n") >= min_texts
-            outer_low, outer_high = F.when(enough, outer_low), F.when(enough, outer_high)
-        limits += [F.greatest(low, outer_low).alias(f"{name}_low"), F.least(high, outer_high).alias(f"{name}_high")]
-    return chosen.select("lang", "source", F.when(F.col("used.n") > 0, F.struct(*limits)).alias("limits"))
+        for side, narrower in (("low", F.greatest), ("high", F.least)):
+            own, by_lang, overall = (F.col(f"{level}.{name}_{side}") for level in ("own", "by_lang", "overall"))
+            language = _drawn(by_lang, F.col("by_lang.n"), overall, prior_texts)
+            source = _drawn(own, F.col("own.n"), language, prior_texts)
+            bounds = [language] if name == "word_length" else [language, overall]
+            limits.append(narrower(source, *bounds).alias(f"{name}_{side}"))
+    return chosen.select("lang", "source", F.when(F.col("overall.n") > 0, F.struct(*limits)).alias("limits"))
 
 
-def _limits(sketches: str, name: str) -> tuple[Column, Column]:
-    low, middle, high = (F.kll_sketch_get_quantile_double(f"{sketches}.{name}", F.lit(q)) for q in (LOW, MIDDLE, HIGH))
-    slack = MEASURES[name][1]
-    return middle - SPREADS * (middle - low) - slack, middle + SPREADS * (high - middle) + slack
+def _drawn(limit: Column, n: Column, towards: Column, prior_texts: int) -> Column:
+    """``limit`` of ``n`` texts, averaged with ``prior_texts`` times the limit ``towards``; the latter alone without texts."""
+    return F.when(n > 0, (limit * n + towards * prior_texts) / (n + prior_texts)).otherwise(towards)
+
+
+def _limits(level: str) -> list[Column]:
+    """The struct ``level``: the number of texts and both limits of each measure, from the sketches of a row."""
+    ends = []
+    for name, (_, slack) in MEASURES.items():
+        low, middle, high = (F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (LOW, MIDDLE, HIGH))
+        ends += [
+            (middle - SPREADS * (middle - low) - slack).alias(f"{name}_low"),
+            (middle + SPREADS * (high - middle) + slack).alias(f"{name}_high"),
+        ]
+    return [F.struct("n", *ends).alias(level)]
 
 
 def _rate(name: str) -> str:
@@ -156,7 +154,7 @@ def _judged(counted: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", min_texts: int = 200) -> DataFrame:
+def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", prior_texts: int = 200) -> DataFrame:
     """One row per document of ``docs`` (``text``, ``lang``, ``source``) with its counts and verdict.
 
     Returns ``doc_id``, the counts, ``base_failed`` and ``kept``. A null or
@@ -167,14 +165,14 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", min_texts: int = 2
     counted = written(
         docs.select(F.col(id_col).alias("doc_id"), "lang", "source", text_counts(F.col("text")).alias("counts")), "quality"
     )
-    judged = _judged(counted, written(group_limits(counted, min_texts), "quality-limits"))
+    judged = _judged(counted, written(group_limits(counted, prior_texts), "quality-limits"))
     return judged.select("doc_id", "counts.*", "base_failed", "kept")
 
 
-def keep_good_documents(docs: DataFrame, min_texts: int = 200) -> DataFrame:
+def keep_good_documents(docs: DataFrame, prior_texts: int = 200) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns."""
     counted = written(
         docs.select(F.struct("*").alias("row"), "lang", "source", text_counts(F.col("text")).alias("counts")), "quality"
     )
-    limits = written(group_limits(counted, min_texts), "quality-limits")
+    limits = written(group_limits(counted, prior_texts), "quality-limits")
     return _judged(counted, limits).where("kept").select("row.*")
