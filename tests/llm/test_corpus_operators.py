@@ -11,9 +11,10 @@ from hashlib import sha256
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickloom.llm import repeats
+from clickloom.llm import repeats, sharding
 from clickloom.llm.fingerprints import document_fingerprints, likeness, with_next
 from clickloom.llm.languages import identify, train
 from clickloom.llm.mixing import mixture, rake, sample_to_targets, target_shares, train_topics
@@ -76,6 +77,24 @@ def test_shards_cut_a_group_of_copies(spark):
     assert len(sizes) == 4 and max(sizes.values()) - min(sizes.values()) <= 4
 
 
+@pytest.mark.parametrize("slice_rows", [2_000_000, 9])
+def test_shards_hold_the_whole_documents(spark, docs, tmp_path, monkeypatch, slice_rows):
+    monkeypatch.setattr(sharding, "_SLICE_ROWS", slice_rows)
+    path = str(tmp_path / "shards")
+    placed = {(r.shard, r.slot): r.doc_id for r in shard_documents(docs, shards=3, path=path).collect()}
+    stored = spark.read.parquet(path).select("shard", "slot", "document.*", F.input_file_name().alias("file")).toDF(
+        "in_shard", "slot", *docs.columns, "file"
+    )
+    rows = stored.collect()
+    assert sorted(r[2:-1] for r in rows) == sorted(tuple(r) for r in docs.collect())
+    assert {(r.in_shard, r.slot): r.doc_id for r in rows} == placed and len(placed) == len(rows)
+    for shard in range(3):
+        assert sorted(r.slot for r in rows if r.in_shard == shard) == list(range(sum(r.in_shard == shard for r in rows)))
+    for file in {r.file for r in rows}:
+        slots = [r.slot for r in rows if r.file == file]
+        assert slots == list(range(slots[0], slots[0] + len(slots)))
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = [grams(t) for t in texts()]
     alike = lambda a, b: a and b and len(a & b) >= 0.8 * len(a | b)
