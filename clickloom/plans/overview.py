@@ -14,12 +14,22 @@ from clickloom.plans.sql_parts import VISIT_COLUMNS_SQL
 DISTINCT_USERS_RSD = 0.01
 
 
+def _equal_rows_together(visits: DataFrame) -> DataFrame:
+    """The rows dealt out by all 13 columns, before anything is gathered from them.
+
+    Nearly all rows are distinct, so an aggregate in the tasks that read the
+    table would hold almost every row of a file's split, which is large since
+    the files are packed well, and would save no shuffling. After the shuffle
+    adaptive execution sets how much one task holds. Copies of one row meet
+    in one task and take the room of one row there."""
+    return visits.select(*VISIT_COLUMNS).repartition(*VISIT_COLUMNS)
+
+
 def count_visits(visits: DataFrame) -> DataFrame:
-    """Rows and distinct rows (all 13 columns, null equal to null), in one aggregate.
+    """Rows and distinct rows (all 13 columns, null equal to null), with one shuffle of the table.
 
-    Rows are first counted per distinct row; the partial aggregate collapses
-    repeated copies before the shuffle, then both totals are summed."""
-    per_row = visits.groupBy(*VISIT_COLUMNS).agg(F.count(F.lit(1)).alias("m"))
+    Rows are first counted per distinct row, then both totals are summed."""
+    per_row = _equal_rows_together(visits).groupBy(*VISIT_COLUMNS).agg(F.count(F.lit(1)).alias("m"))
     return per_row.agg(F.sum("m").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).select(
         F.coalesce("rows", F.lit(0).cast("long")).alias("rows"), "distinct_rows"
     )
