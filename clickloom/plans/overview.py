@@ -43,7 +43,7 @@ SELECT (SELECT count(*) FROM visit_actions) AS rows,
 
 def dedupe_visits(visits: DataFrame) -> DataFrame:
     """Each distinct visit row once."""
-    return visits.select(*VISIT_COLUMNS).distinct()
+    return _equal_rows_together(visits).distinct()
 
 
 DEDUPE_VISITS_SQL = f"SELECT DISTINCT {VISIT_COLUMNS_SQL} FROM visit_actions"

@@ -70,7 +70,7 @@ def test_words_and_funnel_do_not_depend_on_partitioning(spark, small_tables, par
     assert sorted(got) == sorted(sessions.page_conversion(visits).collect())
 
 
-@pytest.mark.parametrize("name", ["count_visits"])
+@pytest.mark.parametrize("name", ["count_visits", "dedupe_visits"])
 def test_distinct_visits_are_gathered_only_after_one_shuffle_of_the_table(spark, small_tables, name):
     plan = _plan(getattr(jobs, name)(spark, small_tables))
     reading = plan[plan.rindex("Exchange hashpartitioning(date") :]
