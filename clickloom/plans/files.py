@@ -16,6 +16,7 @@ from clickloom.operators.layout import coalesce_partitions, hash_partition, reba
 from clickloom.plans import ads, buckets, categories, text
 from clickloom.plans.sql_parts import AD_CLICKS_CTE, TOKENS_CTE, TOUCHES_CTE, VISIT_COLUMNS_SQL
 from clickloom.sources import sinks
+from clickloom.sources.filesystem import exists
 
 COMPACT_FILES = 8
 REBALANCE_FILES = 64
@@ -120,6 +121,13 @@ def partition_visits_by_session(spark: SparkSession, visits: DataFrame, path: st
 
 def route_users_by_parity(spark: SparkSession, visits: DataFrame, path: str) -> DataFrame:
     """Write visit rows of even and odd users to separate folders (``part=0`` and
-    ``part=1``); returns the rows read back with ``part``."""
-    sinks.write_parquet(buckets.with_user_parity(visits), path, partition_by=["part"])
+    ``part=1``); returns the rows read back with ``part``.
+
+    Each folder is written by itself, from its own pass over ``visits``: a single
+    write to both would first sort all rows of a task by folder, in memory."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    routed = buckets.with_user_parity(visits)
+    for part in (0, 1):
+        sinks.write_parquet(routed.where(F.col("part") == part).drop("part"), f"{path}/part={part}")
     return sinks.read_visits(spark, path, extra=[T.StructField("part", T.IntegerType())])

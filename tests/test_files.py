@@ -59,6 +59,21 @@ def test_parity_routes_to_separate_folders(spark, visits, tmp_path):
     assert got.where((F.col("user_id") % 2 != 0) != (F.col("part") == 1)).count() == 0
 
 
+def test_parity_folders_are_written_without_sorting(spark, visits, tmp_path, monkeypatch):
+    folders, write = [], sinks.write_parquet
+
+    def record(rows, path, partition_by=None):
+        folders.append((os.path.basename(path), partition_by))
+        write(rows, path, partition_by)
+
+    monkeypatch.setattr(sinks, "write_parquet", record)
+    got = files.route_users_by_parity(spark, visits, str(tmp_path / "t"))
+    assert folders == [("part=0", None), ("part=1", None)]
+    assert rows_of(got.drop("part")) == rows_of(visits)
+    with pytest.raises(FileExistsError):
+        files.route_users_by_parity(spark, visits, str(tmp_path / "t"))
+
+
 def test_text_export_refuses_an_existing_folder(spark, odd_tables, tmp_path):
     lines = read_table(spark, odd_tables, "text_lines")
     files.export_word_count_text(spark, lines, str(tmp_path / "t"))
